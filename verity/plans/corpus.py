@@ -9,6 +9,7 @@ from verity.functions.text import is_blank, remove_stop_words, terms, tokenize
 from verity.operators.corpus import preview
 from verity.operators.vocabulary import term_document_stats
 from verity.plans.articles import load_corpus, load_split_corpus
+from verity.plans.sql_common import blank_sql, terms_sql, with_corpus, words_sql
 
 
 def _count_if(cond) -> F.Column:
@@ -157,3 +158,44 @@ def approx_top_terms(spark: SparkSession, base_dir: str, k: int = 20, tracked: i
     return top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("term"), F.col("t.count").cast("bigint").alias("cf_estimate")
     )
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each
+# job returns; tests compare the jobs with it.
+
+LABELLED_CORPUS_SQL = with_corpus() + "SELECT id, title, text, subject, date, target FROM corpus"
+
+DISTINCT_SUBJECTS_SQL = with_corpus() + "SELECT DISTINCT subject FROM corpus"
+
+CORPUS_COUNT_SQL = with_corpus() + """SELECT count(*) AS articles,
+  count(*) FILTER (WHERE target = 0) AS real, count(*) FILTER (WHERE target = 1) AS fake FROM corpus"""
+
+CORPUS_PREVIEW_SQL = with_corpus() + "SELECT id, title, text, subject, date, target FROM corpus ORDER BY id LIMIT 10"
+
+TRAIN_TEST_SPLIT_SQL = with_corpus() + "SELECT id, target, is_train FROM split"
+
+SUBJECT_LABEL_COUNTS_SQL = with_corpus() + """SELECT subject,
+  count(*) FILTER (WHERE target = 0) AS real, count(*) FILTER (WHERE target = 1) AS fake,
+  count(*) FILTER (WHERE target = 1) / count(*) AS fake_share
+FROM corpus GROUP BY subject"""
+
+CORPUS_PROFILE_SQL = with_corpus(
+    "copies AS (SELECT *, count(*) OVER (PARTITION BY text) AS n FROM corpus)"
+) + f"""SELECT target, count(*) AS articles,
+  count(*) FILTER (WHERE title IS NULL) AS null_title,
+  count(*) FILTER (WHERE {blank_sql('text')}) AS blank_text,
+  count(*) FILTER (WHERE subject IS NULL) AS null_subject,
+  count(*) FILTER (WHERE date IS NULL) AS null_date,
+  count(DISTINCT subject) AS subjects,
+  count(*) FILTER (WHERE NOT {blank_sql('text')} AND n >= 2) AS reprinted
+FROM copies GROUP BY target"""
+
+TOKEN_LENGTH_BY_LABEL_SQL = with_corpus(
+    f"sized AS (SELECT target, len({words_sql('text')}) AS word_count, len({terms_sql('text')}) AS tokens FROM corpus)"
+) + """SELECT target, count(*) AS articles, avg(word_count) AS mean_word_count, avg(tokens) AS mean_tokens,
+  max(tokens)::INTEGER AS max_tokens, count(*) FILTER (WHERE tokens = 0) AS empty_articles
+FROM sized GROUP BY target"""
+
+CLASS_TERM_STATS_SQL = with_corpus(
+    f"t AS (SELECT id, target, unnest({terms_sql('text')}) AS term FROM split WHERE is_train)"
+) + "SELECT target, term, count(*) AS cf, count(DISTINCT id) AS df FROM t GROUP BY target, term"

@@ -32,6 +32,7 @@ VOCABULARY_SCHEMA = T.StructType(
         T.StructField("df", T.LongType()),
     ]
 )
+from verity.plans.sql_common import SUBJECT_CTES, vector_sql, vocab_ctes, with_corpus
 
 
 def fit_vocabulary(train: DataFrame, field: str, vocab_size: int, min_df: int) -> list[tuple]:
@@ -141,3 +142,38 @@ def assemble_title(spark: SparkSession, base_dir: str) -> DataFrame:
 def assemble_subject(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title slots, text slots and the subject index for every article."""
     return _assembled(spark, base_dir, ("title", "text"), True, extra=("subject",))
+
+
+# Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
+
+VOCABULARY_SQL = with_corpus(*vocab_ctes("text", 3)) + "SELECT slot::INTEGER AS slot, term, cf, df FROM text_vocab"
+
+VOCABULARY_TITLE_SQL = with_corpus(*vocab_ctes("title", 3)) + "SELECT slot::INTEGER AS slot, term, cf, df FROM title_vocab"
+
+VOCABULARY_LARGE_SQL = with_corpus(*vocab_ctes("text", 1000)) + "SELECT slot::INTEGER AS slot, term, cf, df FROM text_vocab"
+
+_BOTH_VOCABS = vocab_ctes("text", 3) + vocab_ctes("title", 3)
+
+IDF_WEIGHTS_SQL = with_corpus(*_BOTH_VOCABS) + """SELECT 'text' AS field, slot::INTEGER AS slot, term, df, idf FROM text_vocab
+UNION ALL SELECT 'title' AS field, slot::INTEGER AS slot, term, df, idf FROM title_vocab"""
+
+SUBJECT_INDEX_SQL = with_corpus(*SUBJECT_CTES) + "SELECT subject, subject_idx, articles FROM subject_idx"
+
+TERM_FREQUENCY_SQL = with_corpus(*_BOTH_VOCABS) + f"SELECT d.id, {vector_sql('text', 'tf')} AS text_ct_vectorized FROM split d"
+
+TFIDF_TEXT_SQL = with_corpus(*_BOTH_VOCABS) + f"SELECT d.id, {vector_sql('text')} AS text_tfidf FROM split d"
+
+TFIDF_TITLE_SQL = with_corpus(*_BOTH_VOCABS) + f"""SELECT d.id, {vector_sql('title', 'tf')} AS title_ct_vectorized,
+  {vector_sql('title')} AS title_tfidf FROM split d"""
+
+FEATURIZE_ARTICLES_SQL = with_corpus(*_BOTH_VOCABS) + f"""SELECT d.id, d.target, d.subject, d.is_train,
+  {vector_sql('text')} AS text_tfidf, {vector_sql('title')} AS title_tfidf FROM split d"""
+
+ASSEMBLE_TEXT_SQL = with_corpus(*_BOTH_VOCABS) + f"SELECT d.id, d.target, {vector_sql('text')} AS features FROM split d"
+
+ASSEMBLE_TITLE_SQL = with_corpus(*_BOTH_VOCABS) + f"""SELECT d.id, d.target,
+  list_concat({vector_sql('title')}, {vector_sql('text')}) AS features FROM split d"""
+
+ASSEMBLE_SUBJECT_SQL = with_corpus(*(_BOTH_VOCABS + SUBJECT_CTES)) + f"""SELECT d.id, d.target, d.subject,
+  list_concat({vector_sql('title')}, {vector_sql('text')}, [sx.x]) AS features
+FROM split d JOIN subject_x sx ON sx.id = d.id"""

@@ -9,6 +9,7 @@ from verity.operators.feed import dedup_statuses, in_languages, keyword_filter,
 from verity.operators.models import fit_variants, score
 from verity.plans.articles import load_split_corpus
 from verity.sources.tables import read_table
+from verity.plans.sql_common import naive_bayes_prefix, score_docs_ctes, words_contain_sql
 
 
 def _statuses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,3 +72,41 @@ def top_flagged_accounts(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
     return _ranked(top, order).select(
         "rank", "account_id", "flagged", "matched", (F.col("flagged") / F.col("matched")).alias("flagged_share")
     )
+
+
+# Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
+
+_STATUSES = "statuses AS (SELECT DISTINCT * FROM status_stream)"
+_KEPT = f"kept AS (SELECT * FROM statuses WHERE lang = 'en' AND {words_contain_sql('text', 'worldnews')})"
+
+KEYWORD_MATCH_COUNTS_SQL = f"""WITH {_STATUSES},
+m AS (SELECT lang, {words_contain_sql('text', 'worldnews')} AS matched FROM statuses)
+SELECT lang, count(*) AS statuses, count(*) FILTER (WHERE matched) AS matched,
+  count(*) FILTER (WHERE matched AND lang = 'en') AS kept
+FROM m GROUP BY lang"""
+
+KEPT_STATUSES_SQL = f"""WITH {_STATUSES}, {_KEPT}
+SELECT status_id, account_id, lang, text, created_at FROM kept"""
+
+TOP_MATCHED_ACCOUNTS_SQL = f"""WITH {_STATUSES}, {_KEPT},
+per AS (
+  SELECT account_id, count(*) AS matched,
+         first(account_handle ORDER BY created_at DESC, status_id DESC) AS account_handle
+  FROM kept GROUP BY account_id
+)
+SELECT (row_number() OVER (ORDER BY matched DESC, account_id))::INTEGER AS rank, account_id, account_handle, matched
+FROM per ORDER BY matched DESC, account_id LIMIT 10"""
+
+# Kept statuses scored by text-only naive Bayes fitted on the corpus.
+SCORED_STATUSES_SQL = (
+    naive_bayes_prefix(("text",), False).rstrip("\n")
+    + f",\n{_STATUSES},\n{_KEPT},\n"
+    + ",\n".join(score_docs_ctes("kept", "status_id", "text"))
+    + "\nSELECT k.status_id, k.account_id, v.prediction, v.p_positive FROM kept k JOIN doc_verdicts v ON v.doc_id = k.status_id"
+)
+
+TOP_FLAGGED_ACCOUNTS_SQL = f"""WITH scored AS ({SCORED_STATUSES_SQL}),
+per AS (SELECT account_id, count(*) FILTER (WHERE prediction = 1.0) AS flagged, count(*) AS matched FROM scored GROUP BY account_id)
+SELECT (row_number() OVER (ORDER BY flagged DESC, matched DESC, account_id))::INTEGER AS rank,
+  account_id, flagged, matched, flagged / matched AS flagged_share
+FROM per ORDER BY flagged DESC, matched DESC, account_id LIMIT 10"""

@@ -12,6 +12,7 @@ from verity.plans.articles import load_split_corpus
 from verity.session import fresh_folder
 from verity.sources.models import load_model, save_model
 from verity.sources.verdicts import verdict_json as verdict_to_json
+from verity.plans.sql_common import naive_bayes_prefix
 
 
 def held_out_scores(
@@ -263,3 +264,44 @@ def score_corpus_batch(spark: SparkSession, base_dir: str, out_dir: str | None =
     corpus_table = load_split_corpus(spark, base_dir).drop("is_train")
     score(loaded, corpus_table).write.mode("overwrite").parquet(f"{out_dir}/verdicts")
     return spark.read.schema("id bigint, target int, prediction double, p_positive double").parquet(f"{out_dir}/verdicts")
+
+
+# Reference SQL (DuckDB) stating what each naive Bayes job returns from the
+# closed-form formulas; tests compare the jobs with it.  Forest jobs have no
+# exact result and are checked by their laws instead.
+
+_NB_TEXT = naive_bayes_prefix(("text",), False)
+_NB_TITLE = naive_bayes_prefix(("title", "text"), False)
+_NB_SUBJECT = naive_bayes_prefix(("title", "text"), True)
+
+NB_SIMPLE_SQL = _NB_TEXT + "SELECT id, target, prediction, p_positive FROM verdicts WHERE NOT is_train"
+
+NB_WITH_TITLE_SQL = _NB_TITLE + "SELECT id, target, prediction, p_positive FROM verdicts WHERE NOT is_train"
+
+NB_WITH_SUBJECT_SQL = _NB_SUBJECT + "SELECT id, target, prediction, p_positive FROM verdicts WHERE NOT is_train"
+
+ACCURACY_SQL = _NB_TEXT + """SELECT 'nb_simple' AS variant, count(*) AS test_rows,
+  count(*) FILTER (WHERE prediction = target) AS correct,
+  count(*) FILTER (WHERE prediction = target) / count(*) AS accuracy
+FROM verdicts WHERE NOT is_train"""
+
+BATCH_SCORE_SQL = _NB_TEXT + "SELECT id, is_train, target, prediction, p_positive FROM verdicts"
+
+NB_PARAMETERS_SQL = _NB_TEXT + """SELECT t.k::INTEGER AS label, t.slot::INTEGER AS slot, v.term, p.nk AS training_docs,
+  p.prior AS log_prior, t.s AS feature_sum, t.theta
+FROM theta t JOIN prior p ON p.k = t.k JOIN text_vocab v ON v.slot = t.slot"""
+
+NB_CONFUSION_MATRIX_SQL = _NB_TEXT + """SELECT a.k::INTEGER AS target, b.k::INTEGER AS predicted,
+  (SELECT count(*) FROM verdicts v WHERE NOT v.is_train AND v.target = a.k AND v.prediction = b.k) AS articles
+FROM classes a CROSS JOIN classes b"""
+
+NB_ACCURACY_BY_SUBJECT_SQL = _NB_TEXT + """SELECT subject, count(*) AS test_rows,
+  count(*) FILTER (WHERE prediction = target) AS correct,
+  count(*) FILTER (WHERE prediction = target) / count(*) AS accuracy
+FROM verdicts WHERE NOT is_train GROUP BY subject"""
+
+
+MODEL_ROUNDTRIP_SQL = _NB_SUBJECT + """SELECT id, target, prediction, p_positive, true AS same_as_saved
+FROM verdicts WHERE NOT is_train"""
+
+SCORE_CORPUS_BATCH_SQL = _NB_TITLE + "SELECT id, target, prediction, p_positive FROM verdicts"

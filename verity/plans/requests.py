@@ -12,6 +12,7 @@ from verity.session import fresh_folder
 from verity.sources.models import load_model, save_model
 from verity.sources.tables import read_table
 from verity.sources.verdicts import verdict_json, write_json_lines
+from verity.plans.sql_common import form_blank_sql, naive_bayes_prefix, score_docs_ctes
 
 
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,3 +124,54 @@ def verdict_counts_by_variant(spark: SparkSession, base_dir: str) -> DataFrame:
             F.sum(F.when(F.col("prediction") == 1.0, 1).otherwise(0)).cast("bigint").alias("flagged"),
         )
     )
+
+
+# Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
+
+_REQUESTS = "requests AS (SELECT DISTINCT * FROM score_requests)"
+
+_REQUEST_ARTICLES = """SELECT request_id, news AS title, news AS text, subject, 'user' AS date,
+  CAST(NULL AS INTEGER) AS target FROM requests"""
+
+_SAMPLE_ARTICLES = """SELECT CAST(NULL AS BIGINT) AS request_id, "Title" AS title, text, subject, date,
+  CASE WHEN target = '0' THEN 0 WHEN target = '1' THEN 1 END AS target FROM sample_articles"""
+
+_CHECKED = f"""checked AS (
+  SELECT *, CASE WHEN {form_blank_sql('news')} THEN 'empty news'
+                 WHEN {form_blank_sql('subject')} THEN 'empty subject'
+                 WHEN model IS NULL OR model NOT IN ('rf', 'nb') THEN 'unknown model' END AS reject_reason
+  FROM requests
+)"""
+
+_VARIANT = """model || CASE WHEN regexp_full_match(lower(subject), '[\\x00-\\x20]*none[\\x00-\\x20]*')
+  THEN '_simple' ELSE '_with_subject' END"""
+
+REQUEST_DEDUP_SQL = f"""WITH {_REQUESTS}
+SELECT request_id, submitted_at, received_at, news, subject, model,
+  floor((epoch_us(received_at) - epoch_us(submitted_at)) / 1000000)::BIGINT AS lateness_seconds FROM requests"""
+
+REQUEST_ARTICLES_SQL = f"WITH {_REQUESTS}\n{_REQUEST_ARTICLES}"
+
+REQUEST_UNION_SQL = f"WITH {_REQUESTS}\n{_REQUEST_ARTICLES}\nUNION ALL\n{_SAMPLE_ARTICLES}"
+
+REQUEST_FILTER_SQL = f"""WITH {_REQUESTS}, u AS ({_REQUEST_ARTICLES} UNION ALL {_SAMPLE_ARTICLES})
+SELECT request_id, title, text FROM u WHERE date = 'user'"""
+
+REQUEST_VALIDATION_SQL = f"""WITH {_REQUESTS}, {_CHECKED}
+SELECT request_id, reject_reason IS NULL AS valid, reject_reason FROM checked"""
+
+REQUEST_ROUTING_SQL = f"""WITH {_REQUESTS}, {_CHECKED}
+SELECT request_id, model, subject, {_VARIANT} AS variant FROM checked WHERE reject_reason IS NULL"""
+
+REJECT_REASON_COUNTS_SQL = f"""WITH {_REQUESTS}, {_CHECKED},
+outcomes AS (SELECT * FROM (VALUES ('accepted'), ('empty news'), ('empty subject'), ('unknown model')) o(outcome))
+SELECT o.outcome, (SELECT count(*) FROM checked c WHERE coalesce(c.reject_reason, 'accepted') = o.outcome) AS requests
+FROM outcomes o"""
+
+# Scores of request texts under text-only naive Bayes fitted on the corpus.
+SCORED_REQUESTS_SQL = (
+    naive_bayes_prefix(("text",), False).rstrip("\n")
+    + f",\n{_REQUESTS},\n"
+    + ",\n".join(score_docs_ctes("requests", "request_id", "news"))
+    + "\nSELECT doc_id AS request_id, prediction, p_positive FROM doc_verdicts"
+)

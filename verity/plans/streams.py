@@ -21,6 +21,8 @@ from verity.sources.models import load_model, save_model
 from verity.sources.tables import stream_table
 from verity.streaming import feed, requests
 from verity.streaming.sinks import start
+from verity.plans.feed import KEPT_STATUSES_SQL, SCORED_STATUSES_SQL
+from verity.plans.requests import SCORED_REQUESTS_SQL
 
 
 @dataclass(frozen=True)
@@ -123,3 +125,18 @@ def stream_score_requests(spark: SparkSession, base_dir: str, root: str | None =
         folders,
         "request_id bigint, variant string, reject_reason string, prediction double, p_positive double",
     )
+
+
+# Reference SQL (DuckDB): the final sink contents equal these batch results.
+
+STREAM_KEYWORD_FILTER_SQL = KEPT_STATUSES_SQL
+
+STREAM_KEYWORD_FORWARD_SQL = f"""WITH k AS ({KEPT_STATUSES_SQL})
+SELECT status_id, 'Tweets' AS topic, CAST(NULL AS VARCHAR) AS key, text AS value FROM k"""
+
+STREAM_TOPIC_RECORDS_SQL = """SELECT DISTINCT status_id, 'Tweets' AS topic, CAST(NULL AS VARCHAR) AS key, text AS value
+FROM status_stream WHERE text IS NOT NULL"""
+
+STREAM_SCORE_SQL = SCORED_REQUESTS_SQL
+
+STREAM_SCORE_STATUSES_SQL = SCORED_STATUSES_SQL

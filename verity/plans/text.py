@@ -16,6 +16,14 @@ from verity.functions.text import strip_urls as no_urls
 from verity.functions.text import terms
 from verity.functions.text import tokenize as words
 from verity.plans.articles import load_corpus
+from verity.plans.sql_common import (
+    drop_stop_words_sql,
+    strip_punct_sql,
+    strip_urls_sql,
+    terms_sql,
+    with_corpus,
+    words_sql,
+)
 
 
 def tokenize(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,3 +84,32 @@ def clean_then_tokenize(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size(terms("text")).cast("int").alias("raw_tokens"),
         F.size(cleaned).cast("int").alias("cleaned_count"),
     )
+
+
+# Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
+
+TOKENIZE_SQL = with_corpus() + f"SELECT id, {words_sql('text')} AS text_words FROM corpus"
+
+REMOVE_STOP_WORDS_SQL = with_corpus() + f"SELECT id, {terms_sql('text')} AS text_sw_removed FROM corpus"
+
+TOKEN_COUNTS_SQL = with_corpus() + f"""SELECT id, len({words_sql('text')})::INTEGER AS word_count,
+  len({terms_sql('text')})::INTEGER AS tokens FROM corpus"""
+
+PREPROCESS_SQL = with_corpus() + f"""SELECT id, target,
+  {words_sql('title')} AS title_words, {terms_sql('title')} AS title_sw_removed,
+  len({terms_sql('title')})::INTEGER AS title_tokens,
+  {words_sql('text')} AS text_words, {terms_sql('text')} AS text_sw_removed,
+  len({terms_sql('text')})::INTEGER AS text_tokens
+FROM corpus"""
+
+STRIP_URLS_SQL = with_corpus() + f"SELECT id, {strip_urls_sql('text')} AS text_no_urls FROM corpus"
+
+STRIP_PUNCTUATION_SQL = with_corpus() + f"SELECT id, {strip_punct_sql('text')} AS text_no_punct FROM corpus"
+
+CLEAN_TEXT_SQL = with_corpus() + f"""SELECT id, title, text, subject, target,
+  {strip_punct_sql(strip_urls_sql('text'))} AS text_cleaned FROM corpus"""
+
+CLEAN_THEN_TOKENIZE_SQL = with_corpus(
+    f"c AS (SELECT id, text, {drop_stop_words_sql(words_sql(strip_punct_sql(strip_urls_sql('text'))))} AS cleaned FROM corpus)"
+) + f"""SELECT id, cleaned AS cleaned_tokens, len({terms_sql('text')})::INTEGER AS raw_tokens,
+  len(cleaned)::INTEGER AS cleaned_count FROM c"""
