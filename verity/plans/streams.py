@@ -48,7 +48,7 @@ def _folders(spark: SparkSession, name: str, root: str | None) -> StreamFolders:
     return StreamFolders(root or fresh_folder(spark, name))
 
 
-def _run(df: DataFrame, folders: StreamFolders, schema: str, max_files: int | None = None) -> DataFrame:
+def _run(df: DataFrame, folders: StreamFolders, schema: str) -> DataFrame:
     query = start(df, folders.sink, folders.checkpoint)
     query.awaitTermination()
     return df.sparkSession.read.schema(schema).parquet(folders.sink)
@@ -120,11 +120,9 @@ def stream_score_requests(spark: SparkSession, base_dir: str, root: str | None =
     folders = _folders(spark, "stream_score_requests", root)
     models = _fit_and_save(spark, base_dir, ROUTED_VARIANTS, folders.models)
     reqs = stream_table(spark, base_dir, "score_requests")
-    return _run(
-        requests.routed_requests(reqs, models),
-        folders,
-        "request_id bigint, variant string, reject_reason string, prediction double, p_positive double",
-    )
+    requests.start_routed(reqs, models, folders.sink, folders.checkpoint).awaitTermination()
+    schema = "request_id bigint, variant string, reject_reason string, prediction double, p_positive double"
+    return spark.read.schema(schema).parquet(folders.sink).select(*[c.split()[0] for c in schema.split(", ")])
 
 
 # Reference SQL (DuckDB): the final sink contents equal these batch results.

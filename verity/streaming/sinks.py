@@ -1,21 +1,25 @@
-"""Starting a streaming query against an exactly-once sink."""
+"""De-duplicating streams and starting queries against exactly-once sinks."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-# How long a delivery id is remembered for de-duplication, in event time
-# (received_at).  Repeated deliveries arrive within minutes of each other; the
-# watermark lets the state for older ids be dropped, so it stays bounded.
-DEDUP_DELAY = "6 hours"
 
+def deduplicated(stream: DataFrame, id_col: str, event_col: str = "received_at", delay: str | None = None) -> DataFrame:
+    """Each id once, however far apart its copies arrive.
 
-def deduplicated(stream: DataFrame, id_col: str, event_col: str = "received_at", delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each id once.  Repeats are identical copies, so their event time is
-    equal and the event-time column can join the key, which lets the
-    watermark expire old keys."""
-    return stream.withWatermark(event_col, delay).dropDuplicates([id_col, event_col])
+    By default every id seen is kept in the streaming state, so the result is
+    exact whatever the arrival order; with large feeds use the RocksDB state
+    store so that state spills to local disk.  When the feed guarantees that
+    copies of an id arrive within ``delay`` of each other in event time
+    (``received_at``), passing ``delay`` bounds the state instead.
+    """
+    if delay is None:
+        return stream.dropDuplicates([id_col])
+    return stream.withWatermark(event_col, delay).dropDuplicatesWithinWatermark([id_col])
 
 
 def start(
@@ -40,3 +44,30 @@ def start(
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(sink_path) if sink_path is not None else writer.start()
+
+
+def start_per_batch(
+    df: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    build: Callable[[DataFrame], DataFrame],
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Run ``build`` on each micro-batch and write its rows under ``sink_path``.
+
+    Each batch goes to its own ``batch_id=<n>`` folder, overwritten if the
+    batch is replayed after a failure, so the sink ends up with every batch
+    exactly once.  The batch is persisted while ``build`` reads it several
+    times (for example once per model).
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            build(batch).write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
