@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Transformer
@@ -20,7 +21,6 @@ from pyspark.ml.feature import (
     SQLTransformer,
     StringIndexerModel,
     VectorAssembler,
-    VectorSizeHint,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verity.functions.text import field_terms_sql, terms
-from verity.operators.vocabulary import rank_terms, require_terms, term_document_stats
+from verity.operators.vocabulary import require_terms, term_document_stats, top_terms
 
 TEXT_FIELDS = ("title", "text")
 
@@ -91,27 +91,33 @@ def fit_features(train: DataFrame, params: FeatureParams = FeatureParams(), fiel
     token_columns["label"] = F.array(F.col("target").cast("string"))
     stats = term_document_stats(train, "id", token_columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        label_rows = stats.filter(F.col("field") == "label").select("term", "df").collect()
-        class_rows = {int(r["term"]): int(r["df"]) for r in label_rows}
-        n_train = sum(class_rows.values())
-        vocabularies = {}
+        # One action reads everything fitted: the top terms of each field, all
+        # subjects and both label counts (each part bounded in size).
+        parts = [stats.filter(F.col("field").isin("label", "subject")).select("field", "term", "cf", "df")]
         for name in fields:
-            rows = rank_terms(stats.filter(F.col("field") == name), params.vocab_size(name), params.min_df).collect()
-            require_terms(rows, name, params.min_df)
-            vocabularies[name] = Vocabulary(
-                terms=[r["term"] for r in rows],
-                cf=[int(r["cf"]) for r in rows],
-                df=[int(r["df"]) for r in rows],
-                idf=[idf(n_train, int(r["df"])) for r in rows],
+            parts.append(
+                top_terms(stats.filter(F.col("field") == name), params.vocab_size(name), params.min_df)
+                .select("field", "term", "cf", "df")
             )
-        subject_rows = (
-            stats.filter(F.col("field") == "subject")
-            .orderBy(F.desc("df"), F.asc("term"))
-            .select("term", "df")
-            .collect()
-        )
+        rows = reduce(DataFrame.unionByName, parts).collect()
     finally:
         stats.unpersist()
+    by_field: dict[str, list] = {}
+    for r in rows:
+        by_field.setdefault(r["field"], []).append(r)
+    class_rows = {int(r["term"]): int(r["df"]) for r in by_field.get("label", [])}
+    n_train = sum(class_rows.values())
+    vocabularies = {}
+    for name in fields:
+        ranked = sorted(by_field.get(name, []), key=lambda r: (-r["cf"], r["term"].encode("utf-8")))
+        require_terms(ranked, name, params.min_df)
+        vocabularies[name] = Vocabulary(
+            terms=[r["term"] for r in ranked],
+            cf=[int(r["cf"]) for r in ranked],
+            df=[int(r["df"]) for r in ranked],
+            idf=[idf(n_train, int(r["df"])) for r in ranked],
+        )
+    subject_rows = sorted(by_field.get("subject", []), key=lambda r: (-r["df"], r["term"].encode("utf-8")))
     return FittedFeatures(
         vocabularies=vocabularies,
         subjects=[r["term"] for r in subject_rows],
@@ -128,7 +134,11 @@ def terms_stage(fields) -> SQLTransformer:
 
 
 def tfidf_stages(name: str, vocab: Vocabulary) -> list[Transformer]:
-    """Counts of vocabulary terms, scaled by IDF (no normalisation)."""
+    """Counts of vocabulary terms, scaled by IDF (no normalisation).
+
+    Both stages record the vector size in the column metadata, which the
+    assembler needs on streams, where it cannot look at a first row.
+    """
     return [
         CountVectorizerModel.from_vocabulary(
             vocab.terms, inputCol=f"{name}_sw_removed", outputCol=f"{name}_ct_vectorized"
@@ -136,7 +146,6 @@ def tfidf_stages(name: str, vocab: Vocabulary) -> list[Transformer]:
         ElementwiseProduct(
             scalingVec=Vectors.dense(vocab.idf), inputCol=f"{name}_ct_vectorized", outputCol=f"{name}_tfidf"
         ),
-        VectorSizeHint(inputCol=f"{name}_tfidf", size=len(vocab.terms), handleInvalid="error"),
     ]
 
 

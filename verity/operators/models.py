@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verity.concurrency import map_concurrently
 from verity.operators.features import (
     TEXT_FIELDS,
     FeatureParams,
@@ -128,7 +129,7 @@ def fit_variants(
     fitted.require_both_classes()
     features = feature_table(train, fitted).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        models = {n: fit_on_features(VARIANTS[n], fitted, features) for n in names}
+        models = map_concurrently(lambda n: fit_on_features(VARIANTS[n], fitted, features), names)
     finally:
         features.unpersist()
     return TrainedModels(fitted, models)

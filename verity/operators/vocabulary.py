@@ -41,14 +41,18 @@ def term_document_stats(
     )
 
 
-def rank_terms(stats: DataFrame, vocab_size: int, min_df: int) -> DataFrame:
+def top_terms(stats: DataFrame, vocab_size: int, min_df: int) -> DataFrame:
     """Top ``vocab_size`` terms with ``df >= min_df`` by cf descending, then term.
 
     ``orderBy().limit()`` plans as a top-k (``TakeOrderedAndProject``): each
-    task keeps k rows, so no task ever sorts all terms.  Slots are numbered
-    from 0 over the at most k survivors.
+    task keeps k rows, so no task ever sorts all terms.
     """
-    top = stats.filter(F.col("df") >= min_df).orderBy(F.desc("cf"), F.asc("term")).limit(vocab_size)
+    return stats.filter(F.col("df") >= min_df).orderBy(F.desc("cf"), F.asc("term")).limit(vocab_size)
+
+
+def rank_terms(stats: DataFrame, vocab_size: int, min_df: int) -> DataFrame:
+    """``top_terms`` with slots numbered from 0 over the at most k survivors."""
+    top = top_terms(stats, vocab_size, min_df)
     slot = F.row_number().over(Window.orderBy(F.desc("cf"), F.asc("term"))) - 1
     return top.select(slot.cast("int").alias("slot"), "term", "cf", "df")
 

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verity.concurrency import map_concurrently
 from verity.operators.features import FeatureParams, feature_stages
 from verity.operators.models import fit_variants, p_positive, score, variant
 from verity.plans.articles import load_split_corpus
@@ -105,7 +106,8 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy of all six variants on one split."""
     corpus = load_split_corpus(spark, base_dir, materialize=True)
     _, test, scored = _held_out_all(corpus)
-    rows = [r for name in ALL_VARIANTS for r in _evaluate(scored[name], name).collect()]
+    results = map_concurrently(lambda name: _evaluate(scored[name], name).collect()[0], ALL_VARIANTS)
+    rows = [results[name] for name in ALL_VARIANTS]
     test.unpersist()
     return spark.createDataFrame(rows, "variant string, test_rows bigint, correct bigint, accuracy double, flagged bigint")
 
@@ -118,12 +120,15 @@ def train_all_variants(spark: SparkSession, base_dir: str, out_dir: str | None =
     corpus = load_split_corpus(spark, base_dir, materialize=True)
     trained, test, scored = _held_out_all(corpus)
     train_rows = trained.fitted.train_rows
-    metrics = []
-    for name in ALL_VARIANTS:
+
+    def save_and_evaluate(name: str):
         v = variant(name)
         save_model(trained.models[name], f"{out_dir}/{v.folder}")
         r = _evaluate(scored[name], name).collect()[0]
-        metrics.append((name, v.feature_count(trained.fitted), train_rows, r["test_rows"], r["correct"], r["accuracy"]))
+        return (name, v.feature_count(trained.fitted), train_rows, r["test_rows"], r["correct"], r["accuracy"])
+
+    results = map_concurrently(save_and_evaluate, ALL_VARIANTS)
+    metrics = [results[name] for name in ALL_VARIANTS]
     test.unpersist()
     schema = "variant string, feature_count int, train_rows bigint, test_rows bigint, correct bigint, accuracy double"
     spark.createDataFrame(metrics, schema).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/metrics")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verity.concurrency import map_concurrently
 from verity.operators import requests as req
 from verity.operators.models import fit_variants, score
 from verity.plans.articles import load_split_corpus
@@ -93,12 +94,13 @@ def fit_routed_models(spark: SparkSession, base_dir: str, model_dir: str) -> dic
 
     corpus = load_split_corpus(spark, base_dir, materialize=True)
     trained = fit_variants(corpus, req.ROUTED_VARIANTS)
-    models = {}
-    for name in req.ROUTED_VARIANTS:
+
+    def save_and_load(name: str):
         path = f"{model_dir}/{variant(name).folder}"
         save_model(trained.models[name], path)
-        models[name] = load_model(path)
-    return models
+        return load_model(path)
+
+    return map_concurrently(save_and_load, req.ROUTED_VARIANTS)
 
 
 def routed_request_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from verity.concurrency import map_concurrently
 from verity.operators.requests import ROUTED_VARIANTS
 from verity.operators.models import fit_variants, variant
 from verity.plans.articles import load_split_corpus
@@ -58,12 +59,13 @@ def _fit_and_save(spark: SparkSession, base_dir: str, names, model_dir: str) ->
     """Fit variants on the corpus, save them, and load each once for the stream."""
     corpus = load_split_corpus(spark, base_dir, materialize=True)
     trained = fit_variants(corpus, names)
-    loaded = {}
-    for name in names:
+
+    def save_and_load(name: str):
         path = f"{model_dir}/{variant(name).folder}"
         save_model(trained.models[name], path)
-        loaded[name] = load_model(path)
-    return loaded
+        return load_model(path)
+
+    return map_concurrently(save_and_load, names)
 
 
 FILTERED_SCHEMA = "status_id bigint, account_id bigint, lang string, text string, created_at timestamp"
