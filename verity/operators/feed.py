@@ -44,5 +44,10 @@ def topic_records(statuses: DataFrame, topic: str = TOPIC) -> DataFrame:
 
 
 def dedup_statuses(statuses: DataFrame) -> DataFrame:
-    """Each status id once; repeated deliveries are identical copies."""
+    """Each status id once; repeated deliveries are identical copies.
+
+    Because copies are identical, any row filter may run before this step
+    with the same result, which keeps the shuffle (or stream state) to the
+    rows that pass.
+    """
     return statuses.dropDuplicates(["status_id"])

@@ -1,10 +1,11 @@
 """Term statistics and vocabulary selection.
 
-Statistics are computed with two aggregations: per (document, term) and then
-per term, both with map-side partial aggregation.  When the input is already
-hash-partitioned by document id (as the de-duplicated corpus is), the first
-one needs no shuffle, and a term held by a third of all documents is combined
-on the map side before it is shuffled, so hot terms do not skew a task.
+Statistics take one shuffle.  Inside each document the terms are sorted, so a
+term's first occurrence is the one whose predecessor differs; every occurrence
+then adds 1 to cf and every first occurrence 1 to df, in one aggregation per
+term with map-side partial aggregation.  No (document, term) pairs are
+shuffled, the document key never leaves the task that read it, and a term held
+by a third of all documents is combined map-side before it moves.
 """
 
 from __future__ import annotations
@@ -24,20 +25,28 @@ def term_document_stats(
     """(group_cols..., field, term, cf, df) for several token-array columns in one pass.
 
     cf is the total number of occurrences of the term in the field, df the
-    number of documents whose field contains it.
+    number of documents (rows of ``docs``, one per ``id_col``) whose field
+    contains it.
     """
     fields = F.array(
         *[F.struct(F.lit(name).alias("field"), col.alias("tokens")) for name, col in token_columns.items()]
     )
-    groups = [F.col(g) for g in group_cols]
-    exploded = (
-        docs.select(*groups, F.col(id_col).alias("_doc"), F.explode(fields).alias("_f"))
-        .select(*group_cols, "_doc", F.col("_f.field").alias("field"), F.explode("_f.tokens").alias("term"))
+    per_field = docs.select(*[F.col(g) for g in group_cols], F.explode(fields).alias("_f")).select(
+        *group_cols, F.col("_f.field").alias("field"), F.sort_array("_f.tokens").alias("_sorted")
     )
-    per_doc = exploded.groupBy(*group_cols, "field", "_doc", "term").agg(F.count(F.lit(1)).alias("tf"))
-    return per_doc.groupBy(*group_cols, "field", "term").agg(
-        F.sum("tf").cast("bigint").alias("cf"),
-        F.count(F.lit(1)).cast("bigint").alias("df"),
+    # The outer form keeps Spark from adding a size() filter that would sort
+    # each array a second time; the null rows of empty arrays are dropped.
+    occurrences = per_field.select(
+        *group_cols, "field", "_sorted", F.posexplode_outer("_sorted").alias("_pos", "term")
+    ).filter(F.col("term").isNotNull()).select(
+        *group_cols,
+        "field",
+        "term",
+        ((F.col("_pos") == 0) | (F.element_at("_sorted", F.col("_pos")) != F.col("term"))).cast("int").alias("_first"),
+    )
+    return occurrences.groupBy(*group_cols, "field", "term").agg(
+        F.count(F.lit(1)).cast("bigint").alias("cf"),
+        F.sum("_first").cast("bigint").alias("df"),
     )
 
 

@@ -16,6 +16,12 @@ def _statuses(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedup_statuses(read_table(spark, base_dir, "status_stream"))
 
 
+def _kept(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept statuses, each once: filtered before de-duplication (copies are
+    identical), so only the kept few percent are shuffled."""
+    return dedup_statuses(keyword_filter(read_table(spark, base_dir, "status_stream")))
+
+
 def keyword_match_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statuses, keyword matches and kept statuses per exact language tag."""
     statuses = _statuses(spark, base_dir).select(
@@ -47,7 +53,7 @@ def top_matched_accounts(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
     Counting is a partial aggregation, so an account holding a tenth of the
     feed is combined map-side; the ranking is a top-k, never a full sort.
     """
-    kept = keyword_filter(_statuses(spark, base_dir))
+    kept = _kept(spark, base_dir)
     per_account = kept.groupBy("account_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("matched"),
         F.max_by("account_handle", F.struct("created_at", "status_id")).alias("account_handle"),
@@ -61,7 +67,7 @@ def top_flagged_accounts(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
     """Accounts whose keyword-matched statuses text-only naive Bayes flags most."""
     corpus = load_split_corpus(spark, base_dir, materialize=True)
     model = fit_variants(corpus, ["nb_simple"]).models["nb_simple"]
-    kept = keyword_filter(_statuses(spark, base_dir))
+    kept = _kept(spark, base_dir)
     scored = score(model, kept, keep=("status_id", "account_id"))
     per_account = scored.groupBy("account_id").agg(
         F.sum(F.when(F.col("prediction") == 1.0, 1).otherwise(0)).cast("bigint").alias("flagged"),

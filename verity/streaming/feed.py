@@ -11,9 +11,15 @@ from verity.operators.models import score
 from verity.streaming.sinks import deduplicated
 
 
-def kept_statuses(statuses: DataFrame, languages=LANGUAGES, keywords=KEYWORDS) -> DataFrame:
-    """Statuses in the wanted languages naming a keyword, each status id once."""
-    return keyword_filter(deduplicated(statuses, "status_id"), languages, keywords)
+def kept_statuses(
+    statuses: DataFrame, languages=LANGUAGES, keywords=KEYWORDS, dedup_delay: str | None = None
+) -> DataFrame:
+    """Statuses in the wanted languages naming a keyword, each status id once.
+
+    Copies of a status are identical, so the filter runs first and the
+    de-duplication state holds only kept statuses.
+    """
+    return deduplicated(keyword_filter(statuses, languages, keywords), "status_id", delay=dedup_delay)
 
 
 def filtered_statuses(statuses: DataFrame, languages=LANGUAGES, keywords=KEYWORDS) -> DataFrame:
@@ -25,9 +31,9 @@ def forwarded_records(statuses: DataFrame, topic: str = TOPIC, languages=LANGUAG
     return topic_records(kept_statuses(statuses, languages, keywords), topic)
 
 
-def all_records(statuses: DataFrame, topic: str = TOPIC) -> DataFrame:
+def all_records(statuses: DataFrame, topic: str = TOPIC, dedup_delay: str | None = None) -> DataFrame:
     """A topic record for every delivered status with text, each status id once."""
-    return topic_records(deduplicated(statuses, "status_id"), topic)
+    return topic_records(deduplicated(statuses, "status_id", delay=dedup_delay), topic)
 
 
 def for_topic_sink(records: DataFrame, fmt: str) -> DataFrame:
