@@ -18,6 +18,8 @@ JOBS = {
     "corpus_profile": (corpus.corpus_profile, corpus.CORPUS_PROFILE_SQL),
     "token_length_by_label": (corpus.token_length_by_label, corpus.TOKEN_LENGTH_BY_LABEL_SQL),
     "class_term_stats": (corpus.class_term_stats, corpus.CLASS_TERM_STATS_SQL),
+    "term_lift": (corpus.term_lift, corpus.TERM_LIFT_SQL),
+    "reprint_groups": (corpus.reprint_groups, corpus.REPRINT_GROUPS_SQL),
     "tokenize": (text.tokenize, text.TOKENIZE_SQL),
     "remove_stop_words": (text.remove_stop_words, text.REMOVE_STOP_WORDS_SQL),
     "token_counts": (text.token_counts, text.TOKEN_COUNTS_SQL),
@@ -55,6 +57,7 @@ JOBS = {
     "request_validation": (requests.request_validation, requests.REQUEST_VALIDATION_SQL),
     "request_routing": (requests.request_routing, requests.REQUEST_ROUTING_SQL),
     "reject_reason_counts": (requests.reject_reason_counts, requests.REJECT_REASON_COUNTS_SQL),
+    "request_outcomes_by_day": (requests.request_outcomes_by_day, requests.REQUEST_OUTCOMES_BY_DAY_SQL),
     "keyword_match_counts": (feed.keyword_match_counts, feed.KEYWORD_MATCH_COUNTS_SQL),
     "top_matched_accounts": (feed.top_matched_accounts, feed.TOP_MATCHED_ACCOUNTS_SQL),
     "top_flagged_accounts": (feed.top_flagged_accounts, feed.TOP_FLAGGED_ACCOUNTS_SQL),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verity.functions.text import is_blank, remove_stop_words, terms, tokenize
@@ -160,6 +160,54 @@ def approx_top_terms(spark: SparkSession, base_dir: str, k: int = 20, tracked: i
     )
 
 
+
+def term_lift(spark: SparkSession, base_dir: str, k: int = 20, min_df: int = 2) -> DataFrame:
+    """Terms most indicative of each label over training articles.
+
+    log_odds = ln((cf_fake + 1) / (T_fake + V)) - ln((cf_real + 1) / (T_real + V)),
+    where T is a label's total term count and V the number of distinct terms
+    (add-one smoothing).  Terms must occur in at least ``min_df`` training
+    articles.  The k highest (direction 'fake') and k lowest (direction
+    'real') are returned, ranked from 1; ties go to the smaller term.
+    """
+    train = load_split_corpus(spark, base_dir).filter(F.col("is_train"))
+    stats = term_document_stats(train, "id", {"text": terms("text")}, group_cols=["target"])
+    per_term = stats.groupBy("term").agg(
+        F.sum(F.when(F.col("target") == 0, F.col("cf")).otherwise(0)).cast("bigint").alias("real_count"),
+        F.sum(F.when(F.col("target") == 1, F.col("cf")).otherwise(0)).cast("bigint").alias("fake_count"),
+        F.sum("df").cast("bigint").alias("articles"),
+    )
+    # Three scalars: the label totals and the number of distinct terms.
+    totals = per_term.agg(
+        F.sum("real_count").alias("t0"), F.sum("fake_count").alias("t1"), F.count(F.lit(1)).alias("v")
+    ).first()
+    t0, t1, v = int(totals["t0"] or 0), int(totals["t1"] or 0), int(totals["v"] or 0)
+    lift = F.log((F.col("fake_count") + 1) / F.lit(t1 + v)) - F.log((F.col("real_count") + 1) / F.lit(t0 + v))
+    scored = per_term.filter(F.col("articles") >= min_df).withColumn("log_odds", lift)
+    parts = []
+    for direction, order in (("fake", F.desc("log_odds")), ("real", F.asc("log_odds"))):
+        top = scored.orderBy(order, F.asc("term")).limit(k)
+        rank = F.row_number().over(Window.orderBy(order, F.asc("term"))).cast("int")
+        parts.append(top.select(F.lit(direction).alias("direction"), rank.alias("rank"), "term", "real_count", "fake_count", "log_odds"))
+    return parts[0].unionByName(parts[1])
+
+
+def reprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-blank texts carried by two or more articles: how many, under which
+    labels, and whether the labels conflict.  One row per shared text,
+    identified by its SHA-256 digest and smallest article id."""
+    corpus = load_corpus(spark, base_dir).filter(~is_blank("text"))
+    groups = corpus.groupBy(F.sha2("text", 256).alias("text_digest")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("articles"),
+        _count_if(F.col("target") == 0).alias("real"),
+        _count_if(F.col("target") == 1).alias("fake"),
+        F.min("id").alias("first_id"),
+    )
+    return groups.filter(F.col("articles") >= 2).withColumn(
+        "label_conflict", (F.col("real") > 0) & (F.col("fake") > 0)
+    )
+
+
 # Reference SQL (DuckDB, over views named after the tables) stating what each
 # job returns; tests compare the jobs with it.
 
@@ -199,3 +247,23 @@ FROM sized GROUP BY target"""
 CLASS_TERM_STATS_SQL = with_corpus(
     f"t AS (SELECT id, target, unnest({terms_sql('text')}) AS term FROM split WHERE is_train)"
 ) + "SELECT target, term, count(*) AS cf, count(DISTINCT id) AS df FROM t GROUP BY target, term"
+
+
+TERM_LIFT_SQL = with_corpus(
+    f"t AS (SELECT id, target, unnest({terms_sql('text')}) AS term FROM split WHERE is_train)",
+    """per_term AS (SELECT term, count(*) FILTER (WHERE target = 0) AS real_count,
+  count(*) FILTER (WHERE target = 1) AS fake_count, count(DISTINCT id) AS articles FROM t GROUP BY term)""",
+    "totals AS (SELECT sum(real_count) AS t0, sum(fake_count) AS t1, count(*) AS v FROM per_term)",
+    """scored AS (SELECT p.*, ln((fake_count + 1.0) / (t1 + v)) - ln((real_count + 1.0) / (t0 + v)) AS log_odds
+  FROM per_term p, totals WHERE articles >= 2)""",
+) + """SELECT * FROM (
+  SELECT 'fake' AS direction, (row_number() OVER (ORDER BY log_odds DESC, term))::INTEGER AS rank,
+         term, real_count, fake_count, log_odds FROM scored ORDER BY log_odds DESC, term LIMIT 20)
+UNION ALL SELECT * FROM (
+  SELECT 'real' AS direction, (row_number() OVER (ORDER BY log_odds ASC, term))::INTEGER AS rank,
+         term, real_count, fake_count, log_odds FROM scored ORDER BY log_odds ASC, term LIMIT 20)"""
+
+REPRINT_GROUPS_SQL = with_corpus() + f"""SELECT sha256(text) AS text_digest, count(*) AS articles,
+  count(*) FILTER (WHERE target = 0) AS real, count(*) FILTER (WHERE target = 1) AS fake, min(id) AS first_id,
+  count(*) FILTER (WHERE target = 0) > 0 AND count(*) FILTER (WHERE target = 1) > 0 AS label_conflict
+FROM corpus WHERE NOT {blank_sql('text')} GROUP BY sha256(text) HAVING count(*) >= 2"""

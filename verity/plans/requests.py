@@ -128,6 +128,20 @@ def verdict_counts_by_variant(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+
+def request_outcomes_by_day(spark: SparkSession, base_dir: str, late_after_seconds: int = 3600) -> DataFrame:
+    """Daily monitoring of the form: requests per submission day (UTC) by
+    validation outcome, and how many arrived more than an hour late."""
+    checked = req.validate_and_route(_requests(spark, base_dir))
+    late = req.lateness_seconds() > late_after_seconds
+    outcome = F.coalesce(F.col("reject_reason"), F.lit(req.ACCEPTED))
+    return checked.groupBy(F.to_date(F.col("submitted_at")).alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        *[F.sum(F.when(outcome == o, 1).otherwise(0)).cast("bigint").alias(o.replace(" ", "_")) for o in req.OUTCOMES],
+        F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late"),
+    )
+
+
 # Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
 
 _REQUESTS = "requests AS (SELECT DISTINCT * FROM score_requests)"
@@ -177,3 +191,13 @@ SCORED_REQUESTS_SQL = (
     + ",\n".join(score_docs_ctes("requests", "request_id", "news"))
     + "\nSELECT doc_id AS request_id, prediction, p_positive FROM doc_verdicts"
 )
+
+
+REQUEST_OUTCOMES_BY_DAY_SQL = f"""WITH {_REQUESTS}, {_CHECKED}
+SELECT CAST(submitted_at AS DATE) AS day, count(*) AS requests,
+  count(*) FILTER (WHERE reject_reason IS NULL) AS accepted,
+  count(*) FILTER (WHERE reject_reason = 'empty news') AS empty_news,
+  count(*) FILTER (WHERE reject_reason = 'empty subject') AS empty_subject,
+  count(*) FILTER (WHERE reject_reason = 'unknown model') AS unknown_model,
+  count(*) FILTER (WHERE floor((epoch_us(received_at) - epoch_us(submitted_at)) / 1000000) > 3600) AS late
+FROM checked GROUP BY CAST(submitted_at AS DATE)"""
