@@ -201,3 +201,12 @@ SELECT CAST(submitted_at AS DATE) AS day, count(*) AS requests,
   count(*) FILTER (WHERE reject_reason = 'unknown model') AS unknown_model,
   count(*) FILTER (WHERE floor((epoch_us(received_at) - epoch_us(submitted_at)) / 1000000) > 3600) AS late
 FROM checked GROUP BY CAST(submitted_at AS DATE)"""
+
+# Scores of request texts under naive Bayes on title, text and subject: the
+# news is both title and text, the subject is passed through.
+SCORED_REQUESTS_WITH_SUBJECT_SQL = (
+    naive_bayes_prefix(("title", "text"), True).rstrip("\n")
+    + f",\n{_REQUESTS},\n"
+    + ",\n".join(score_docs_ctes("requests", "request_id", "news", ("title", "text"), "subject"))
+    + "\nSELECT doc_id AS request_id, prediction, p_positive FROM doc_verdicts"
+)

@@ -120,15 +120,29 @@ def vector_sql(field: str, value: str = "x") -> str:
     )
 
 
-def score_docs_ctes(source: str, id_col: str, text_col: str, vocab: str = "text") -> list[str]:
-    """CTEs scoring the rows of CTE ``source`` with the fitted text-only naive
-    Bayes (its ``theta`` and ``prior``), ending in ``doc_verdicts(doc_id, prediction, p_positive)``."""
+def score_docs_ctes(
+    source: str, id_col: str, text_col: str, fields: tuple[str, ...] = ("text",), subject_col: str | None = None
+) -> list[str]:
+    """CTEs scoring the rows of CTE ``source`` with the fitted naive Bayes of a
+    ``naive_bayes_prefix`` (its vocabularies, ``theta`` and ``prior``); every
+    field reads ``text_col``.  Ends in ``doc_verdicts(doc_id, prediction, p_positive)``."""
+    parts = []
+    offset = "0"
+    for f in fields:
+        parts.append(
+            f"""SELECT t.doc_id, v.slot + {offset} AS slot, count(*) * v.idf AS x
+  FROM doc_terms t JOIN {f}_vocab v ON v.term = t.term GROUP BY t.doc_id, v.slot, v.idf"""
+        )
+        offset = f"{offset} + (SELECT count(*) FROM {f}_vocab)"
+    if subject_col is not None:
+        parts.append(
+            f"""SELECT s.{id_col} AS doc_id, {offset} AS slot,
+  coalesce(i.subject_idx, (SELECT count(*) FROM subject_counts)::DOUBLE) AS x
+  FROM {source} s LEFT JOIN subject_idx i ON i.subject = s.{subject_col}"""
+        )
     return [
         f"doc_terms AS (SELECT {id_col} AS doc_id, unnest({terms_sql(text_col)}) AS term FROM {source})",
-        f"""doc_x AS (
-  SELECT t.doc_id, v.slot, count(*) * v.idf AS x FROM doc_terms t JOIN {vocab}_vocab v ON v.term = t.term
-  GROUP BY t.doc_id, v.slot, v.idf
-)""",
+        "doc_x AS (" + "\nUNION ALL\n".join(parts) + ")",
         """doc_dot AS (
   SELECT x.doc_id, t.k, sum(x.x * t.theta) AS dot FROM doc_x x JOIN theta t ON t.slot = x.slot GROUP BY x.doc_id, t.k
 )""",
