@@ -113,3 +113,23 @@ def test_keyword_matches_whole_tokens_only(spark):
     kept = sorted(r[0] for r in keyword_filter(df).select("status_id").collect())
     assert kept == [1, 2, 10]
     assert df.select(tokenize("text")).count() == len(rows)
+
+
+def test_test_rows_never_affect_fitted_state(spark, sf001):
+    """Rewriting every held-out article leaves vocabularies, weights, subjects
+    and class counts unchanged, and changes only those articles' features."""
+    from verity.operators.features import fit_features
+    from verity.plans.features import featurized
+
+    corpus = with_split(load_corpus(spark, sf001))
+    # Made-up replacement text for the held-out rows.
+    changed = corpus.withColumn(
+        "text", F.when(F.col("is_train"), F.col("text")).otherwise(F.lit("budget budget zzzz"))
+    ).withColumn("subject", F.when(F.col("is_train"), F.col("subject")).otherwise(F.lit("Elsewhere")))
+    a = fit_features(corpus.filter("is_train"))
+    b = fit_features(changed.filter("is_train"))
+    assert a == b
+    before = featurized(corpus, a).select("id", "is_train", F.col("text_tfidf").cast("string").alias("v"))
+    after = featurized(changed, b).select("id", F.col("text_tfidf").cast("string").alias("w"))
+    moved = before.join(after, "id").filter(F.col("v") != F.col("w"))
+    assert moved.filter(F.col("is_train")).count() == 0
