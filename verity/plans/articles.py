@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from verity.operators.corpus import labelled_corpus, with_split
-from verity.session import checkpoint_root
+from verity.session import fresh_folder
 from verity.sources.tables import read_table
 
 
@@ -14,16 +14,22 @@ def load_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     return labelled_corpus(read_table(spark, base_dir, "real_news"), read_table(spark, base_dir, "fake_news"))
 
 
+CORPUS_TABLE_SCHEMA = "id bigint, title string, text string, subject string, date string, target int"
+
+
 def load_split_corpus(spark: SparkSession, base_dir: str, materialize: bool = False) -> DataFrame:
     """The corpus with its ``is_train`` flag.
 
     Jobs that read the corpus several times (fit statistics, classifier fit,
     scoring) pass ``materialize=True``: the de-duplicated corpus is then
-    written once to the session's checkpoint folder and read back, which cuts
-    the lineage and saves repeating the de-duplication shuffle per pass.
+    written once as a Parquet table under the session's checkpoint folder and
+    read back.  That cuts the lineage (a lost executor costs a re-read, not a
+    re-shuffle), saves repeating the de-duplication per pass, and lets each
+    later pass read only the columns it needs.
     """
-    corpus = with_split(load_corpus(spark, base_dir))
+    corpus = load_corpus(spark, base_dir)
     if materialize:
-        checkpoint_root(spark)
-        corpus = corpus.checkpoint(eager=True)
-    return corpus
+        path = f"{fresh_folder(spark, 'corpus')}/corpus"
+        corpus.write.parquet(path)
+        corpus = spark.read.schema(CORPUS_TABLE_SCHEMA).parquet(path)
+    return with_split(corpus)

@@ -17,7 +17,7 @@ from verity.concurrency import map_concurrently
 from verity.operators.requests import ROUTED_VARIANTS
 from verity.operators.models import fit_variants, variant
 from verity.plans.articles import load_split_corpus
-from verity.session import fresh_folder
+from verity.session import fresh_folder, prefer_rocksdb_state
 from verity.sources.models import load_model, save_model
 from verity.sources.tables import stream_table
 from verity.streaming import feed, requests
@@ -46,6 +46,7 @@ class StreamFolders:
 
 
 def _folders(spark: SparkSession, name: str, root: str | None) -> StreamFolders:
+    prefer_rocksdb_state(spark)
     return StreamFolders(root or fresh_folder(spark, name))
 
 

@@ -31,3 +31,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/verity/{purpose}-{uuid.uuid4().hex}"
+
+
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (spilling to local disk, checkpointed
+    to the shared folder) unless the session has chosen another store.
+
+    Exact de-duplication keeps one entry per id ever seen, which the default
+    in-memory store would hold in executor memory.  A query restarted from a
+    checkpoint keeps the store it was started with.
+    """
+    if spark.conf.get(STATE_STORE_CONF, IN_MEMORY_STATE_STORE) == IN_MEMORY_STATE_STORE:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
