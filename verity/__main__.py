@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
     python -m verity models.nb_simple /data/news --output /data/out/nb_simple
-    spark-submit --py-files verity.zip -m verity corpus.corpus_profile /data/news --show 20
+    spark-submit --py-files verity.zip verity/__main__.py corpus.corpus_profile /data/news --show 20
 
 The job is named ``<module>.<function>`` within ``verity.plans``; every job
 takes the session and the folder holding the tables.
