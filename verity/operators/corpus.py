@@ -32,9 +32,9 @@ def labelled_corpus(real: DataFrame, fake: DataFrame) -> DataFrame:
     """Union real (0) and fake (1) articles, one row per article id.
 
     Repeated rows of an id are identical copies, so any copy is kept.  The two
-    sources never share an id, so one de-duplication after the union suffices;
-    it leaves the corpus hash-partitioned by ``id``, which the per-article
-    aggregations downstream reuse without another shuffle.
+    sources never share an id, so one de-duplication after the union suffices.
+    It aggregates map-side first, so even an id whose copies made up a third
+    of all rows would reach its reducer as one row per map task.
     """
     union = label_articles(real, REAL).unionByName(label_articles(fake, FAKE))
     return union.dropDuplicates(["id"])
