@@ -100,7 +100,7 @@ def test_vocabulary_sweep_equals_separate_fits(spark, sf001):
         assert abs(sweep[size]["accuracy"] - correct / test.count()) < 1e-12
 
 
-def test_model_comparison_and_training(spark, sf001, duck):
+def test_model_comparison_and_training(spark, sf001, duck, scratch):
     test_rows = load_split_corpus(spark, sf001).filter(~F.col("is_train")).count()
     nb_sql = {"nb_simple": models.NB_SIMPLE_SQL, "nb_with_title": models.NB_WITH_TITLE_SQL, "nb_with_subject": models.NB_WITH_SUBJECT_SQL}
     expected = {}
@@ -115,7 +115,7 @@ def test_model_comparison_and_training(spark, sf001, duck):
         if name in expected:
             assert (r["correct"], r["flagged"]) == expected[name]
 
-    out_dir = os.path.join(spark.conf.get("spark.checkpoint.dir"), "train-all-test")
+    out_dir = os.path.join(scratch, "train-all")
     trained = {r["variant"]: r for r in models.train_all_variants(spark, sf001, out_dir).collect()}
     widths = {"rf_simple": 3, "nb_simple": 3, "rf_with_title": 6, "nb_with_title": 6, "rf_with_subject": 7, "nb_with_subject": 7}
     for name, r in trained.items():

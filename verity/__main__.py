@@ -29,14 +29,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="verity", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<module>.<function> in verity.plans, e.g. models.train_all_variants")
     parser.add_argument("base_dir", help="folder holding real_news.parquet, fake_news.parquet, ...")
-    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--output", help="write the result here as Parquet (the path must not exist)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"verity {args.job}").getOrCreate()
     result = resolve(args.job)(spark, args.base_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     if args.show:
         result.show(args.show, truncate=80)
 

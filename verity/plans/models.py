@@ -131,7 +131,7 @@ def train_all_variants(spark: SparkSession, base_dir: str, out_dir: str | None =
     metrics = [results[name] for name in ALL_VARIANTS]
     test.unpersist()
     schema = "variant string, feature_count int, train_rows bigint, test_rows bigint, correct bigint, accuracy double"
-    spark.createDataFrame(metrics, schema).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    spark.createDataFrame(metrics, schema).coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/metrics")
     return spark.read.schema(schema).parquet(f"{out_dir}/metrics")
 
 
@@ -267,7 +267,7 @@ def score_corpus_batch(spark: SparkSession, base_dir: str, out_dir: str | None =
     save_model(model, f"{out_dir}/NaiveBayesTT")
     loaded = load_model(f"{out_dir}/NaiveBayesTT")
     corpus_table = load_split_corpus(spark, base_dir).drop("is_train")
-    score(loaded, corpus_table).write.mode("overwrite").parquet(f"{out_dir}/verdicts")
+    score(loaded, corpus_table).write.mode("errorifexists").parquet(f"{out_dir}/verdicts")
     return spark.read.schema("id bigint, target int, prediction double, p_positive double").parquet(f"{out_dir}/verdicts")
 
 

@@ -109,7 +109,7 @@ def routed_request_scoring(spark: SparkSession, base_dir: str, out_dir: str | No
     out_dir = out_dir or fresh_folder(spark, "routed_request_scoring")
     models = fit_routed_models(spark, base_dir, f"{out_dir}/models")
     checked = req.validate_and_route(_requests(spark, base_dir)).checkpoint(eager=True)
-    req.score_routed(checked, models).write.mode("overwrite").parquet(f"{out_dir}/verdicts")
+    req.score_routed(checked, models).write.mode("errorifexists").parquet(f"{out_dir}/verdicts")
     return spark.read.schema(
         "request_id bigint, variant string, reject_reason string, prediction double, p_positive double"
     ).parquet(f"{out_dir}/verdicts")

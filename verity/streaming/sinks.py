@@ -46,6 +46,13 @@ def start(
     return writer.start(sink_path) if sink_path is not None else writer.start()
 
 
+def _committed(spark, path: str) -> bool:
+    """True when a Parquet write to ``path`` completed (its _SUCCESS marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def start_per_batch(
     df: DataFrame,
     sink_path: str,
@@ -55,16 +62,21 @@ def start_per_batch(
 ) -> StreamingQuery:
     """Run ``build`` on each micro-batch and write its rows under ``sink_path``.
 
-    Each batch goes to its own ``batch_id=<n>`` folder, overwritten if the
-    batch is replayed after a failure, so the sink ends up with every batch
-    exactly once.  The batch is persisted while ``build`` reads it several
+    Each batch goes to its own ``batch_id=<n>`` folder.  A batch replayed
+    after a failure is skipped when its folder was committed and rewritten
+    otherwise, so the sink ends up with every batch exactly once.  The batch is persisted while ``build`` reads it several
     times (for example once per model).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{sink_path}/batch_id={batch_id}"
+        if _committed(batch.sparkSession, target):
+            return  # a replay of a batch whose output was already committed
         batch.persist()
         try:
-            build(batch).write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
+            # Replaces only what an earlier, uncommitted attempt at this same
+            # batch left behind.
+            build(batch).write.mode("overwrite").parquet(target)
         finally:
             batch.unpersist()
 
