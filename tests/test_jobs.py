@@ -132,3 +132,27 @@ def test_forest_job_laws(spark, sf001):
     assert len(rows) == test_rows == len({r["id"] for r in rows})
     for r in rows:
         assert 0.0 <= r["p_positive"] <= 1.0 and r["prediction"] == (1.0 if r["p_positive"] > 0.5 else 0.0)
+
+
+def test_routed_verdicts_by_day(spark, sf001, duck):
+    got = {(r["day"], r["variant"]): r for r in requests.routed_verdicts_by_day(spark, sf001).collect()}
+    served = duck.sql(
+        f"""WITH r AS ({requests.REQUEST_ROUTING_SQL}),
+        s AS (SELECT DISTINCT request_id, submitted_at FROM score_requests)
+        SELECT CAST(s.submitted_at AS DATE) AS day, r.variant, count(*) AS n
+        FROM r JOIN s USING (request_id) GROUP BY 1, 2"""
+    ).fetchall()
+    assert {(d, v): n for d, v, n in served} == {k: r["requests"] for k, r in got.items()}
+    flagged = duck.sql(
+        f"""WITH r AS ({requests.REQUEST_ROUTING_SQL}),
+        s AS (SELECT DISTINCT request_id, submitted_at FROM score_requests),
+        a AS ({requests.SCORED_REQUESTS_SQL}), b AS ({requests.SCORED_REQUESTS_WITH_SUBJECT_SQL})
+        SELECT CAST(s.submitted_at AS DATE) AS day, r.variant,
+               count(*) FILTER (WHERE CASE r.variant WHEN 'nb_simple' THEN a.prediction ELSE b.prediction END = 1.0)
+        FROM r JOIN s USING (request_id) JOIN a USING (request_id) JOIN b USING (request_id)
+        WHERE r.variant IN ('nb_simple', 'nb_with_subject') GROUP BY 1, 2"""
+    ).fetchall()
+    for day, variant, n in flagged:
+        assert got[(day, variant)]["flagged"] == n
+    for (day, variant), r in got.items():
+        assert 0 <= r["flagged"] <= r["requests"]

@@ -37,10 +37,12 @@ def lateness_seconds() -> Column:
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")
 
 
-def request_articles(requests: DataFrame) -> DataFrame:
-    """Each request as an article row: its news is both title and text."""
+def request_articles(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each request as an article row: its news is both title and text.
+    Columns named in ``keep`` are carried along after request_id."""
     return requests.select(
         "request_id",
+        *keep,
         F.col("news").alias("title"),
         F.col("news").alias("text"),
         "subject",
@@ -98,12 +100,13 @@ def validate_and_route(requests: DataFrame) -> DataFrame:
 ROUTED_VARIANTS = ("nb_simple", "nb_with_subject", "rf_simple", "rf_with_subject")
 
 
-def score_routed(checked: DataFrame, models: dict) -> DataFrame:
+def score_routed(checked: DataFrame, models: dict, keep: tuple[str, ...] = ()) -> DataFrame:
     """Verdicts of routed requests plus one row per rejected request.
 
     ``checked`` carries reject_reason, valid and variant; ``models`` maps each
     routed variant name to its loaded pipeline.  Each valid request is scored
-    once, by the model it is routed to.
+    once, by the model it is routed to.  Columns named in ``keep`` are carried
+    through after request_id.
     """
     from functools import reduce
 
@@ -111,10 +114,11 @@ def score_routed(checked: DataFrame, models: dict) -> DataFrame:
 
     parts = []
     for name, model in models.items():
-        rows = request_articles(checked.filter(F.col("variant") == name))
+        rows = request_articles(checked.filter(F.col("variant") == name), keep)
         parts.append(
             model.transform(rows).select(
                 "request_id",
+                *keep,
                 F.lit(name).alias("variant"),
                 F.lit(None).cast("string").alias("reject_reason"),
                 F.col("prediction").cast("double").alias("prediction"),
@@ -125,6 +129,7 @@ def score_routed(checked: DataFrame, models: dict) -> DataFrame:
     parts.append(
         unserved.select(
             "request_id",
+            *keep,
             F.lit(None).cast("string").alias("variant"),
             F.coalesce("reject_reason", F.lit("no model for variant")).alias("reject_reason"),
             F.lit(None).cast("double").alias("prediction"),

@@ -80,6 +80,17 @@ def top_flagged_accounts(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
     )
 
 
+
+def account_repost_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account among keyword-matched English statuses: how many it posted
+    and what share are reposts, to tell sources from amplifiers."""
+    kept = _kept(spark, base_dir)
+    return kept.groupBy("account_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("matched"),
+        F.sum(F.when(F.col("reposted_id").isNotNull(), 1).otherwise(0)).cast("bigint").alias("reposts"),
+    ).withColumn("repost_share", F.col("reposts") / F.col("matched"))
+
+
 # Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
 
 _STATUSES = "statuses AS (SELECT DISTINCT * FROM status_stream)"
@@ -116,3 +127,8 @@ per AS (SELECT account_id, count(*) FILTER (WHERE prediction = 1.0) AS flagged,
 SELECT (row_number() OVER (ORDER BY flagged DESC, matched DESC, account_id))::INTEGER AS rank,
   account_id, flagged, matched, flagged / matched AS flagged_share
 FROM per ORDER BY flagged DESC, matched DESC, account_id LIMIT 10"""
+
+ACCOUNT_REPOST_SHARE_SQL = f"""WITH {_STATUSES}, {_KEPT}
+SELECT account_id, count(*) AS matched, count(*) FILTER (WHERE reposted_id IS NOT NULL) AS reposts,
+  count(*) FILTER (WHERE reposted_id IS NOT NULL) / count(*) AS repost_share
+FROM kept GROUP BY account_id"""

@@ -13,7 +13,7 @@ from verity.session import fresh_folder
 from verity.sources.models import load_model, save_model
 from verity.sources.tables import read_table
 from verity.sources.verdicts import verdict_json, write_json_lines
-from verity.plans.sql_common import form_blank_sql, naive_bayes_prefix, score_docs_ctes
+from verity.plans.sql_common import form_blank_sql, naive_bayes_prefix, score_docs_ctes, with_corpus
 
 
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,6 +142,35 @@ def request_outcomes_by_day(spark: SparkSession, base_dir: str, late_after_secon
     )
 
 
+
+def routed_verdicts_by_day(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily service monitor: per submission day (UTC) and routed variant, the
+    requests served and how many were flagged as fake."""
+    out_dir = out_dir or fresh_folder(spark, "routed_verdicts_by_day")
+    models = fit_routed_models(spark, base_dir, f"{out_dir}/models")
+    checked = req.validate_and_route(_requests(spark, base_dir)).withColumn("day", F.to_date("submitted_at"))
+    routed = req.score_routed(checked, models, keep=("day",)).filter(F.col("variant").isNotNull())
+    return routed.groupBy("day", "variant").agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        F.sum(F.when(F.col("prediction") == 1.0, 1).otherwise(0)).cast("bigint").alias("flagged"),
+    )
+
+
+def subject_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per submission day (UTC): valid requests routed to a with-subject model,
+    and how many of them name a subject that no training article carries
+    (compared exactly), so the model falls back to its unseen-subject slot."""
+    corpus = load_split_corpus(spark, base_dir)
+    known = corpus.filter(F.col("is_train") & F.col("subject").isNotNull()).select("subject").distinct()
+    known = known.withColumn("known", F.lit(True))
+    checked = req.validate_and_route(_requests(spark, base_dir)).filter(F.col("variant").endswith("_with_subject"))
+    joined = checked.join(known, "subject", "left")
+    return joined.groupBy(F.to_date("submitted_at").alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        F.sum(F.when(F.col("known").isNull(), 1).otherwise(0)).cast("bigint").alias("unseen_subject"),
+    ).withColumn("unseen_share", F.col("unseen_subject") / F.col("requests"))
+
+
 # Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
 
 _REQUESTS = "requests AS (SELECT DISTINCT * FROM score_requests)"
@@ -210,3 +239,13 @@ SCORED_REQUESTS_WITH_SUBJECT_SQL = (
     + ",\n".join(score_docs_ctes("requests", "request_id", "news", ("title", "text"), "subject"))
     + "\nSELECT doc_id AS request_id, prediction, p_positive FROM doc_verdicts"
 )
+
+SUBJECT_DRIFT_SQL = with_corpus(
+    "known AS (SELECT DISTINCT subject FROM split WHERE is_train AND subject IS NOT NULL)",
+    _REQUESTS,
+    _CHECKED,
+) + f"""SELECT CAST(submitted_at AS DATE) AS day, count(*) AS requests,
+  count(*) FILTER (WHERE subject NOT IN (SELECT subject FROM known)) AS unseen_subject,
+  count(*) FILTER (WHERE subject NOT IN (SELECT subject FROM known)) / count(*) AS unseen_share
+FROM checked WHERE reject_reason IS NULL AND NOT regexp_full_match(lower(subject), '[\\x00-\\x20]*none[\\x00-\\x20]*')
+GROUP BY CAST(submitted_at AS DATE)"""
