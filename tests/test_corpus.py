@@ -133,3 +133,16 @@ def test_test_rows_never_affect_fitted_state(spark, sf001):
     after = featurized(changed, b).select("id", F.col("text_tfidf").cast("string").alias("w"))
     moved = before.join(after, "id").filter(F.col("v") != F.col("w"))
     assert moved.filter(F.col("is_train")).count() == 0
+
+
+def test_materialized_corpus_is_shared_and_released(spark, odd):
+    import os
+
+    from verity.plans.articles import materialized_corpus, release_materialized
+
+    first = materialized_corpus(spark, odd)
+    second = materialized_corpus(spark, odd)
+    files_a, files_b = first.inputFiles(), second.inputFiles()
+    assert files_a == files_b and first.count() == load_corpus(spark, odd).count()
+    removed = release_materialized(spark)
+    assert removed and not any(os.path.exists(f.removeprefix("file:")) for f in files_a)
