@@ -139,7 +139,7 @@ def test_routed_verdicts_by_day(spark, sf001, duck):
     served = duck.sql(
         f"""WITH r AS ({requests.REQUEST_ROUTING_SQL}),
         s AS (SELECT DISTINCT request_id, submitted_at FROM score_requests)
-        SELECT CAST(s.submitted_at AS DATE) AS day, r.variant, count(*) AS n
+        SELECT (DATE '1970-01-01' + CAST(floor(epoch_us(s.submitted_at) / 86400000000) AS INTEGER)) AS day, r.variant, count(*) AS n
         FROM r JOIN s USING (request_id) GROUP BY 1, 2"""
     ).fetchall()
     assert {(d, v): n for d, v, n in served} == {k: r["requests"] for k, r in got.items()}
@@ -147,7 +147,7 @@ def test_routed_verdicts_by_day(spark, sf001, duck):
         f"""WITH r AS ({requests.REQUEST_ROUTING_SQL}),
         s AS (SELECT DISTINCT request_id, submitted_at FROM score_requests),
         a AS ({requests.SCORED_REQUESTS_SQL}), b AS ({requests.SCORED_REQUESTS_WITH_SUBJECT_SQL})
-        SELECT CAST(s.submitted_at AS DATE) AS day, r.variant,
+        SELECT (DATE '1970-01-01' + CAST(floor(epoch_us(s.submitted_at) / 86400000000) AS INTEGER)) AS day, r.variant,
                count(*) FILTER (WHERE CASE r.variant WHEN 'nb_simple' THEN a.prediction ELSE b.prediction END = 1.0)
         FROM r JOIN s USING (request_id) JOIN a USING (request_id) JOIN b USING (request_id)
         WHERE r.variant IN ('nb_simple', 'nb_with_subject') GROUP BY 1, 2"""

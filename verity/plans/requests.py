@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verity.concurrency import map_concurrently
+from verity.functions.time import utc_day
 from verity.operators import requests as req
 from verity.operators.models import fit_variants, score
 from verity.plans.articles import load_split_corpus
@@ -135,7 +136,7 @@ def request_outcomes_by_day(spark: SparkSession, base_dir: str, late_after_secon
     checked = req.validate_and_route(_requests(spark, base_dir))
     late = req.lateness_seconds() > late_after_seconds
     outcome = F.coalesce(F.col("reject_reason"), F.lit(req.ACCEPTED))
-    return checked.groupBy(F.to_date(F.col("submitted_at")).alias("day")).agg(
+    return checked.groupBy(utc_day("submitted_at").alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         *[F.sum(F.when(outcome == o, 1).otherwise(0)).cast("bigint").alias(o.replace(" ", "_")) for o in req.OUTCOMES],
         F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late"),
@@ -148,7 +149,7 @@ def routed_verdicts_by_day(spark: SparkSession, base_dir: str, out_dir: str | No
     requests served and how many were flagged as fake."""
     out_dir = out_dir or fresh_folder(spark, "routed_verdicts_by_day")
     models = fit_routed_models(spark, base_dir, f"{out_dir}/models")
-    checked = req.validate_and_route(_requests(spark, base_dir)).withColumn("day", F.to_date("submitted_at"))
+    checked = req.validate_and_route(_requests(spark, base_dir)).withColumn("day", utc_day("submitted_at"))
     routed = req.score_routed(checked, models, keep=("day",)).filter(F.col("variant").isNotNull())
     return routed.groupBy("day", "variant").agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
@@ -165,7 +166,7 @@ def subject_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     known = known.withColumn("known", F.lit(True))
     checked = req.validate_and_route(_requests(spark, base_dir)).filter(F.col("variant").endswith("_with_subject"))
     joined = checked.join(known, "subject", "left")
-    return joined.groupBy(F.to_date("submitted_at").alias("day")).agg(
+    return joined.groupBy(utc_day("submitted_at").alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         F.sum(F.when(F.col("known").isNull(), 1).otherwise(0)).cast("bigint").alias("unseen_subject"),
     ).withColumn("unseen_share", F.col("unseen_subject") / F.col("requests"))
@@ -223,13 +224,13 @@ SCORED_REQUESTS_SQL = (
 
 
 REQUEST_OUTCOMES_BY_DAY_SQL = f"""WITH {_REQUESTS}, {_CHECKED}
-SELECT CAST(submitted_at AS DATE) AS day, count(*) AS requests,
+SELECT (DATE '1970-01-01' + CAST(floor(epoch_us(submitted_at) / 86400000000) AS INTEGER)) AS day, count(*) AS requests,
   count(*) FILTER (WHERE reject_reason IS NULL) AS accepted,
   count(*) FILTER (WHERE reject_reason = 'empty news') AS empty_news,
   count(*) FILTER (WHERE reject_reason = 'empty subject') AS empty_subject,
   count(*) FILTER (WHERE reject_reason = 'unknown model') AS unknown_model,
   count(*) FILTER (WHERE floor((epoch_us(received_at) - epoch_us(submitted_at)) / 1000000) > 3600) AS late
-FROM checked GROUP BY CAST(submitted_at AS DATE)"""
+FROM checked GROUP BY (DATE '1970-01-01' + CAST(floor(epoch_us(submitted_at) / 86400000000) AS INTEGER))"""
 
 # Scores of request texts under naive Bayes on title, text and subject: the
 # news is both title and text, the subject is passed through.
@@ -244,8 +245,8 @@ SUBJECT_DRIFT_SQL = with_corpus(
     "known AS (SELECT DISTINCT subject FROM split WHERE is_train AND subject IS NOT NULL)",
     _REQUESTS,
     _CHECKED,
-) + f"""SELECT CAST(submitted_at AS DATE) AS day, count(*) AS requests,
+) + f"""SELECT (DATE '1970-01-01' + CAST(floor(epoch_us(submitted_at) / 86400000000) AS INTEGER)) AS day, count(*) AS requests,
   count(*) FILTER (WHERE subject NOT IN (SELECT subject FROM known)) AS unseen_subject,
   count(*) FILTER (WHERE subject NOT IN (SELECT subject FROM known)) / count(*) AS unseen_share
 FROM checked WHERE reject_reason IS NULL AND NOT regexp_full_match(lower(subject), '[\\x00-\\x20]*none[\\x00-\\x20]*')
-GROUP BY CAST(submitted_at AS DATE)"""
+GROUP BY (DATE '1970-01-01' + CAST(floor(epoch_us(submitted_at) / 86400000000) AS INTEGER))"""
