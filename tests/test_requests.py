@@ -8,7 +8,7 @@ from verity.operators import requests as req
 from verity.operators.models import fit_variants
 from tests.test_models import SIX_ROWS
 
-# (id, news, subject, model, expected variant or reject reason)
+# Made-up form requests: (id, news, subject, model, expected variant or reject reason).
 ROUTING = [
     (1, "Budget vote", "none", "nb", "nb_simple"),
     (2, "Budget vote", "None", "rf", "rf_simple"),

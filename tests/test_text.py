@@ -18,7 +18,7 @@ from verity.functions import (
 )
 from verity.functions.text import FORM_TRIM_CHARS, field_terms_sql
 
-# (input, tokens, tokens after stop words, cleaned)
+# Made-up snippets: (input, tokens, tokens after stop words, cleaned).
 EDGE_CASES = [
     ("U.S. tax, tax and TAX!", ["u", "s", "tax", "tax", "and", "tax"], ["u", "tax", "tax", "tax"], "US tax tax and TAX"),
     ("Don't stop_me 42", ["don", "t", "stop_me", "42"], ["stop_me", "42"], "Dont stopme 42"),
