@@ -74,7 +74,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch when a stream catches up on a backlog, so that no
+# batch (and nothing a batch persists) grows with the backlog.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def stream_table(
+    spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Read a table folder as a file stream with its declared schema.
 
     New files that land in ``base_dir`` under the table's name are picked up
