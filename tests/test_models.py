@@ -139,3 +139,14 @@ def test_forest_laws(spark):
             assert abs(sum(r["p"]) - 1.0) < 1e-9 and 0.0 <= r["p"][1] <= 1.0
             assert r["prediction"] == float(r["target"])
             assert r["prediction"] == (1.0 if r["p"][1] > 0.5 else 0.0)
+
+
+def test_forest_refit_is_reproducible_under_repartitioning(spark, sf001):
+    from verity.plans.articles import load_split_corpus
+
+    corpus = load_split_corpus(spark, sf001)
+    test = corpus.filter(~F.col("is_train"))
+    a = score(fit_variants(corpus, ["rf_with_subject"]).models["rf_with_subject"], test).collect()
+    shuffled = corpus.repartition(7).sortWithinPartitions(F.rand(11))
+    b = score(fit_variants(shuffled, ["rf_with_subject"]).models["rf_with_subject"], test).collect()
+    assert sorted(a) == sorted(b)

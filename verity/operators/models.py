@@ -4,6 +4,7 @@ and subject features, each saved as one pipeline from raw strings to a verdict.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -58,6 +59,12 @@ FOREST_DEPTH = 7
 FOREST_BINS = 32
 FOREST_SEED = 207336481
 
+# Forest training rows per partition.  Bootstrap samples are drawn per
+# partition, so the partitioning of the training rows is fixed by the data
+# (count, id hash, id order) to make a refit on the same rows reproducible on
+# any cluster.
+FOREST_ROWS_PER_PARTITION = 1_000_000
+
 
 def variant(name: str) -> Variant:
     try:
@@ -101,7 +108,11 @@ def fit_on_features(v: Variant, fitted: FittedFeatures, train_features: DataFram
     a pipeline that starts from raw ``title``, ``text`` and ``subject``."""
     fitted.require_both_classes()
     assemble = assembler(v.fields, v.with_subject)
-    model = classifier(v, fitted).fit(assemble.transform(train_features))
+    rows = assemble.transform(train_features)
+    if v.family == "rf":
+        parts = max(1, math.ceil(fitted.train_rows / FOREST_ROWS_PER_PARTITION))
+        rows = rows.repartition(parts, "id").sortWithinPartitions("id")
+    model = classifier(v, fitted).fit(rows)
     stages = feature_stages(fitted, v.fields, v.with_subject) + [assemble, model]
     return PipelineModel(stages=stages)
 
