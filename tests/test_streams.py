@@ -89,3 +89,14 @@ def test_status_scores_do_not_depend_on_batch_cuts(spark, sf001, scratch, parts)
     kept = keyword_filter(dedup_statuses(spark.read.parquet(f"{sf001}/status_stream.parquet")))
     batch = score(model, kept, keep=("status_id", "account_id"))
     assert _same(got.select(*batch.columns), batch)
+
+
+def test_topic_sink_records_carry_only_topic_key_value(spark):
+    # Made-up statuses.
+    rows = spark.createDataFrame(
+        [(1, 7, "en", "#WorldNews now"), (2, 8, "en", None)], "status_id bigint, account_id bigint, lang string, text string"
+    )
+    records = topic_records(keyword_filter(rows))
+    assert feed.for_topic_sink(records, "kafka").columns == ["topic", "key", "value"]
+    assert feed.for_topic_sink(records, "parquet").columns == ["status_id", "topic", "key", "value"]
+    assert [tuple(r) for r in records.collect()] == [(1, "Tweets", None, "#WorldNews now")]

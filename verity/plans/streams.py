@@ -80,11 +80,29 @@ def stream_keyword_filter(spark: SparkSession, base_dir: str, root: str | None =
     return _run(feed.filtered_statuses(statuses), folders, FILTERED_SCHEMA)
 
 
-def stream_keyword_forward(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Kept statuses forwarded as topic records (null key, text as value)."""
+def stream_keyword_forward(
+    spark: SparkSession,
+    base_dir: str,
+    root: str | None = None,
+    sink_format: str = "parquet",
+    sink_options: dict | None = None,
+) -> DataFrame:
+    """Kept statuses forwarded as topic records (null key, text as value).
+
+    By default the records go to a Parquet file sink under ``root`` and are
+    returned.  With ``sink_format="kafka"`` and the producer options (for
+    example ``kafka.bootstrap.servers``) they go to the topic named in each
+    record instead, progress still checkpointed under ``root``; nothing is
+    returned then.
+    """
     folders = _folders(spark, "stream_keyword_forward", root)
     statuses = stream_table(spark, base_dir, "status_stream")
-    return _run(feed.forwarded_records(statuses), folders, RECORD_SCHEMA)
+    records = feed.forwarded_records(statuses)
+    if sink_format == "parquet":
+        return _run(records, folders, RECORD_SCHEMA)
+    query = start(feed.for_topic_sink(records, sink_format), None, folders.checkpoint, sink_format, sink_options)
+    query.awaitTermination()
+    return None
 
 
 def stream_topic_records(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
