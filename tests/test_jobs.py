@@ -156,3 +156,17 @@ def test_routed_verdicts_by_day(spark, sf001, duck):
         assert got[(day, variant)]["flagged"] == n
     for (day, variant), r in got.items():
         assert 0 <= r["flagged"] <= r["requests"]
+
+
+def test_model_agreement(spark, sf001, duck):
+    got = {(r["variant_a"], r["variant_b"]): r for r in models.model_agreement(spark, sf001).collect()}
+    assert len(got) == 15
+    test_rows = load_split_corpus(spark, sf001).filter(~F.col("is_train")).count()
+    sql = {"nb_simple": models.NB_SIMPLE_SQL, "nb_with_title": models.NB_WITH_TITLE_SQL, "nb_with_subject": models.NB_WITH_SUBJECT_SQL}
+    for (a, b), r in got.items():
+        assert r["test_rows"] == test_rows and 0 <= r["agreements"] <= test_rows
+        if a in sql and b in sql:
+            n = duck.sql(
+                f"SELECT count(*) FROM ({sql[a]}) x JOIN ({sql[b]}) y USING (id) WHERE x.prediction = y.prediction"
+            ).fetchall()[0][0]
+            assert r["agreements"] == n

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from verity.functions.time import utc_hour
 from verity.operators.feed import dedup_statuses, in_languages, keyword_filter, names_keyword
 from verity.operators.models import fit_variants, score
 from verity.plans.articles import load_split_corpus
@@ -91,6 +92,20 @@ def account_repost_share(spark: SparkSession, base_dir: str) -> DataFrame:
     ).withColumn("repost_share", F.col("reposts") / F.col("matched"))
 
 
+
+def feed_flag_rate_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour of posting (UTC), kept statuses and how many the text-only
+    naive Bayes model flags, to spot bursts of suspect content."""
+    corpus = load_split_corpus(spark, base_dir, materialize=True)
+    model = fit_variants(corpus, ["nb_simple"]).models["nb_simple"]
+    kept = _kept(spark, base_dir).withColumn("hour", utc_hour("created_at"))
+    scored = score(model, kept, keep=("status_id", "hour"))
+    return scored.groupBy("hour").agg(
+        F.count(F.lit(1)).cast("bigint").alias("matched"),
+        F.sum(F.when(F.col("prediction") == 1.0, 1).otherwise(0)).cast("bigint").alias("flagged"),
+    ).withColumn("flagged_share", F.col("flagged") / F.col("matched"))
+
+
 # Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
 
 _STATUSES = "statuses AS (SELECT DISTINCT * FROM status_stream)"
@@ -132,3 +147,10 @@ ACCOUNT_REPOST_SHARE_SQL = f"""WITH {_STATUSES}, {_KEPT}
 SELECT account_id, count(*) AS matched, count(*) FILTER (WHERE reposted_id IS NOT NULL) AS reposts,
   count(*) FILTER (WHERE reposted_id IS NOT NULL) / count(*) AS repost_share
 FROM kept GROUP BY account_id"""
+
+FEED_FLAG_RATE_BY_HOUR_SQL = f"""WITH scored AS ({SCORED_STATUSES_SQL}),
+hours AS (SELECT s.prediction, to_timestamp(floor(epoch_us(k.created_at) / 3600000000) * 3600) AS hour
+          FROM scored s JOIN (SELECT DISTINCT status_id, created_at FROM status_stream) k USING (status_id))
+SELECT hour, count(*) AS matched, count(*) FILTER (WHERE prediction = 1.0) AS flagged,
+  count(*) FILTER (WHERE prediction = 1.0) / count(*) AS flagged_share
+FROM hours GROUP BY hour"""

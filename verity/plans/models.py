@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from verity.concurrency import map_concurrently
 from verity.operators.features import FeatureParams, feature_stages
+from verity.operators.features import assembler as assembler_with
 from verity.operators.models import fit_variants, p_positive, score, variant
 from verity.plans.articles import load_split_corpus
 from verity.plans.sql_common import naive_bayes_prefix
@@ -271,6 +272,59 @@ def score_corpus_batch(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.schema("id bigint, target int, prediction double, p_positive double").parquet(f"{out_dir}/verdicts")
 
 
+
+def assembler_for(v, output_col: str):
+    """The variant's assembler, writing to ``output_col``."""
+    return assembler_with(v.fields, v.with_subject).setOutputCol(output_col)
+
+
+def model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each pair of the six variants gives a held-out article the
+    same verdict, to judge which features change verdicts.
+
+    All six heads (assembler and classifier) run over one persisted test
+    feature table with their own output columns, so the predictions line up
+    row by row without joins, and one aggregation counts all 15 pairs.
+    """
+    from itertools import combinations
+
+    corpus = load_split_corpus(spark, base_dir, materialize=True)
+    trained, test, _ = _held_out_all(corpus)
+    rows = test
+    for i, name in enumerate(ALL_VARIANTS):
+        v = variant(name)
+        assemble, clf = trained.models[name].stages[-2:]
+        head_assembler = assembler_for(v, f"_features_{i}")
+        head = clf.copy(
+            {
+                clf.featuresCol: f"_features_{i}",
+                clf.predictionCol: f"_prediction_{i}",
+                clf.rawPredictionCol: f"_raw_{i}",
+                clf.probabilityCol: f"_probability_{i}",
+            }
+        )
+        rows = head.transform(head_assembler.transform(rows))
+    pairs = list(combinations(range(len(ALL_VARIANTS)), 2))
+    counts = rows.agg(
+        F.count(F.lit(1)).cast("bigint").alias("test_rows"),
+        *[
+            F.sum(F.when(F.col(f"_prediction_{a}") == F.col(f"_prediction_{b}"), 1).otherwise(0))
+            .cast("bigint")
+            .alias(f"agree_{a}_{b}")
+            for a, b in pairs
+        ],
+    ).first()
+    test.unpersist()
+    result = [
+        (ALL_VARIANTS[a], ALL_VARIANTS[b], counts["test_rows"], counts[f"agree_{a}_{b}"],
+         counts[f"agree_{a}_{b}"] / counts["test_rows"] if counts["test_rows"] else None)
+        for a, b in pairs
+    ]
+    return spark.createDataFrame(
+        result, "variant_a string, variant_b string, test_rows bigint, agreements bigint, agreement double"
+    )
+
+
 # Reference SQL (DuckDB) stating what each naive Bayes job returns from the
 # closed-form formulas; tests compare the jobs with it.  Forest jobs have no
 # exact result and are checked by their laws instead.
