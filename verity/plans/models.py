@@ -293,7 +293,7 @@ def model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = test
     for i, name in enumerate(ALL_VARIANTS):
         v = variant(name)
-        assemble, clf = trained.models[name].stages[-2:]
+        clf = trained.models[name].stages[-1]
         head_assembler = assembler_for(v, f"_features_{i}")
         head = clf.copy(
             {
