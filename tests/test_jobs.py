@@ -170,3 +170,17 @@ def test_model_agreement(spark, sf001, duck):
                 f"SELECT count(*) FROM ({sql[a]}) x JOIN ({sql[b]}) y USING (id) WHERE x.prediction = y.prediction"
             ).fetchall()[0][0]
             assert r["agreements"] == n
+
+
+def test_verdict_counts_by_variant(spark, sf001, duck):
+    got = {r["variant"]: r for r in requests.verdict_counts_by_variant(spark, sf001).collect()}
+    served = dict(duck.sql(f"SELECT variant, count(*) FROM ({requests.REQUEST_ROUTING_SQL}) GROUP BY variant").fetchall())
+    assert {v: r["requests"] for v, r in got.items()} == served
+    for variant, sql in (("nb_simple", requests.SCORED_REQUESTS_SQL), ("nb_with_subject", requests.SCORED_REQUESTS_WITH_SUBJECT_SQL)):
+        n = duck.sql(
+            f"SELECT count(*) FROM ({requests.REQUEST_ROUTING_SQL}) r JOIN ({sql}) s USING (request_id) "
+            f"WHERE r.variant = '{variant}' AND s.prediction = 1.0"
+        ).fetchall()[0][0]
+        assert got[variant]["flagged"] == n
+    for r in got.values():
+        assert 0 <= r["flagged"] <= r["requests"]
