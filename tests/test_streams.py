@@ -100,3 +100,14 @@ def test_topic_sink_records_carry_only_topic_key_value(spark):
     assert feed.for_topic_sink(records, "kafka").columns == ["topic", "key", "value"]
     assert feed.for_topic_sink(records, "parquet").columns == ["status_id", "topic", "key", "value"]
     assert [tuple(r) for r in records.collect()] == [(1, "Tweets", None, "#WorldNews now")]
+
+
+def test_resumed_stream_job_keeps_its_models(spark, sf001, scratch):
+    from verity.plans import streams
+
+    root = os.path.join(scratch, "job")
+    first = streams.stream_score(spark, sf001, root=root).collect()
+    saved = os.path.getmtime(os.path.join(root, "models", "NaiveBayes", "metadata"))
+    again = streams.stream_score(spark, sf001, root=root).collect()
+    assert os.path.getmtime(os.path.join(root, "models", "NaiveBayes", "metadata")) == saved
+    assert sorted(first) == sorted(again)

@@ -20,7 +20,7 @@ from verity.plans.articles import load_split_corpus
 from verity.plans.feed import KEPT_STATUSES_SQL, SCORED_STATUSES_SQL
 from verity.plans.requests import SCORED_REQUESTS_SQL
 from verity.session import fresh_folder, prefer_rocksdb_state
-from verity.sources.models import load_model, save_model
+from verity.sources.models import load_model, model_exists, save_model
 from verity.sources.tables import stream_table
 from verity.streaming import feed, requests
 from verity.streaming.sinks import start
@@ -57,16 +57,19 @@ def _run(df: DataFrame, folders: StreamFolders, schema: str) -> DataFrame:
 
 
 def _fit_and_save(spark: SparkSession, base_dir: str, names, model_dir: str) -> dict:
-    """Fit variants on the corpus, save them, and load each once for the stream."""
-    corpus = load_split_corpus(spark, base_dir, materialize=True)
-    trained = fit_variants(corpus, names)
+    """Models for a stream, each loaded once before it starts.
 
-    def save_and_load(name: str):
-        path = f"{model_dir}/{variant(name).folder}"
-        save_model(trained.models[name], path)
-        return load_model(path)
-
-    return map_concurrently(save_and_load, names)
+    A stream resumed from its folder loads the models saved there, so it goes
+    on scoring with the models it started with; a new stream fits them on the
+    corpus and saves them first.
+    """
+    paths = {name: f"{model_dir}/{variant(name).folder}" for name in names}
+    missing = [name for name in names if not model_exists(spark, paths[name])]
+    if missing:
+        corpus = load_split_corpus(spark, base_dir, materialize=True)
+        trained = fit_variants(corpus, missing)
+        map_concurrently(lambda name: save_model(trained.models[name], paths[name]), missing)
+    return map_concurrently(lambda name: load_model(paths[name]), names)
 
 
 FILTERED_SCHEMA = "status_id bigint, account_id bigint, lang string, text string, created_at timestamp"

@@ -14,3 +14,10 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def model_exists(spark, path: str) -> bool:
+    """True when a saved pipeline is present at ``path``."""
+    jvm = spark.sparkContext._jvm
+    meta = jvm.org.apache.hadoop.fs.Path(f"{path}/metadata")
+    return meta.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(meta)
