@@ -50,6 +50,7 @@ JOBS = {
     "nb_accuracy_by_subject": (models.nb_accuracy_by_subject, models.NB_ACCURACY_BY_SUBJECT_SQL),
     "model_roundtrip": (models.model_roundtrip, models.MODEL_ROUNDTRIP_SQL),
     "score_corpus_batch": (models.score_corpus_batch, models.SCORE_CORPUS_BATCH_SQL),
+    "calibration_by_decile": (models.calibration_by_decile, models.CALIBRATION_BY_DECILE_SQL),
     "request_dedup": (requests.request_dedup, requests.REQUEST_DEDUP_SQL),
     "request_articles": (requests.request_articles, requests.REQUEST_ARTICLES_SQL),
     "request_union": (requests.request_union, requests.REQUEST_UNION_SQL),

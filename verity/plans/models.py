@@ -325,6 +325,21 @@ def model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+
+def calibration_by_decile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out articles of text-only naive Bayes bucketed by predicted
+    probability of fake (tenths; 1.0 joins the top bucket), with the mean
+    prediction and the observed fake share per bucket: well-calibrated
+    probabilities have the two close."""
+    scored = nb_simple(spark, base_dir)
+    bucket = F.least(F.floor(F.col("p_positive") * 10), F.lit(9)).cast("int")
+    return scored.groupBy(bucket.alias("decile")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("articles"),
+        F.avg("p_positive").alias("mean_p_positive"),
+        F.sum(F.when(F.col("target") == 1, 1).otherwise(0)).cast("bigint").alias("fake"),
+    ).withColumn("fake_share", F.col("fake") / F.col("articles"))
+
+
 # Reference SQL (DuckDB) stating what each naive Bayes job returns from the
 # closed-form formulas; tests compare the jobs with it.  Forest jobs have no
 # exact result and are checked by their laws instead.
@@ -364,3 +379,8 @@ MODEL_ROUNDTRIP_SQL = _NB_SUBJECT + """SELECT id, target, prediction, p_positive
 FROM verdicts WHERE NOT is_train"""
 
 SCORE_CORPUS_BATCH_SQL = _NB_TITLE + "SELECT id, target, prediction, p_positive FROM verdicts"
+
+CALIBRATION_BY_DECILE_SQL = _NB_TEXT + """SELECT least(floor(p_positive * 10), 9)::INTEGER AS decile, count(*) AS articles,
+  avg(p_positive) AS mean_p_positive, count(*) FILTER (WHERE target = 1) AS fake,
+  count(*) FILTER (WHERE target = 1) / count(*) AS fake_share
+FROM verdicts WHERE NOT is_train GROUP BY 1"""
