@@ -150,15 +150,25 @@ def token_count_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10
     )
 
 
-def approx_top_terms(spark: SparkSession, base_dir: str, k: int = 20, tracked: int = 10000) -> DataFrame:
-    """The k most frequent text terms with estimated counts, from a frequent-items
-    sketch of bounded size merged across tasks."""
+def approx_top_terms(
+    spark: SparkSession, base_dir: str, k: int = 20, tracked: int = 10000, groups: int = 64
+) -> DataFrame:
+    """The k most frequent text terms with estimated counts, in bounded memory.
+
+    Terms are split into ``groups`` disjoint hash groups, each summarised by a
+    frequent-items sketch of at most ``tracked`` items; the sketches of a group
+    merge in their own task, so no single task merges every partial.  A term
+    in the global top k is in the top k of its group, so the global answer is
+    the top k of the groups' candidates; each estimate is within the error of
+    its group's sketch, which sees no more than the whole corpus.
+    """
     exploded = load_corpus(spark, base_dir).select(F.explode(terms("text")).alias("term"))
-    top = exploded.agg(F.expr(f"approx_top_k(term, {k}, {tracked})").alias("top"))
-    return top.select(F.explode("top").alias("t")).select(
+    group = F.pmod(F.xxhash64("term"), F.lit(groups))
+    per_group = exploded.groupBy(group.alias("g")).agg(F.expr(f"approx_top_k(term, {k}, {tracked})").alias("top"))
+    candidates = per_group.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("term"), F.col("t.count").cast("bigint").alias("cf_estimate")
     )
-
+    return candidates.orderBy(F.desc("cf_estimate"), F.asc("term")).limit(k)
 
 
 def term_lift(spark: SparkSession, base_dir: str, k: int = 20, min_df: int = 2) -> DataFrame:
