@@ -150,3 +150,19 @@ def test_forest_refit_is_reproducible_under_repartitioning(spark, sf001):
     shuffled = corpus.repartition(7).sortWithinPartitions(F.rand(11))
     b = score(fit_variants(shuffled, ["rf_with_subject"]).models["rf_with_subject"], test).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_text_model_needs_no_title_vocabulary(spark):
+    # Made-up rows whose headlines share no term, while bodies do.
+    rows = [
+        (1, "Alpha", "budget vote", "s", 0),
+        (2, "Bravo", "budget vote", "s", 0),
+        (3, "Charlie", "hoax hoax", "s", 1),
+        (4, "Delta", "hoax shock", "s", 1),
+    ]
+    df = spark.createDataFrame(rows, "id bigint, title string, text string, subject string, target int")
+    df = df.withColumn("is_train", F.lit(True))
+    model = fit_variants(df, ["nb_simple"]).models["nb_simple"]
+    assert score(model, df).count() == 4
+    with pytest.raises(ValueError, match="title"):
+        fit_variants(df, ["nb_with_title"])

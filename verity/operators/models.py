@@ -96,11 +96,14 @@ def classifier(v: Variant, fitted: FittedFeatures, seed: int = FOREST_SEED):
     )
 
 
-def feature_table(corpus: DataFrame, fitted: FittedFeatures) -> DataFrame:
-    """Every corpus row with text and title TF-IDF vectors and the subject index."""
-    featurizer = PipelineModel(stages=feature_stages(fitted, TEXT_FIELDS, with_subject=True))
+def feature_table(corpus: DataFrame, fitted: FittedFeatures, with_subject: bool = True) -> DataFrame:
+    """Every corpus row with the TF-IDF vector of each fitted field and,
+    optionally, the subject index."""
+    fields = [f for f in TEXT_FIELDS if f in fitted.vocabularies]
+    featurizer = PipelineModel(stages=feature_stages(fitted, fields, with_subject=with_subject))
     keep = [c for c in ("id", "target", "subject", "is_train") if c in corpus.columns]
-    return featurizer.transform(corpus).select(*keep, "title_tfidf", "text_tfidf", "subject_idx")
+    vectors = [f"{f}_tfidf" for f in fields] + (["subject_idx"] if with_subject else [])
+    return featurizer.transform(corpus).select(*keep, *vectors)
 
 
 def fit_on_features(v: Variant, fitted: FittedFeatures, train_features: DataFrame) -> PipelineModel:
@@ -134,11 +137,16 @@ def fit_variants(
     computed once and persisted (memory, spilling to disk) for every
     classifier fit, then released.
     """
-    names = [variant(n).name for n in names]
+    chosen = [variant(n) for n in names]
+    names = [v.name for v in chosen]
+    # Fit only what the chosen variants use: a text-only model does not need
+    # a title vocabulary to exist.
+    fields = tuple(f for f in TEXT_FIELDS if any(f in v.fields for v in chosen))
+    with_subject = any(v.with_subject for v in chosen)
     train = corpus.filter(F.col("is_train"))
-    fitted = fit_features(train, params)
+    fitted = fit_features(train, params, fields=fields)
     fitted.require_both_classes()
-    features = feature_table(train, fitted).persist(StorageLevel.MEMORY_AND_DISK)
+    features = feature_table(train, fitted, with_subject).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         models = map_concurrently(lambda n: fit_on_features(VARIANTS[n], fitted, features), names)
     finally:

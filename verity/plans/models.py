@@ -155,7 +155,7 @@ def nb_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
     nb = model.stages[-1]
     vocab = trained.fitted.vocabularies["text"]
     train = PipelineModel(stages=model.stages[-2:-1]).transform(
-        feature_table(corpus.filter(F.col("is_train")), trained.fitted)
+        feature_table(corpus.filter(F.col("is_train")), trained.fitted, with_subject=False)
     )
     sums = {
         int(r["target"]): r["s"].toArray().tolist()
