@@ -61,3 +61,15 @@ def test_sample_rows_align_by_position(spark):
     )
     rows = req.sample_as_articles(sample).collect()
     assert [(r["title"], r["target"], r["request_id"]) for r in rows] == [("T1", 1, None), ("T2", None, None)]
+
+
+def test_ad_hoc_texts_score_like_request_rows(spark):
+    six = spark.createDataFrame(SIX_ROWS, "id bigint, title string, text string, subject string, target int")
+    model = fit_variants(six.withColumn("is_train", F.lit(True)), ["nb_simple"]).models["nb_simple"]
+    # Made-up article texts typed in by hand.
+    rows = req.request_articles(req.requests_from_texts(spark, ["Hoax hoax vote", "", None]))
+    from verity.operators.models import score
+
+    got = {r["request_id"]: r for r in score(model, rows, keep=("request_id",)).collect()}
+    assert abs(got[1]["p_positive"] - 0.737145) < 1e-6 and got[1]["prediction"] == 1.0
+    assert got[2]["p_positive"] == got[3]["p_positive"] == 0.5

@@ -26,6 +26,18 @@ OUTCOMES = (ACCEPTED, EMPTY_NEWS, EMPTY_SUBJECT, UNKNOWN_MODEL)
 NO_SUBJECT = "none"
 
 
+def requests_from_texts(spark, texts, subject: str = NO_SUBJECT, model: str = "nb") -> DataFrame:
+    """Request rows for a few ad hoc texts, numbered from 1 and stamped now,
+    for scoring articles typed in by hand with a saved model."""
+    from datetime import datetime, timezone
+
+    from verity.sources.tables import REQUEST_SCHEMA
+
+    now = datetime.now(timezone.utc)
+    rows = [(i, now, now, text, subject, model) for i, text in enumerate(texts, start=1)]
+    return spark.createDataFrame(rows, REQUEST_SCHEMA)
+
+
 def dedup_requests(requests: DataFrame) -> DataFrame:
     """One row per request id; repeated submissions are identical copies."""
     return requests.dropDuplicates(["request_id"])
