@@ -111,3 +111,15 @@ def test_resumed_stream_job_keeps_its_models(spark, sf001, scratch):
     again = streams.stream_score(spark, sf001, root=root).collect()
     assert os.path.getmtime(os.path.join(root, "models", "NaiveBayes", "metadata")) == saved
     assert sorted(first) == sorted(again)
+
+
+def test_routed_requests_as_one_streaming_plan(spark, sf001, scratch):
+    models = fit_variants(load_split_corpus(spark, sf001), req.ROUTED_VARIANTS).models
+    schema = "request_id bigint, variant string, reject_reason string, prediction double, p_positive double"
+    source = f"{sf001}/score_requests.parquet"
+    got = _run_in_two_parts(
+        spark, source, "score_requests", lambda s: requests.routed_requests(s, models), scratch, schema
+    )
+    batch = req.score_routed(req.validate_and_route(req.dedup_requests(spark.read.parquet(source))), models)
+    assert got.count() == got.select("request_id").distinct().count()
+    assert _same(got, batch)
