@@ -123,3 +123,16 @@ def test_routed_requests_as_one_streaming_plan(spark, sf001, scratch):
     batch = req.score_routed(req.validate_and_route(req.dedup_requests(spark.read.parquet(source))), models)
     assert got.count() == got.select("request_id").distinct().count()
     assert _same(got, batch)
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, odd, scratch):
+    from verity.plans import streams
+
+    base = os.path.join(scratch, "tables")
+    for name in ("status_stream", "score_requests", "real_news", "fake_news"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{base}/{name}.parquet")
+    got = streams.stream_keyword_forward(spark, base)
+    batch = topic_records(keyword_filter(dedup_statuses(spark.read.parquet(f"{odd}/status_stream.parquet"))))
+    assert _same(got, batch)
+    routed = streams.stream_score_requests(spark, base)
+    assert routed.count() == spark.read.parquet(f"{odd}/score_requests.parquet").select("request_id").distinct().count()

@@ -21,7 +21,7 @@ from verity.plans.feed import KEPT_STATUSES_SQL, SCORED_STATUSES_SQL
 from verity.plans.requests import SCORED_REQUESTS_SQL
 from verity.session import fresh_folder, prefer_rocksdb_state
 from verity.sources.models import load_model, model_exists, save_model
-from verity.sources.tables import stream_table
+from verity.sources.tables import is_directory, stream_table
 from verity.streaming import feed, requests
 from verity.streaming.sinks import start
 
@@ -146,6 +146,8 @@ def stream_score_requests(spark: SparkSession, base_dir: str, root: str | None =
     reqs = stream_table(spark, base_dir, "score_requests")
     requests.start_routed(reqs, models, folders.sink, folders.checkpoint).awaitTermination()
     schema = "request_id bigint, variant string, reject_reason string, prediction double, p_positive double"
+    if not is_directory(spark, folders.sink):
+        return spark.createDataFrame([], schema)  # nothing has arrived yet
     return spark.read.schema(schema).parquet(folders.sink).select(*[c.split()[0] for c in schema.split(", ")])
 
 

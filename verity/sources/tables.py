@@ -79,15 +79,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 MAX_FILES_PER_TRIGGER = 1000
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_table(
     spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Read a table folder as a file stream with its declared schema.
+    """Read a table as a file stream with its declared schema.
 
-    New files that land in ``base_dir`` under the table's name are picked up
-    in order of arrival; the table file itself is the first of them.
+    A table stored as a folder (``<name>.parquet/part-*.parquet``) is streamed
+    from that folder: its files, then new files landing in it, in order of
+    arrival.  A table stored as a single file is streamed from ``base_dir``
+    with a file-name filter, so files landing beside it as
+    ``<name>*.parquet`` follow it.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    folder = table_path(base_dir, name)
+    if is_directory(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base_dir)
