@@ -150,6 +150,8 @@ def routed_verdicts_by_day(spark: SparkSession, base_dir: str, out_dir: str | No
     out_dir = out_dir or fresh_folder(spark, "routed_verdicts_by_day")
     models = fit_routed_models(spark, base_dir, f"{out_dir}/models")
     checked = req.validate_and_route(_requests(spark, base_dir)).withColumn("day", utc_day("submitted_at"))
+    # Each routed variant reads the validated requests; de-duplicate them once.
+    checked = checked.checkpoint(eager=True)
     routed = req.score_routed(checked, models, keep=("day",)).filter(F.col("variant").isNotNull())
     return routed.groupBy("day", "variant").agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
