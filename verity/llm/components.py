@@ -1,0 +1,37 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from verity.session import checkpoint_root
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, its smallest reachable node, for all nodes of ``edges`` (a, b).
+
+    Alternates two steps until nothing changes: every larger neighbour of a node
+    is attached to the smallest one, then every smaller neighbour is.  Both keep
+    components intact, and the graph becomes a set of stars in a few rounds, also
+    when one component holds most nodes.  Edges are aggregated, never gathered
+    per node, and each round is checkpointed.  Loops and repeated edges are
+    harmless; edges with a null end are ignored.
+    """
+    checkpoint_root(edges.sparkSession)
+    known = edges.where("a is not null and b is not null")
+    loops = known.where("a = b").select("a").distinct()
+    stars = known.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while (state := stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()) != before:
+        before = state
+        ends = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = ends.groupBy("a").agg(F.min(F.least("a", "b")).alias("low"))
+        large = ends.join(least, "a").where("b > a and b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("low"))
+        others = large.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        stars = others.unionByName(least.select("a", F.col("low").alias("b"))).distinct().checkpoint()
+    own = stars.select(F.col("b").alias("node")).unionByName(loops.select(F.col("a").alias("node"))).distinct()
+    members = stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    alone = own.join(members, "node", "left_anti")
+    return members.unionByName(alone.select("node", F.col("node").alias("component")))
