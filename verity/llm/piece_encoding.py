@@ -25,7 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # how pieces write a space
-CACHED_WORDS = 200_000  # encoded words kept per Python worker (about 50 MB)
+CACHED_WORDS = 100_000  # encoded words kept per Python worker (about 30 MB)
+CACHED_PAIRS = 200_000  # decisions on pairs of pieces kept (about 30 MB)
+ROWS = 1000  # texts encoded at a time
 ENCODED_TYPE = "struct<ids:array<int>,decoded:string>"
 
 
@@ -91,6 +93,8 @@ class PrefixTableEncoder:
         """Whether ``right`` may follow ``left`` (or start a text, if ``left`` is empty)."""
         key = (left, right)
         if (known := self.pairs.get(key)) is None:
+            if len(self.pairs) >= CACHED_PAIRS:
+                self.pairs.clear()
             known = self.pairs[key] = self.merged(left + right) == [p for p in key if p]
         return known
 
@@ -157,7 +161,7 @@ def encoded(text: Column, model: PieceModel) -> Column:
     @F.arrow_udf(ENCODED_TYPE)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model)
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
             rows = [encoder.encode(t.as_py() or "") for t in batch]
             ends = np.cumsum([0] + [len(ids) // 4 for ids, _ in rows], dtype=np.int32)
             ids = pa.array(np.frombuffer(b"".join(ids for ids, _ in rows), np.int32))
