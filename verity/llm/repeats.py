@@ -96,30 +96,31 @@ def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sum(times):
             yield _batch(
                 anchor=np.concatenate([x[0] for x in found]),
-                doc_id=np.repeat(batch["doc_id"].to_numpy(), times),
                 tag=np.repeat(batch["tag"].to_numpy(), times),
                 first=np.concatenate([x[1] for x in found]).astype(np.int32),
             )
 
 
 def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by anchor, those whose anchor occurs more than once."""
-    before: pa.RecordBatch | None = None
-    repeated = False  # whether the last row so far equals the one before it
+    """Of rows sorted by all columns, those whose anchor occurs at several places.
+
+    Equal rows come from copies of one text and are one place.
+    """
+    names = ("anchor", "tag", "first")
+    held, repeated = np.empty((0, 3), np.int64), False  # the last row, and whether it shares its anchor with one before
     for batch in batches:
-        if not len(batch):
+        rows = np.concatenate([held, np.stack([batch[c].to_numpy().astype(np.int64) for c in names], axis=1)])
+        if not len(rows):
             continue
-        values = batch["anchor"].to_numpy()
-        same = values[1:] == values[:-1]
-        joins = before is not None and before["anchor"][0].as_py() == values[0]
-        if before is not None and (repeated or joins):
-            yield before
-        kept = np.r_[joins, same] | np.r_[same, False]
-        if len(values) > 1 and kept[:-1].any():
-            yield batch.filter(pa.array(np.r_[kept[:-1], False]))
-        before, repeated = batch.slice(len(values) - 1), bool(kept[-1])
-    if before is not None and repeated:
-        yield before
+        rows = rows[np.r_[True, (rows[1:] != rows[:-1]).any(axis=1)]]
+        same = rows[1:, 0] == rows[:-1, 0]
+        kept = np.r_[repeated, same] | np.r_[same, False]
+        done = rows[:-1][kept[:-1]]
+        if len(done):
+            yield _batch(anchor=done[:, 0], tag=done[:, 1], first=done[:, 2].astype(np.int32))
+        held, repeated = rows[-1:], bool(kept[-1])
+    if repeated:
+        yield _batch(anchor=held[:, 0], tag=held[:, 1], first=held[:, 2].astype(np.int32))
 
 
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,6 +145,9 @@ def find_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     seen, open_anchor, last_row = np.empty(0, np.uint64), None, None
 
+    def spans(tag: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        return _batch(tag=tag, start=start.astype(np.int32), end=end.astype(np.int32))
+
     def compare(rows: pa.Table) -> pa.RecordBatch:
         """Compare the windows of ``rows``, and with ``seen`` those of the anchor left open."""
         nonlocal seen, open_anchor, last_row
@@ -152,9 +156,9 @@ def find_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = np.r_[last_row is None or (keys[0] != last_row).any(), (keys[1:] != keys[:-1]).any(axis=1)]
         last_row = keys[-1]
         if not new.any():
-            return _batch(doc_id=keys[:0, 1], tag=keys[:0, 2], start=keys[:0, 3], end=keys[:0, 3])
+            return spans(keys[:0, 2], keys[:0, 3], keys[:0, 3])
         rows = rows.filter(pa.array(new))
-        anchor, doc, tag = (rows[c].to_numpy() for c in ("anchor", "doc_id", "tag"))
+        anchor, tag = rows["anchor"].to_numpy(), rows["tag"].to_numpy()
         parts = rows["bytes"].to_pylist()
         sizes = np.array([len(p) for p in parts])
         hashes = rolling_hashes(np.frombuffer(b"".join(parts), np.uint8), LENGTH)
@@ -174,7 +178,7 @@ def find_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, start = row[repeated], start[repeated]
         begins = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)][: len(row)])
         ends = np.r_[begins[1:] - 1, len(row) - 1][: len(begins)]
-        return _batch(doc_id=doc[row[begins]], tag=tag[row[begins]], start=start[begins], end=start[ends] + LENGTH)
+        return spans(tag[row[begins]], start[begins], start[ends] + LENGTH)
 
     for batch in batches:
         if len(batch):
@@ -189,20 +193,17 @@ def find_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         removed, runs, kept = [], [], []
-        for text, starts, ends in zip(batch["text"], batch["starts"], batch["ends"]):
+        for text, copy, starts, ends in zip(batch["text"], batch["is_copy"], batch["starts"], batch["ends"]):
             raw = _bytes(text)
-            if starts.is_valid:
+            gone = np.full(len(raw), copy.as_py() and len(raw) >= LENGTH)
+            if starts.is_valid and not copy.as_py():
                 edges = np.zeros(len(raw) + 1, np.int32)
                 np.add.at(edges, starts.values.to_numpy(), 1)
                 np.add.at(edges, ends.values.to_numpy(), -1)
                 gone = np.cumsum(edges[:-1]) > 0
-                removed.append(int(gone.sum()))
-                runs.append(int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)))
-                raw = raw[~gone]
-            else:
-                removed.append(0)
-                runs.append(0)
-            kept.append(raw.tobytes())
+            removed.append(int(gone.sum()))
+            runs.append(int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum()))
+            kept.append(raw[~gone].tobytes())
         columns = [batch["doc_id"], batch["n_bytes"], pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
@@ -212,7 +213,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     ``doc_id``, ``n_bytes``, ``n_removed`` and the number of removed runs ``n_spans``.
 
     Earlier means a smaller id, or the same document and an earlier start.  Null
-    texts count as empty.  Rows that share an id are ordered by a hash of their
+    texts count as empty.  Of equal texts only the first is compared with others;
+    the rest is removed whole.  Rows that share an id are ordered by a hash of their
     text; rows equal in both are one document and all get its result.  Rows
     without an id come before all others.
     """
@@ -220,25 +222,26 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     folder = fresh_folder(spark, "repeats")
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), F.hash(text).cast("long").alias("tag"), text.cast("binary").alias("text")
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), F.xxhash64(text).alias("tag"), text.cast("binary").alias("text")
     )
-    long_enough = F.length("text") >= LENGTH
-    listed = texts.where(long_enough).mapInArrow(list_anchors, "anchor long, doc_id long, tag long, first int")
-    repeated = listed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(keep_repeated, listed.schema)
-    # One row per document: no more places than its text has.
-    suspects = repeated.groupBy("doc_id", "tag").agg(F.collect_set("first").alias("firsts"))
-    windows = texts.where(long_enough).join(suspects, ["doc_id", "tag"]).mapInArrow(
+    long_texts = texts.where(F.length("text") >= LENGTH)
+    listed = long_texts.select("tag", "text").mapInArrow(list_anchors, "anchor long, tag long, first int")
+    repeated = listed.repartition("anchor").sortWithinPartitions("anchor", "tag", "first").mapInArrow(keep_repeated, listed.schema)
+    # One row per text: no more places than it has.
+    suspects = repeated.groupBy("tag").agg(F.collect_set("first").alias("firsts"))
+    originals = texts.groupBy("tag").agg(F.min("doc_id").alias("doc_id"))
+    windows = long_texts.join(suspects.join(originals, "tag"), ["doc_id", "tag"]).mapInArrow(
         cut_out, "anchor long, doc_id long, tag long, first long, bytes binary"
     )
     in_order = windows.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "tag", "first")
-    spans = in_order.mapInArrow(find_earlier, "doc_id long, tag long, start long, end long")
-    per_text = spans.groupBy("doc_id", "tag").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    per_text.write.parquet(f"{folder}/spans")
-    per_text = spark.read.schema(per_text.schema).parquet(f"{folder}/spans")
+    spans = in_order.mapInArrow(find_earlier, "tag long, start int, end int")
+    per_text = spans.groupBy("tag").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    plan = originals.withColumnRenamed("doc_id", "original").join(per_text, "tag", "left")
+    plan.write.parquet(f"{folder}/spans")
     return (
         texts.withColumn("n_bytes", F.length("text").cast("long"))
-        .join(per_text, ["doc_id", "tag"], "left")
-        .select("doc_id", "n_bytes", "text", "starts", "ends")
+        .join(spark.read.schema(plan.schema).parquet(f"{folder}/spans"), "tag")
+        .select("doc_id", "n_bytes", "text", (F.col("doc_id") != F.col("original")).alias("is_copy"), "starts", "ends")
         .mapInArrow(remove_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
         .withColumn("doc_id", F.nullif("doc_id", F.lit(-(2**63))))
     )
