@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # how pieces write a space
-CACHED_WORDS = 100_000  # encoded words kept per Python worker (about 30 MB)
-CACHED_PAIRS = 200_000  # decisions on pairs of pieces kept (about 30 MB)
+CACHED_WORDS = 200_000  # encoded words in each of two generations per Python worker (about 60 MB)
+CACHED_PAIRS = 400_000  # decisions on pairs of pieces kept (about 60 MB)
 ROWS = 1000  # texts encoded at a time
 ENCODED_TYPE = "struct<ids:array<int>,decoded:string>"
 
@@ -71,6 +71,7 @@ class PrefixTableEncoder:
         self.automaton.make_automaton()
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, tuple[bytes, bytes]] = {}
+        self.older: dict[str, tuple[bytes, bytes]] = {}
         # No piece crosses these boundaries, so each part encodes on its own.
         inside = {c for piece in self.ids for c in piece[1:]} | {piece[0] for piece in self.ids if len(piece) > 1}
         crossing = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
@@ -104,13 +105,16 @@ class PrefixTableEncoder:
         A character that ends no known piece is a piece of its own.
         """
         last = [""] * (len(word) + 1)
+        known = self.pairs.get
         for end, piece in self.automaton.iter(word):  # ends ascend, so shorter prefixes are complete
-            end += 1
-            start = end - len(piece)
+            if last[end + 1]:
+                continue
+            start = end + 1 - len(piece)
             if start and not last[start]:
                 last[start] = word[start - 1]
-            if not last[end] and self.compatible(last[start], piece):
-                last[end] = piece
+            fits = known((last[start], piece))
+            if fits or (fits is None and self.compatible(last[start], piece)):
+                last[end + 1] = piece
         return [piece or word[end - 1 : end] for end, piece in enumerate(last)]
 
     def encode_word(self, word: str) -> list[int]:
@@ -128,11 +132,12 @@ class PrefixTableEncoder:
 
     def _word(self, word: str) -> tuple[bytes, bytes]:
         if (known := self.words.get(word)) is None:
-            if len(self.words) >= CACHED_WORDS:
-                self.words.clear()
-            ids = self.encode_word(word)
-            known = np.array(ids, np.int32).tobytes(), self.decode(ids)
+            if (known := self.older.get(word)) is None:
+                ids = self.encode_word(word)
+                known = np.array(ids, np.int32).tobytes(), self.decode(ids)
             if len(word) < 100:
+                if len(self.words) >= CACHED_WORDS:
+                    self.older, self.words = self.words, {}
                 self.words[word] = known
         return known
 
