@@ -38,50 +38,54 @@ def lexicon(documents: DataFrame, least: int = LEAST_DOCUMENTS, most: float = MO
     return counted.where(F.col("n").between(least, bound)).select("term")
 
 
-def fingerprints(texts: DataFrame, terms_in_band: DataFrame, key: list[str]) -> DataFrame:
-    """``level`` and ``hashes`` of each text, by the columns ``key`` that tell texts apart.
+def sampled(text: Column) -> Column:
+    """What a fingerprint needs of a text: its ``level``, its ``terms`` in the hashed
+    subsets of that level, and hashes of the ``whole`` text."""
+    text = F.coalesce(text, F.lit(""))
+
+    def sample(found: Column) -> Column:
+        level = F.greatest(F.ceil(F.log2(F.greatest(F.size(found), F.lit(1)) / (SUBSETS * TERMS))), F.lit(0)).cast("int")
+        return F.struct(
+            level.alias("level"),
+            F.filter(found, lambda t: F.pmod(t, _subsets(level)) < SUBSETS).alias("terms"),
+            F.array(F.hash(text), F.hash(F.reverse(text))).alias("whole"),
+        )
+
+    return F.get(F.transform(F.array(terms(text)), sample), F.lit(0))  # so that the terms are found once
+
+
+def _subsets(level: Column) -> Column:
+    """Number of subsets that the lexicon is split into at a level."""
+    return (F.lit(SUBSETS) * F.pow(F.lit(2), level)).cast("long")
+
 
-    ``hashes`` has SUBSETS hashes at the text's level and as many at the next, finer
-    one; null where the text has no term.  A text without any term in the band has
-    level -1 and hashes of the whole text.  Rows with equal keys must have equal
-    texts; they give one row.
+def fingerprint(sample: Column, known: Column) -> Column:
+    """``level`` and ``hashes`` of a sampled text, from those of its terms that are ``known``.
+
+    There are SUBSETS hashes at the text's level and as many at the next, finer one;
+    null where the text has no term.  A text without any known term has level -1
+    and hashes of the whole text.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    of_text = F.array(F.hash(text), F.hash(F.reverse(text)))
-    spread = F.greatest(F.ceil(F.log2(F.greatest(F.size("terms"), F.lit(1)) / (SUBSETS * TERMS))), F.lit(0))
-    parts = (F.lit(SUBSETS) * F.pow(F.lit(2), F.col("level"))).cast("long")
-    chosen = F.filter("terms", lambda t: F.pmod(t, F.col("parts")) < SUBSETS)
-    # Only the few terms in a hashed subset are looked up in the lexicon.
-    levelled = (
-        texts.select(*key, of_text.alias("whole"), terms(F.col("text")).alias("terms"))
-        .withColumn("level", spread.cast("int"))
-        .withColumn("parts", parts)
-        .select(*key, "whole", "level", F.explode_outer(chosen).alias("term"))
-    )
-    known = levelled.join(terms_in_band.withColumn("known", F.lit(True)), "term", "left")
-    gathered = known.groupBy(*key, "whole", "level").agg(F.array_sort(F.collect_set(F.when(F.col("known"), F.col("term")))).alias("own"))
+    own = F.array_sort(F.array_intersect(sample.terms, known))
 
     def hashed(finer: int) -> Column:
-        split = (F.lit(SUBSETS) * F.pow(F.lit(2), F.col("level") + finer)).cast("long")
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(SUBSETS - 1)),
-            lambda k: F.nullif(F.hash(F.filter("own", lambda t: F.pmod(t, split) == k)), F.hash(F.array().cast("array<bigint>"))),
-        )
+        of = lambda k: F.filter(own, lambda t: F.pmod(t, _subsets(sample.level + finer)) == k)
+        return F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: F.nullif(F.hash(of(k)), F.hash(F.array().cast("array<bigint>"))))
 
-    nothing = F.size("own") == 0
-    return gathered.select(
-        *key,
-        F.when(nothing, -1).otherwise(F.col("level")).alias("level"),
-        F.when(nothing, F.col("whole")).otherwise(F.concat(hashed(0), hashed(1))).alias("hashes"),
+    nothing = F.size(own) == 0
+    return F.struct(
+        F.when(nothing, -1).otherwise(sample.level).alias("level"),
+        F.when(nothing, sample.whole).otherwise(F.concat(hashed(0), hashed(1))).alias("hashes"),
     )
 
 
-def likeness(level: Column, hashes: Column, other_level: Column, other_hashes: Column) -> Column:
+def likeness(level: str, hashes: str, other_level: str, other_hashes: str) -> Column:
     """Share of equal hashes, 0 to 1, among the subsets in which either text has a term.
 
     Texts are compared at the finer of their levels.  Levels further apart mean
     that one text has at least twice the terms of the other: 0.
     """
+    level, hashes, other_level, other_hashes = map(F.col, (level, hashes, other_level, other_hashes))
     at = lambda own, other: F.when(own < other, SUBSETS + 1).otherwise(1)
     a = F.slice(hashes, at(level, other_level), F.lit(SUBSETS))
     b = F.slice(other_hashes, at(other_level, level), F.lit(SUBSETS))
@@ -91,45 +95,46 @@ def likeness(level: Column, hashes: Column, other_level: Column, other_hashes: C
     return F.when((level == other_level) & (hashes == other_hashes), 1.0).when(comparable, equal).otherwise(0.0)
 
 
-def written(level: Column, hashes: Column) -> Column:
+def written(level: str, hashes: str) -> Column:
     """A fingerprint as text: the level, then the hashes in hexadecimal."""
     each = F.transform(hashes, lambda h: F.coalesce(F.lower(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), F.lit("-")))
-    return F.concat_ws(":", level.cast("string"), F.array_join(each, ","))
+    return F.concat_ws(":", F.col(level).cast("string"), F.array_join(each, ","))
 
 
-def compare_versions(documents: DataFrame) -> DataFrame:
+def compare_versions(versions: DataFrame, documents: DataFrame) -> DataFrame:
     """Fingerprints of texts and of edited versions of them, and how alike they are.
 
-    ``documents`` has ``doc_id``, ``text``, ``edited`` and ``next_id``, the document
-    to compare with as an unrelated one.  The lexicon comes from all texts.
+    ``versions`` has one row per ``doc_id`` with ``text``, ``edited`` and ``next_id``, the
+    document to compare with as an unrelated one.  The lexicon comes from the texts
+    of ``documents``.  Only sampled terms are stored, looked up and joined.
     """
     spark = documents.sparkSession
     folder = fresh_folder(spark, "fingerprints")
-    versions = documents.select(
-        "doc_id", F.explode(F.array(F.struct(F.lit(0).alias("edit"), "text"), F.struct(F.lit(1).alias("edit"), F.col("edited").alias("text")))).alias("v")
-    ).select("doc_id", "v.edit", "v.text")
-    prints = fingerprints(versions, lexicon(documents), ["doc_id", "edit"])
-    prints.write.parquet(f"{folder}/prints")
-    prints = spark.read.schema(prints.schema).parquet(f"{folder}/prints")
 
-    def of(edit: int, name: str, key: str) -> DataFrame:
-        own = prints.where(F.col("edit") == edit)
-        return own.select(F.col("doc_id").alias(key), F.col("level").alias(f"{name}_level"), F.col("hashes").alias(f"{name}_hashes"))
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    others = [c for c in versions.columns if c not in ("text", "edited")]
+    samples = stored(versions.select(*others, sampled(F.col("text")).alias("own"), sampled(F.col("edited")).alias("other")), "samples")
+    looked_up = samples.select("doc_id", F.explode(F.array_union("own.terms", "other.terms")).alias("term"))
+    known = looked_up.join(lexicon(documents), "term").groupBy("doc_id").agg(F.collect_set("term").alias("known"))
+    none = F.array().cast("array<bigint>")
+    prints = stored(
+        samples.join(known, "doc_id", "left")
+        .withColumn("known", F.coalesce("known", none))
+        .select(*others, fingerprint(F.col("own"), F.col("known")).alias("own"), fingerprint(F.col("other"), F.col("known")).alias("edited")),
+        "prints",
+    )
+    following = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
 
     def like(name: str) -> Column:
-        found = likeness(F.col("own_level"), F.col("own_hashes"), F.col(f"{name}_level"), F.col(f"{name}_hashes"))
-        return F.coalesce(found, F.lit(0.0)).alias(f"near_{name}")
-
-    return (
-        documents.drop("text", "edited")
-        .join(of(0, "own", "doc_id"), "doc_id")
-        .join(of(1, "edited", "doc_id"), "doc_id")
-        .join(of(0, "next", "next_id"), "next_id", "left")
-        .select(
-            *[c for c in documents.columns if c not in ("text", "edited", "next_id")],
-            written(F.col("own_level"), F.col("own_hashes")).alias("fingerprint"),
-            written(F.col("edited_level"), F.col("edited_hashes")).alias("edited_fingerprint"),
-            like("edited"),
-            like("next"),
-        )
+        return F.coalesce(likeness("own.level", "own.hashes", f"{name}.level", f"{name}.hashes"), F.lit(0.0)).alias(f"near_{name}")
+
+    return prints.join(following, "next_id", "left").select(
+        *[c for c in others if c != "next_id"],
+        written("own.level", "own.hashes").alias("fingerprint"),
+        written("edited.level", "edited.hashes").alias("edited_fingerprint"),
+        like("edited"),
+        like("next"),
     )
