@@ -135,14 +135,25 @@ def test_test_rows_never_affect_fitted_state(spark, sf001):
     assert moved.filter(F.col("is_train")).count() == 0
 
 
-def test_materialized_corpus_is_shared_and_released(spark, odd):
-    import os
+def test_sources_rewritten_in_place_give_new_results(spark, scratch):
+    from verity.plans.articles import materialized_corpus
+    from verity.sources.tables import ARTICLE_SCHEMA
 
-    from verity.plans.articles import materialized_corpus, release_materialized
+    def write(text: str) -> None:
+        for number, name in enumerate(("real_news", "fake_news")):
+            row = spark.createDataFrame([(number, "t", text, "s", "d")], ARTICLE_SCHEMA)
+            row.write.mode("overwrite").parquet(f"{scratch}/{name}.parquet")
 
-    first = materialized_corpus(spark, odd)
-    second = materialized_corpus(spark, odd)
-    files_a, files_b = first.inputFiles(), second.inputFiles()
-    assert files_a == files_b and first.count() == load_corpus(spark, odd).count()
-    removed = release_materialized(spark)
-    assert removed and not any(os.path.exists(f.removeprefix("file:")) for f in files_a)
+    for text in ("old", "new"):
+        write(text)
+        spark.catalog.refreshByPath(scratch)
+        assert {r.text for r in materialized_corpus(spark, scratch).collect()} == {text}
+
+
+def test_measures_are_taken_before_the_shuffle(spark, sf001):
+    from verity.plans import corpus, text
+
+    for job in (corpus.token_length_by_label, corpus.token_count_quantiles, text.token_counts):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        deduplicated = plan[plan.index("Aggregate [id") :].splitlines()[0]
+        assert "text" not in deduplicated

@@ -73,3 +73,34 @@ def test_ad_hoc_texts_score_like_request_rows(spark):
     got = {r["request_id"]: r for r in score(model, rows, keep=("request_id",)).collect()}
     assert abs(got[1]["p_positive"] - 0.737145) < 1e-6 and got[1]["prediction"] == 1.0
     assert got[2]["p_positive"] == got[3]["p_positive"] == 0.5
+
+
+def test_viral_texts_count_each_request_once(spark, odd):
+    from collections import defaultdict
+
+    from verity.plans import requests
+
+    by_text = defaultdict(dict)
+    for r in spark.read.parquet(f"{odd}/score_requests.parquet").collect():
+        if r.news is not None:
+            by_text[r.news][r.request_id] = r.submitted_at
+    want = {t: (len(ids), min(ids.values()), max(ids.values())) for t, ids in by_text.items() if len(ids) >= 3 and t.strip()}
+    got = requests.viral_request_texts(spark, odd).collect()
+    assert {r.news: (r.requests, r.first_submitted, r.last_submitted) for r in got} == want
+    assert len(got) == len(want) > 0
+
+
+def test_requests_are_scored_with_a_saved_model_of_any_variant(spark, sf001, scratch, monkeypatch):
+    from verity.operators.models import VARIANTS, fit_variants
+    from verity.plans import requests
+    from verity.plans.articles import load_split_corpus
+    from verity.sources.models import model_exists, save_model
+
+    names = ["nb_with_title", "nb_with_subject"]
+    for name, model in fit_variants(load_split_corpus(spark, sf001), names).models.items():
+        assert not model_exists(spark, f"{scratch}/{VARIANTS[name].folder}")
+        save_model(model, f"{scratch}/{VARIANTS[name].folder}")
+        assert model_exists(spark, f"{scratch}/{VARIANTS[name].folder}")
+    monkeypatch.setattr(requests, "fit_variants", None)  # fitting would fail
+    for name in names:
+        assert requests.score_requests_json(spark, sf001, variant=name, model_dir=scratch).count() > 0

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 REAL = 0
 FAKE = 1
 
-CORPUS_COLUMNS = ["id", "title", "text", "subject", "date", "target"]
-
 # Split rule: the first 8 hex digits of md5('<seed>:<id>') as an unsigned
 # integer, modulo 100, below the training share.
 SPLIT_SEED = "42"

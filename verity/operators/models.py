@@ -63,7 +63,7 @@ FOREST_SEED = 207336481
 # partition, so the partitioning of the training rows is fixed by the data
 # (count, id hash, id order) to make a refit on the same rows reproducible on
 # any cluster.
-FOREST_ROWS_PER_PARTITION = 1_000_000
+FOREST_ROWS_PER_PARTITION = 50_000
 
 
 def variant(name: str) -> Variant:

@@ -42,7 +42,7 @@ def term_document_stats(
         *group_cols,
         "field",
         "term",
-        ((F.col("_pos") == 0) | (F.element_at("_sorted", F.col("_pos")) != F.col("term"))).cast("int").alias("_first"),
+        ((F.col("_pos") == 0) | (F.get("_sorted", F.col("_pos") - 1) != F.col("term"))).cast("int").alias("_first"),
     )
     return occurrences.groupBy(*group_cols, "field", "term").agg(
         F.count(F.lit(1)).cast("bigint").alias("cf"),

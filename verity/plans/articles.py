@@ -2,74 +2,45 @@
 
 from __future__ import annotations
 
-import threading
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-
-from verity.operators.corpus import labelled_corpus, with_split
+from verity.operators.corpus import FAKE, REAL, label_articles, labelled_corpus, with_split
 from verity.session import fresh_folder
-from verity.sources.tables import read_table, table_path
+from verity.sources.tables import read_table
 
 CORPUS_TABLE_SCHEMA = "id bigint, title string, text string, subject string, date string, target int"
 
-# Corpus tables written by this process: (application, base folder, source
-# fingerprint) -> path.  Jobs of one session over unchanged sources share one.
-_written: dict[tuple, str] = {}
-_lock = threading.Lock()
-
 
 def load_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per article id: real articles labelled 0, fake ones 1."""
     return labelled_corpus(read_table(spark, base_dir, "real_news"), read_table(spark, base_dir, "fake_news"))
 
 
-def _fingerprint(spark: SparkSession, base_dir: str) -> tuple:
-    """Size and modification time of the two article sources."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in ("real_news", "fake_news"):
-        path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
-        fs = path.getFileSystem(conf)
-        status = fs.getFileStatus(path)
-        parts.append((fs.getContentSummary(path).getLength(), status.getModificationTime()))
-    return tuple(parts)
+def load_measures(spark: SparkSession, base_dir: str, **measures: Column) -> DataFrame:
+    """``id``, ``target`` and small values computed from each article, one row per id.
+
+    Copies of an article are identical, so the values are computed before the
+    de-duplication and its shuffle carries no texts.
+    """
+    rows = label_articles(read_table(spark, base_dir, "real_news"), REAL).unionByName(
+        label_articles(read_table(spark, base_dir, "fake_news"), FAKE)
+    )
+    return rows.select("id", "target", *(c.alias(name) for name, c in measures.items())).dropDuplicates(["id"])
 
 
 def materialized_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The de-duplicated corpus written once as a Parquet table under the
+    """The de-duplicated corpus, written as a Parquet table of its own under the
     session's checkpoint folder and read back.
 
     That cuts the lineage (a lost executor costs a re-read, not a re-shuffle),
     saves repeating the de-duplication per pass, and lets each later pass read
-    only the columns it needs.  Later jobs of the same session over unchanged
-    sources reuse the table instead of writing another copy.
+    only the columns it needs.  Every call reads the sources anew.
     """
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), _fingerprint(spark, base_dir))
-    with _lock:
-        path = _written.get(key)
-        if path is None:
-            path = f"{fresh_folder(spark, 'corpus')}/corpus"
-            load_corpus(spark, base_dir).write.parquet(path)
-            _written[key] = path
+    path = f"{fresh_folder(spark, 'corpus')}/corpus"
+    load_corpus(spark, base_dir).write.parquet(path)
     return spark.read.schema(CORPUS_TABLE_SCHEMA).parquet(path)
 
 
-def release_materialized(spark: SparkSession) -> list[str]:
-    """Delete the corpus tables this process wrote for the session; returns
-    their paths.  Results still reading them must be computed first."""
-    app = spark.sparkContext.applicationId
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    removed = []
-    with _lock:
-        for key in [k for k in _written if k[0] == app]:
-            folder = jvm.org.apache.hadoop.fs.Path(_written.pop(key)).getParent()
-            folder.getFileSystem(conf).delete(folder, True)
-            removed.append(folder.toString())
-    return removed
-
-
 def load_split_corpus(spark: SparkSession, base_dir: str, materialize: bool = False) -> DataFrame:
     """The corpus with its ``is_train`` flag.
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verity.functions.text import is_blank, remove_stop_words, terms, tokenize
+from verity.operators.corpus import labelled_corpus as union_and_label
 from verity.operators.corpus import preview
 from verity.operators.vocabulary import term_document_stats
-from verity.plans.articles import load_corpus, load_split_corpus
+from verity.plans.articles import load_corpus, load_measures, load_split_corpus
 from verity.plans.sql_common import blank_sql, terms_sql, with_corpus, words_sql
+from verity.sources.tables import read_table
 
 
 def _count_if(cond) -> F.Column:
@@ -36,8 +38,10 @@ def corpus_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def corpus_preview(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
-    """The n articles with the smallest ids."""
-    return preview(load_corpus(spark, base_dir), n)
+    """The n articles with the smallest ids; only these are fetched with their texts."""
+    first = preview(load_measures(spark, base_dir), n).select(F.col("id").alias("article_id"))
+    real, fake = (read_table(spark, base_dir, name).join(F.broadcast(first), "article_id") for name in ("real_news", "fake_news"))
+    return preview(union_and_label(real, fake), n)
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,12 +102,8 @@ def corpus_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_length_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Article length in tokens, before and after stop words, per label."""
-    corpus = load_corpus(spark, base_dir).select("target", tokenize("text").alias("w"))
-    sized = corpus.select(
-        "target",
-        F.size("w").alias("word_count"),
-        F.size(remove_stop_words("w", case_sensitive=True)).alias("tokens"),
-    )
+    w = tokenize("text")
+    sized = load_measures(spark, base_dir, word_count=F.size(w), tokens=F.size(remove_stop_words(w, case_sensitive=True)))
     return sized.groupBy("target").agg(
         F.count(F.lit(1)).cast("bigint").alias("articles"),
         F.avg("word_count").alias("mean_word_count"),
@@ -135,7 +135,7 @@ def approx_distinct_terms(spark: SparkSession, base_dir: str, rsd: float = 0.01)
 
 def token_count_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of tokens per article, per label."""
-    sized = load_corpus(spark, base_dir).select("target", F.size(terms("text")).alias("tokens"))
+    sized = load_measures(spark, base_dir, tokens=F.size(terms("text")))
     q = F.percentile_approx("tokens", [0.5, 0.9, 0.99], accuracy)
     return (
         sized.groupBy("target")

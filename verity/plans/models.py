@@ -267,8 +267,7 @@ def score_corpus_batch(spark: SparkSession, base_dir: str, out_dir: str | None =
     model = fit_variants(corpus, ["nb_with_title"]).models["nb_with_title"]
     save_model(model, f"{out_dir}/NaiveBayesTT")
     loaded = load_model(f"{out_dir}/NaiveBayesTT")
-    corpus_table = load_split_corpus(spark, base_dir).drop("is_train")
-    score(loaded, corpus_table).write.mode("errorifexists").parquet(f"{out_dir}/verdicts")
+    score(loaded, corpus.drop("is_train")).write.mode("errorifexists").parquet(f"{out_dir}/verdicts")
     return spark.read.schema("id bigint, target int, prediction double, p_positive double").parquet(f"{out_dir}/verdicts")
 
 

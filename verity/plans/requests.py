@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verity.concurrency import map_concurrently
+from verity.functions.text import is_blank
 from verity.functions.time import utc_day
 from verity.operators import requests as req
 from verity.operators.models import fit_variants, score
+from verity.operators.models import variant as model_variant
 from verity.plans.articles import load_split_corpus
 from verity.plans.sql_common import form_blank_sql, naive_bayes_prefix, score_docs_ctes, with_corpus
 from verity.session import fresh_folder
@@ -69,18 +71,58 @@ def reject_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def score_requests_json(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def _saved_or_fitted(spark: SparkSession, base_dir: str, name: str, model_dir: str | None, out_dir: str):
+    """The named variant as saved in ``model_dir``, or fitted now and saved in ``out_dir``."""
+    folder = model_variant(name).folder
+    if model_dir is None:
+        corpus = load_split_corpus(spark, base_dir, materialize=True)
+        save_model(fit_variants(corpus, [name]).models[name], f"{out_dir}/{folder}")
+    return load_model(f"{model_dir or out_dir}/{folder}")
+
+
+def viral_request_texts(spark: SparkSession, base_dir: str, min_requests: int = 3) -> DataFrame:
+    """Texts that at least ``min_requests`` requests carry, with their first and last
+    submission and the text-only naive Bayes verdict, to watch coordinated submissions.
+
+    Requests are counted by a digest of their text, so the texts themselves are
+    only fetched, once each, for those found.
+    """
+    raw = read_table(spark, base_dir, "score_requests").filter(~is_blank("news", req.FORM_TRIM_CHARS))
+    digest = F.sha2("news", 256).alias("digest")
+    viral = (
+        raw.select("request_id", "submitted_at", digest)
+        .dropDuplicates(["request_id"])
+        .groupBy("digest")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("requests"),
+            F.min("submitted_at").alias("first_submitted"),
+            F.max("submitted_at").alias("last_submitted"),
+        )
+        .filter(F.col("requests") >= min_requests)
+    )
+    texts = raw.select("request_id", "news", "subject", digest).join(viral, "digest").dropDuplicates(["digest"])
+    model = _saved_or_fitted(spark, base_dir, "nb_simple", None, fresh_folder(spark, "viral_request_texts"))
+    measures = ("requests", "first_submitted", "last_submitted")
+    scored = score(model, req.request_articles(texts, keep=measures), keep=("text", *measures))
+    return scored.withColumnRenamed("text", "news")
+
+
+def score_requests_json(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    variant: str = "nb_simple",
+    model_dir: str | None = None,
+) -> DataFrame:
     """Score every request's news with the saved text-only naive Bayes model and
     write the verdicts as JSON lines.
 
-    The model is fitted on the corpus and saved, then loaded once; requests
-    are scored in a union with the context articles, of which only the
+    With ``model_dir``, the ``variant`` saved there is used and nothing is fitted.
+    Else it is fitted on the corpus and saved, then loaded once; requests are scored in a union with the context articles, of which only the
     request rows are kept.
     """
     out_dir = out_dir or fresh_folder(spark, "score_requests_json")
-    corpus = load_split_corpus(spark, base_dir, materialize=True)
-    save_model(fit_variants(corpus, ["nb_simple"]).models["nb_simple"], f"{out_dir}/NaiveBayes")
-    model = load_model(f"{out_dir}/NaiveBayes")
+    model = _saved_or_fitted(spark, base_dir, variant, model_dir, out_dir)
     rows = req.request_rows_only(request_union(spark, base_dir))
     scored = score(model, rows, keep=("request_id",)).withColumn("verdict", verdict_json())
     write_json_lines(scored, f"{out_dir}/verdicts")
@@ -91,13 +133,11 @@ def score_requests_json(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def fit_routed_models(spark: SparkSession, base_dir: str, model_dir: str) -> dict:
     """Fit the four routed variants on the corpus, save each, load each once."""
-    from verity.operators.models import variant
-
     corpus = load_split_corpus(spark, base_dir, materialize=True)
     trained = fit_variants(corpus, req.ROUTED_VARIANTS)
 
     def save_and_load(name: str):
-        path = f"{model_dir}/{variant(name).folder}"
+        path = f"{model_dir}/{model_variant(name).folder}"
         save_model(trained.models[name], path)
         return load_model(path)
 

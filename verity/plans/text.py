@@ -15,7 +15,7 @@ from verity.functions.text import strip_punctuation as no_punct
 from verity.functions.text import strip_urls as no_urls
 from verity.functions.text import terms
 from verity.functions.text import tokenize as words
-from verity.plans.articles import load_corpus
+from verity.plans.articles import load_corpus, load_measures
 from verity.plans.sql_common import (
     drop_stop_words_sql,
     strip_punct_sql,
@@ -38,12 +38,11 @@ def remove_stop_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens per article before (word_count) and after (tokens) stop-word removal."""
-    corpus = load_corpus(spark, base_dir).select("id", words("text").alias("w"))
-    return corpus.select(
-        "id",
-        F.size("w").cast("int").alias("word_count"),
-        F.size(drop_stop_words("w", case_sensitive=True)).cast("int").alias("tokens"),
+    w = words("text")
+    counts = load_measures(
+        spark, base_dir, word_count=F.size(w).cast("int"), tokens=F.size(drop_stop_words(w, case_sensitive=True)).cast("int")
     )
+    return counts.drop("target")
 
 
 def preprocess(spark: SparkSession, base_dir: str) -> DataFrame:
