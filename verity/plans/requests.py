@@ -264,6 +264,11 @@ SCORED_REQUESTS_SQL = (
     + "\nSELECT doc_id AS request_id, prediction, p_positive FROM doc_verdicts"
 )
 
+VIRAL_REQUEST_TEXTS_SQL = f"""WITH scored AS ({SCORED_REQUESTS_SQL}), {_REQUESTS}
+SELECT r.news, count(*) AS requests, min(r.submitted_at) AS first_submitted, max(r.submitted_at) AS last_submitted,
+  min(s.prediction) AS prediction, min(s.p_positive) AS p_positive
+FROM requests r JOIN scored s USING (request_id) WHERE NOT {form_blank_sql('r.news')}
+GROUP BY r.news HAVING count(*) >= 3"""
 
 REQUEST_OUTCOMES_BY_DAY_SQL = f"""WITH {_REQUESTS}, {_CHECKED}
 SELECT (DATE '1970-01-01' + CAST(floor(epoch_us(submitted_at) / 86400000000) AS INTEGER)) AS day, count(*) AS requests,
