@@ -60,6 +60,8 @@ JOBS = {
     "reject_reason_counts": (requests.reject_reason_counts, requests.REJECT_REASON_COUNTS_SQL),
     "request_outcomes_by_day": (requests.request_outcomes_by_day, requests.REQUEST_OUTCOMES_BY_DAY_SQL),
     "viral_request_texts": (requests.viral_request_texts, requests.VIRAL_REQUEST_TEXTS_SQL),
+    "explain_request_verdicts": (requests.explain_request_verdicts, requests.EXPLAIN_REQUEST_VERDICTS_SQL),
+    "temporal_backtest": (models.temporal_backtest, models.TEMPORAL_BACKTEST_SQL),
     "subject_drift": (requests.subject_drift, requests.SUBJECT_DRIFT_SQL),
     "account_repost_share": (feed.account_repost_share, feed.ACCOUNT_REPOST_SHARE_SQL),
     "feed_flag_rate_by_hour": (feed.feed_flag_rate_by_hour, feed.FEED_FLAG_RATE_BY_HOUR_SQL),

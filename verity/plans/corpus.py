@@ -11,6 +11,7 @@ from verity.operators.corpus import preview
 from verity.operators.vocabulary import term_document_stats
 from verity.plans.articles import load_corpus, load_measures, load_split_corpus
 from verity.plans.sql_common import blank_sql, terms_sql, with_corpus, words_sql
+from verity.session import fresh_folder
 from verity.sources.tables import read_table
 
 
@@ -65,18 +66,25 @@ def corpus_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     are grouped by their SHA-256 digest with per-label counts, so a text held
     by a third of the corpus is combined map-side and no join is needed.
     """
-    corpus = load_corpus(spark, base_dir)
+    corpus = load_measures(
+        spark,
+        base_dir,
+        subject=F.col("subject"),
+        null_title=F.col("title").isNull(),
+        null_date=F.col("date").isNull(),
+        digest=F.when(~is_blank("text"), F.sha2("text", 256)),
+    )
     profile = corpus.groupBy("target").agg(
         F.count(F.lit(1)).cast("bigint").alias("articles"),
-        _count_if(F.col("title").isNull()).alias("null_title"),
-        _count_if(is_blank("text")).alias("blank_text"),
+        _count_if(F.col("null_title")).alias("null_title"),
+        _count_if(F.col("digest").isNull()).alias("blank_text"),
         _count_if(F.col("subject").isNull()).alias("null_subject"),
-        _count_if(F.col("date").isNull()).alias("null_date"),
+        _count_if(F.col("null_date")).alias("null_date"),
         F.countDistinct("subject").cast("bigint").alias("subjects"),
     )
     by_text = (
-        corpus.filter(~is_blank("text"))
-        .groupBy(F.sha2("text", 256).alias("digest"))
+        corpus.filter(F.col("digest").isNotNull())
+        .groupBy("digest")
         .agg(
             F.count(F.lit(1)).alias("n"),
             _count_if(F.col("target") == 0).alias("n0"),
@@ -187,6 +195,9 @@ def term_lift(spark: SparkSession, base_dir: str, k: int = 20, min_df: int = 2)
         F.sum(F.when(F.col("target") == 1, F.col("cf")).otherwise(0)).cast("bigint").alias("fake_count"),
         F.sum("df").cast("bigint").alias("articles"),
     )
+    folder = fresh_folder(spark, "term_lift")  # read three times below
+    per_term.write.parquet(folder)
+    per_term = spark.read.schema("term string, real_count bigint, fake_count bigint, articles bigint").parquet(folder)
     # Three scalars: the label totals and the number of distinct terms.
     totals = per_term.agg(
         F.sum("real_count").alias("t0"), F.sum("fake_count").alias("t1"), F.count(F.lit(1)).alias("v")
@@ -206,8 +217,9 @@ def reprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Non-blank texts carried by two or more articles: how many, under which
     labels, and whether the labels conflict.  One row per shared text,
     identified by its SHA-256 digest and smallest article id."""
-    corpus = load_corpus(spark, base_dir).filter(~is_blank("text"))
-    groups = corpus.groupBy(F.sha2("text", 256).alias("text_digest")).agg(
+    digest = F.when(~is_blank("text"), F.sha2("text", 256))
+    corpus = load_measures(spark, base_dir, text_digest=digest).filter(F.col("text_digest").isNotNull())
+    groups = corpus.groupBy("text_digest").agg(
         F.count(F.lit(1)).cast("bigint").alias("articles"),
         _count_if(F.col("target") == 0).alias("real"),
         _count_if(F.col("target") == 1).alias("fake"),

@@ -25,8 +25,11 @@ def _kept(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keyword_match_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statuses, keyword matches and kept statuses per exact language tag."""
-    statuses = _statuses(spark, base_dir).select(
-        "lang", names_keyword().alias("matched"), in_languages().alias("lang_ok")
+    # Copies are identical: match first, so that no texts are shuffled to drop them.
+    statuses = dedup_statuses(
+        read_table(spark, base_dir, "status_stream").select(
+            "status_id", "lang", names_keyword().alias("matched"), in_languages().alias("lang_ok")
+        )
     )
     return statuses.groupBy("lang").agg(
         F.count(F.lit(1)).cast("bigint").alias("statuses"),

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verity.concurrency import map_concurrently
 from verity.operators.features import FeatureParams, feature_stages
 from verity.operators.features import assembler as assembler_with
 from verity.operators.models import fit_variants, p_positive, score, variant
-from verity.plans.articles import load_split_corpus
-from verity.plans.sql_common import naive_bayes_prefix
+from verity.plans.articles import load_split_corpus, materialized_corpus
+from verity.plans.sql_common import SPLIT_CTE, naive_bayes_prefix
 from verity.session import fresh_folder
 from verity.sources.models import load_model, save_model
 from verity.sources.verdicts import verdict_json as verdict_to_json
@@ -251,10 +251,10 @@ def model_roundtrip(spark: SparkSession, base_dir: str, model_dir: str | None =
     save_model(model, model_dir)
     loaded = load_model(model_dir)
     test = corpus.filter(~F.col("is_train"))
-    before = score(model, test).select("id", F.col("prediction").alias("p0"), F.col("p_positive").alias("q0"))
-    after = score(loaded, test)
+    before = score(model, test, keep=test.columns).withColumnsRenamed({"prediction": "p0", "p_positive": "q0"})
+    after = score(loaded, before, keep=("id", "target", "p0", "q0"))
     same = (F.col("prediction") == F.col("p0")) & (F.col("p_positive") == F.col("q0"))
-    return after.join(before, "id").select(
+    return after.select(
         "id", "target", "prediction", "p_positive", F.coalesce(same, F.lit(False)).alias("same_as_saved")
     )
 
@@ -339,6 +339,53 @@ def calibration_by_decile(spark: SparkSession, base_dir: str) -> DataFrame:
     ).withColumn("fake_share", F.col("fake") / F.col("articles"))
 
 
+MONTHS = "january february march april may june july august september october november december".split()
+
+
+def published(text: Column) -> Column:
+    """Date written like 'March 4, 2025' or '04-Mar-25' (20yy), else null."""
+    long = r"^\s*([A-Za-z]+) (\d{1,2}), (\d{4})\s*$"
+    short = r"^\s*(\d{1,2})-([A-Za-z]+)-(\d{2})\s*$"
+    numbers = F.create_map(*(F.lit(x) for i, m in enumerate(MONTHS, 1) for x in (m, i)))
+    short_numbers = F.create_map(*(F.lit(x) for i, m in enumerate(MONTHS, 1) for x in (m[:3], i)))
+
+    def date(year: Column, month: Column, day: Column) -> Column:
+        number = F.coalesce(F.try_element_at(short_numbers, F.lower(month)), F.try_element_at(numbers, F.lower(month)))
+        return F.concat(year, F.lit("-"), number.cast("string"), F.lit("-"), day).try_cast("date")
+
+    def part(pattern: str, group: int) -> Column:
+        return F.regexp_extract(text, pattern, group)
+
+    return F.coalesce(
+        date(part(long, 3), part(long, 1), part(long, 2)),
+        date(F.concat(F.lit("20"), part(short, 3)), part(short, 2), part(short, 1)),
+    )
+
+
+def temporal_backtest(spark: SparkSession, base_dir: str, out_dir: str | None = None, train_percent: int = 70) -> DataFrame:
+    """Text-only naive Bayes trained on older articles, scored on the newer ones.
+
+    Training articles are those dated up to the first day by which at least
+    ``train_percent`` of dated articles had appeared.  Articles without a readable
+    date are written to ``out_dir``/undated, the accuracy on newer articles to
+    ``out_dir``/accuracy.
+    """
+    out_dir = out_dir or fresh_folder(spark, "temporal_backtest")
+    corpus = materialized_corpus(spark, base_dir).withColumn("published", published(F.col("date")))
+    corpus.filter(F.col("published").isNull()).select("id", "date").write.parquet(f"{out_dir}/undated")
+    dated = corpus.filter(F.col("published").isNotNull())
+    # One row per day, so one task can add them up.
+    days = dated.groupBy("published").agg(F.count("*").alias("n"))
+    so_far = F.sum("n").over(Window.orderBy("published"))
+    total = F.sum("n").over(Window.partitionBy())
+    cut = days.select("published", (so_far * 100 >= total * train_percent).alias("reached")).filter("reached").agg(F.min("published")).first()[0]
+    split = dated.withColumn("is_train", F.col("published") <= F.lit(cut))
+    model = fit_variants(split, ["nb_simple"]).models["nb_simple"]
+    scored = score(model, split.filter(~F.col("is_train")), keep=("id", "published", "target"))
+    _evaluate(scored, "nb_simple").write.parquet(f"{out_dir}/accuracy")
+    return scored
+
+
 # Reference SQL (DuckDB) stating what each naive Bayes job returns from the
 # closed-form formulas; tests compare the jobs with it.  Forest jobs have no
 # exact result and are checked by their laws instead.
@@ -379,6 +426,22 @@ FROM verdicts WHERE NOT is_train"""
 
 SCORE_CORPUS_BATCH_SQL = _NB_TITLE + "SELECT id, target, prediction, p_positive FROM verdicts"
 
+_DATED_SPLIT = """dated AS (
+  SELECT *, try_strptime(trim(date), ['%B %d, %Y', '%b %d, %Y', '%d-%b-%y', '%d-%B-%y'])::DATE AS published FROM corpus
+),
+days AS (
+  SELECT published, sum(count(*)) OVER (ORDER BY published) / sum(count(*)) OVER () AS share
+  FROM dated WHERE published IS NOT NULL GROUP BY published
+),
+split AS (
+  SELECT *, published <= (SELECT min(published) FROM days WHERE share >= 0.7) AS is_train
+  FROM dated WHERE published IS NOT NULL
+),
+n_train AS (SELECT count(*) AS n FROM split WHERE is_train)"""
+
+TEMPORAL_BACKTEST_SQL = _NB_TEXT.replace(SPLIT_CTE, _DATED_SPLIT) + """SELECT v.id, s.published, v.target, v.prediction, v.p_positive
+FROM verdicts v JOIN split s ON s.id = v.id WHERE NOT v.is_train"""
+
 CALIBRATION_BY_DECILE_SQL = _NB_TEXT + """SELECT least(floor(p_positive * 10), 9)::INTEGER AS decile, count(*) AS articles,
   avg(p_positive) AS mean_p_positive, count(*) FILTER (WHERE target = 1) AS fake,
   count(*) FILTER (WHERE target = 1) / count(*) AS fake_share

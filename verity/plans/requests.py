@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verity.concurrency import map_concurrently
 from verity.functions.text import is_blank
 from verity.functions.time import utc_day
 from verity.operators import requests as req
-from verity.operators.models import fit_variants, score
+from verity.operators.corpus import train_flag
+from verity.operators.models import VARIANTS, fit_variants, score
 from verity.operators.models import variant as model_variant
-from verity.plans.articles import load_split_corpus
+from verity.plans.articles import load_measures, load_split_corpus
 from verity.plans.sql_common import form_blank_sql, naive_bayes_prefix, score_docs_ctes, with_corpus
 from verity.session import fresh_folder
 from verity.sources.models import load_model, save_model
@@ -23,6 +25,16 @@ def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return req.dedup_requests(read_table(spark, base_dir, "score_requests"))
 
 
+def _checked(spark: SparkSession, base_dir: str, *columns: Column | str) -> DataFrame:
+    """``request_id`` and small values of each validated and routed request.
+
+    Copies of a request are identical, so the values are computed before copies
+    are dropped and the shuffle carries no texts.
+    """
+    checked = req.validate_and_route(read_table(spark, base_dir, "score_requests"))
+    return req.dedup_requests(checked.select("request_id", *columns))
+
+
 def request_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each request id once, with its lateness in whole seconds."""
     return _requests(spark, base_dir).withColumn("lateness_seconds", req.lateness_seconds())
@@ -46,18 +58,18 @@ def request_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every request with valid and its first failed check."""
-    return req.validate_and_route(_requests(spark, base_dir)).select("request_id", "valid", "reject_reason")
+    return _checked(spark, base_dir, "valid", "reject_reason")
 
 
 def request_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     """The model variant serving each valid request."""
-    checked = req.validate_and_route(_requests(spark, base_dir))
-    return checked.filter(F.col("valid")).select("request_id", "model", "subject", "variant")
+    checked = _checked(spark, base_dir, "valid", "model", "subject", "variant")
+    return checked.filter(F.col("valid")).drop("valid")
 
 
 def reject_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests per validation outcome; always one row per outcome."""
-    checked = req.validate_and_route(_requests(spark, base_dir))
+    checked = _checked(spark, base_dir, "reject_reason")
     outcome = F.coalesce(F.col("reject_reason"), F.lit(req.ACCEPTED))
     counts = checked.agg(
         *[
@@ -131,24 +143,67 @@ def score_requests_json(
     )
 
 
-def fit_routed_models(spark: SparkSession, base_dir: str, model_dir: str) -> dict:
-    """Fit the four routed variants on the corpus, save each, load each once."""
+def score_requests_by_variant(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Probability of fake that each of the six variants gives every request.
+
+    The models are those saved in ``model_dir``; without it they are fitted on the
+    corpus and saved first.  All six run over the same row, so nothing is joined.
+    """
+    if model_dir is None:
+        models = fit_saved_models(spark, base_dir, fresh_folder(spark, "score_requests_by_variant"), VARIANTS)
+    else:
+        models = map_concurrently(lambda name: load_model(f"{model_dir}/{VARIANTS[name].folder}"), VARIANTS)
+    rows = req.request_articles(_requests(spark, base_dir)).select("request_id", "title", "text", "subject")
+    for name in VARIANTS:
+        rows = score(models[name], rows, keep=rows.columns).drop("prediction").withColumnRenamed("p_positive", name)
+    return rows.select("request_id", *VARIANTS)
+
+
+PRIOR = "(prior)"
+
+
+def explain_request_verdicts(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """What pushed each request's text-only naive Bayes verdict towards fake (above
+    0) or real (below): one row per vocabulary term in its news and one for the prior.
+
+    A request's contributions sum to the log odds of fake.  They come from the
+    counts that the model itself takes of each row, so nothing is shuffled after
+    copies are dropped.
+    """
+    model = _saved_or_fitted(spark, base_dir, "nb_simple", model_dir, fresh_folder(spark, "explain_request_verdicts"))
+    _, counter, weighting, _, bayes = model.stages
+    theta, prior = bayes.theta.toArray(), bayes.pi.toArray()
+    weights = weighting.getScalingVec().toArray() * (theta[1] - theta[0])
+    slots = F.array(*(F.struct(F.lit(t).alias("term"), F.lit(float(w)).alias("weight")) for t, w in zip(counter.vocabulary, weights)))
+
+    def row(term: Column, occurrences: Column, contribution: Column) -> Column:
+        return F.struct(term.alias("term"), occurrences.cast("bigint").alias("occurrences"), contribution.alias("contribution"))
+
+    pushes = F.zip_with(slots, vector_to_array(F.col(counter.getOutputCol())), lambda s, n: row(s.term, n, n * s.weight))
+    found = F.filter(pushes, lambda p: p.occurrences > 0)
+    start = F.array(row(F.lit(PRIOR), F.lit(0), F.lit(float(prior[1] - prior[0]))))
+    counted = model.transform(req.request_articles(_requests(spark, base_dir)))
+    return counted.select("request_id", F.inline(F.concat(found, start)))
+
+
+def fit_saved_models(spark: SparkSession, base_dir: str, model_dir: str, names=req.ROUTED_VARIANTS) -> dict:
+    """Fit the named variants (by default the four routed ones) on the corpus, save each, load each once."""
     corpus = load_split_corpus(spark, base_dir, materialize=True)
-    trained = fit_variants(corpus, req.ROUTED_VARIANTS)
+    trained = fit_variants(corpus, names)
 
     def save_and_load(name: str):
         path = f"{model_dir}/{model_variant(name).folder}"
         save_model(trained.models[name], path)
         return load_model(path)
 
-    return map_concurrently(save_and_load, req.ROUTED_VARIANTS)
+    return map_concurrently(save_and_load, names)
 
 
 def routed_request_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate, route and score every request; one verdict or reject reason each,
     written to one table."""
     out_dir = out_dir or fresh_folder(spark, "routed_request_scoring")
-    models = fit_routed_models(spark, base_dir, f"{out_dir}/models")
+    models = fit_saved_models(spark, base_dir, f"{out_dir}/models")
     checked = req.validate_and_route(_requests(spark, base_dir)).checkpoint(eager=True)
     req.score_routed(checked, models).write.mode("errorifexists").parquet(f"{out_dir}/verdicts")
     return spark.read.schema(
@@ -173,13 +228,13 @@ def verdict_counts_by_variant(spark: SparkSession, base_dir: str) -> DataFrame:
 def request_outcomes_by_day(spark: SparkSession, base_dir: str, late_after_seconds: int = 3600) -> DataFrame:
     """Daily monitoring of the form: requests per submission day (UTC) by
     validation outcome, and how many arrived more than an hour late."""
-    checked = req.validate_and_route(_requests(spark, base_dir))
     late = req.lateness_seconds() > late_after_seconds
+    checked = _checked(spark, base_dir, "reject_reason", utc_day("submitted_at").alias("day"), late.alias("late"))
     outcome = F.coalesce(F.col("reject_reason"), F.lit(req.ACCEPTED))
-    return checked.groupBy(utc_day("submitted_at").alias("day")).agg(
+    return checked.groupBy("day").agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         *[F.sum(F.when(outcome == o, 1).otherwise(0)).cast("bigint").alias(o.replace(" ", "_")) for o in req.OUTCOMES],
-        F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late"),
+        F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("bigint").alias("late"),
     )
 
 
@@ -188,7 +243,7 @@ def routed_verdicts_by_day(spark: SparkSession, base_dir: str, out_dir: str | No
     """Daily service monitor: per submission day (UTC) and routed variant, the
     requests served and how many were flagged as fake."""
     out_dir = out_dir or fresh_folder(spark, "routed_verdicts_by_day")
-    models = fit_routed_models(spark, base_dir, f"{out_dir}/models")
+    models = fit_saved_models(spark, base_dir, f"{out_dir}/models")
     checked = req.validate_and_route(_requests(spark, base_dir)).withColumn("day", utc_day("submitted_at"))
     # Each routed variant reads the validated requests; de-duplicate them once.
     checked = checked.checkpoint(eager=True)
@@ -202,15 +257,18 @@ def routed_verdicts_by_day(spark: SparkSession, base_dir: str, out_dir: str | No
 def subject_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per submission day (UTC): valid requests routed to a with-subject model,
     and how many of them name a subject that no training article carries
-    (compared exactly), so the model falls back to its unseen-subject slot."""
-    corpus = load_split_corpus(spark, base_dir)
-    known = corpus.filter(F.col("is_train") & F.col("subject").isNotNull()).select("subject").distinct()
+    (compared exactly), so the model falls back to its unseen-subject slot.
+
+    Requests are counted by day and subject first, so a subject that most of them
+    name joins as one row a day."""
+    articles = load_measures(spark, base_dir, subject=F.col("subject"))
+    known = articles.filter(train_flag() & F.col("subject").isNotNull()).select("subject").distinct()
     known = known.withColumn("known", F.lit(True))
-    checked = req.validate_and_route(_requests(spark, base_dir)).filter(F.col("variant").endswith("_with_subject"))
-    joined = checked.join(known, "subject", "left")
-    return joined.groupBy(utc_day("submitted_at").alias("day")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("requests"),
-        F.sum(F.when(F.col("known").isNull(), 1).otherwise(0)).cast("bigint").alias("unseen_subject"),
+    checked = _checked(spark, base_dir, "variant", "subject", utc_day("submitted_at").alias("day"))
+    counts = checked.filter(F.col("variant").endswith("_with_subject")).groupBy("day", "subject").agg(F.count("*").alias("n"))
+    return counts.join(known, "subject", "left").groupBy("day").agg(
+        F.sum("n").alias("requests"),
+        F.sum(F.when(F.col("known").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("unseen_subject"),
     ).withColumn("unseen_share", F.col("unseen_subject") / F.col("requests"))
 
 
@@ -264,6 +322,19 @@ SCORED_REQUESTS_SQL = (
     + "\nSELECT doc_id AS request_id, prediction, p_positive FROM doc_verdicts"
 )
 
+EXPLAIN_REQUEST_VERDICTS_SQL = (
+    naive_bayes_prefix(("text",), False).rstrip("\n")
+    + f",\n{_REQUESTS},\n"
+    + score_docs_ctes("requests", "request_id", "news")[0]
+    + """
+SELECT t.doc_id AS request_id, v.term, count(*) AS occurrences, count(*) * v.idf * (b.theta - a.theta) AS contribution
+FROM doc_terms t JOIN text_vocab v ON v.term = t.term
+JOIN theta a ON a.slot = v.slot AND a.k = 0 JOIN theta b ON b.slot = v.slot AND b.k = 1
+GROUP BY t.doc_id, v.term, v.idf, a.theta, b.theta
+UNION ALL
+SELECT r.request_id, '(prior)', 0, b.prior - a.prior FROM requests r, prior a, prior b WHERE a.k = 0 AND b.k = 1"""
+)
+
 VIRAL_REQUEST_TEXTS_SQL = f"""WITH scored AS ({SCORED_REQUESTS_SQL}), {_REQUESTS}
 SELECT r.news, count(*) AS requests, min(r.submitted_at) AS first_submitted, max(r.submitted_at) AS last_submitted,
   min(s.prediction) AS prediction, min(s.p_positive) AS p_positive
