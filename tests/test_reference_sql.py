@@ -61,6 +61,7 @@ JOBS = {
     "request_outcomes_by_day": (requests.request_outcomes_by_day, requests.REQUEST_OUTCOMES_BY_DAY_SQL),
     "viral_request_texts": (requests.viral_request_texts, requests.VIRAL_REQUEST_TEXTS_SQL),
     "explain_request_verdicts": (requests.explain_request_verdicts, requests.EXPLAIN_REQUEST_VERDICTS_SQL),
+    "train_on_cleaned_text": (models.train_on_cleaned_text, models.TRAIN_ON_CLEANED_TEXT_SQL),
     "temporal_backtest": (models.temporal_backtest, models.TEMPORAL_BACKTEST_SQL),
     "subject_drift": (requests.subject_drift, requests.SUBJECT_DRIFT_SQL),
     "account_repost_share": (feed.account_repost_share, feed.ACCOUNT_REPOST_SHARE_SQL),

@@ -104,3 +104,18 @@ def test_requests_are_scored_with_a_saved_model_of_any_variant(spark, sf001, scr
     monkeypatch.setattr(requests, "fit_variants", None)  # fitting would fail
     for name in names:
         assert requests.score_requests_json(spark, sf001, variant=name, model_dir=scratch).count() > 0
+
+
+def test_all_variants_score_requests_from_saved_models(spark, odd, scratch, monkeypatch):
+    from verity.operators.models import VARIANTS, score
+    from verity.plans import models, requests
+    from verity.sources.models import load_model
+
+    models.train_all_variants(spark, odd, f"{scratch}/models")
+    monkeypatch.setattr(requests, "fit_variants", None)  # fitting would fail
+    got = {r.request_id: r for r in requests.score_requests_by_variant(spark, odd, f"{scratch}/models").collect()}
+    rows = requests.request_articles(spark, odd)
+    assert len(got) == rows.count() > 0
+    for name, variant in VARIANTS.items():
+        alone = score(load_model(f"{scratch}/models/{variant.folder}"), rows, keep=("request_id",)).collect()
+        assert all(abs(got[r.request_id][name] - r.p_positive) < 1e-9 for r in alone)

@@ -136,3 +136,9 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, odd, scratch):
     assert _same(got, batch)
     routed = streams.stream_score_requests(spark, base)
     assert routed.count() == spark.read.parquet(f"{odd}/score_requests.parquet").select("request_id").distinct().count()
+
+
+def test_forgetting_old_ids_keeps_each_status_once(spark, odd):
+    from verity.plans import streams
+
+    assert _same(streams.stream_keyword_filter(spark, odd, dedup_delay="2 days"), streams.stream_keyword_filter(spark, odd))

@@ -43,9 +43,15 @@ def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def tokenize_sql(expr: str) -> str:
+def tokenize_sql(expr: str, pattern: str = TOKEN_PATTERN) -> str:
     """SQL for the token array of a string expression; null counts as empty."""
-    return f"regexp_extract_all(lower(coalesce({expr}, '')), '{TOKEN_PATTERN}', 0)"
+    return f"regexp_extract_all(lower(coalesce({expr}, '')), {_sql_string(pattern)}, 0)"
+
+
+def clean_text_sql(expr: str) -> str:
+    """SQL for ``clean_text``: links removed first, then ASCII punctuation."""
+    no_links = f"regexp_replace(coalesce({expr}, ''), {_sql_string(URL_PATTERN)}, '')"
+    return f"regexp_replace({no_links}, {_sql_string(PUNCTUATION_PATTERN)}, '')"
 
 
 def remove_stop_words_sql(
@@ -63,12 +69,18 @@ def remove_stop_words_sql(
     return f"filter({tokens_expr}, w -> NOT {probe} IN ({words}))"
 
 
-def field_terms_sql(field: str, stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS) -> str:
-    """SQL for the terms of a raw text column: tokens minus stop words.
+def field_terms_sql(
+    field: str,
+    stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS,
+    token_pattern: str = TOKEN_PATTERN,
+    clean: bool = False,
+) -> str:
+    """SQL for the terms of a raw (or first cleaned) text column: tokens minus stop words.
 
     Tokens are already lower case, so the stop-word test needs no case folding.
     """
-    return remove_stop_words_sql(tokenize_sql(f"`{field}`"), stop_words, case_sensitive=True)
+    source = clean_text_sql(f"`{field}`") if clean else f"`{field}`"
+    return remove_stop_words_sql(tokenize_sql(source, token_pattern), stop_words, case_sensitive=True)
 
 
 def tokenize(c: Column | str) -> Column:

@@ -27,7 +27,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verity.functions.text import field_terms_sql, terms
+from verity.functions.stopwords import ENGLISH_STOP_WORDS
+from verity.functions.text import TOKEN_PATTERN, field_terms_sql
 from verity.operators.vocabulary import require_terms, term_document_stats, top_terms
 
 TEXT_FIELDS = ("title", "text")
@@ -36,11 +37,22 @@ TEXT_FIELDS = ("title", "text")
 @dataclass(frozen=True)
 class FeatureParams:
     """How vocabularies are chosen: the most frequent terms in at least
-    ``min_df`` training articles, at most ``*_vocab_size`` per field."""
+    ``min_df`` training articles, at most ``*_vocab_size`` per field.
+
+    Terms are the matches of ``token_pattern`` in the lower-cased field, without
+    ``stop_words``; ``clean`` removes links and punctuation first.  A saved model
+    carries these rules, so it always takes raw strings.
+    """
 
     text_vocab_size: int = 3
     title_vocab_size: int = 3
     min_df: int = 2
+    stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS
+    token_pattern: str = TOKEN_PATTERN
+    clean: bool = False
+
+    def terms_sql(self, name: str) -> str:
+        return field_terms_sql(name, self.stop_words, self.token_pattern, self.clean)
 
     def vocab_size(self, name: str) -> int:
         return self.text_vocab_size if name == "text" else self.title_vocab_size
@@ -63,6 +75,7 @@ class FittedFeatures:
     subject_articles: list[int]
     train_rows: int
     class_rows: dict[int, int] = field(default_factory=dict)
+    params: FeatureParams = FeatureParams()
 
     def require_both_classes(self) -> None:
         missing = [k for k in (0, 1) if self.class_rows.get(k, 0) == 0]
@@ -86,7 +99,7 @@ def fit_features(train: DataFrame, params: FeatureParams = FeatureParams(), fiel
     and ``target`` columns.  One aggregation computes all statistics; it is
     kept for the few small reads that follow and released afterwards.
     """
-    token_columns = {name: terms(name) for name in fields}
+    token_columns = {name: F.expr(params.terms_sql(name)) for name in fields}
     token_columns["subject"] = _array_or_empty(F.col("subject"))
     token_columns["label"] = F.array(F.col("target").cast("string"))
     stats = term_document_stats(train, "id", token_columns).persist(StorageLevel.MEMORY_AND_DISK)
@@ -124,12 +137,13 @@ def fit_features(train: DataFrame, params: FeatureParams = FeatureParams(), fiel
         subject_articles=[int(r["df"]) for r in subject_rows],
         train_rows=n_train,
         class_rows=class_rows,
+        params=params,
     )
 
 
-def terms_stage(fields) -> SQLTransformer:
+def terms_stage(fields, params: FeatureParams = FeatureParams()) -> SQLTransformer:
     """Stage adding ``<field>_sw_removed``: tokens minus stop words, null as empty."""
-    cols = ", ".join(f"{field_terms_sql(name)} AS `{name}_sw_removed`" for name in fields)
+    cols = ", ".join(f"{params.terms_sql(name)} AS `{name}_sw_removed`" for name in fields)
     return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
 
 
@@ -157,7 +171,7 @@ def subject_stage(fitted: FittedFeatures) -> StringIndexerModel:
 
 
 def feature_stages(fitted: FittedFeatures, fields=TEXT_FIELDS, with_subject: bool = False) -> list[Transformer]:
-    stages: list[Transformer] = [terms_stage(fields)]
+    stages: list[Transformer] = [terms_stage(fields, fitted.params)]
     for name in fields:
         stages.extend(tfidf_stages(name, fitted.vocabularies[name]))
     if with_subject:

@@ -11,7 +11,7 @@ from verity.operators.features import FeatureParams, feature_stages
 from verity.operators.features import assembler as assembler_with
 from verity.operators.models import fit_variants, p_positive, score, variant
 from verity.plans.articles import load_split_corpus, materialized_corpus
-from verity.plans.sql_common import SPLIT_CTE, naive_bayes_prefix
+from verity.plans.sql_common import SPLIT_CTE, naive_bayes_prefix, strip_punct_sql, strip_urls_sql
 from verity.session import fresh_folder
 from verity.sources.models import load_model, save_model
 from verity.sources.verdicts import verdict_json as verdict_to_json
@@ -339,6 +339,27 @@ def calibration_by_decile(spark: SparkSession, base_dir: str) -> DataFrame:
     ).withColumn("fake_share", F.col("fake") / F.col("articles"))
 
 
+def train_on_cleaned_text(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Title-and-text naive Bayes trained on articles without links and punctuation,
+    beside the verdict of the model trained on raw ones.
+
+    The model is saved below ``out_dir`` with its cleaning; ``out_dir``/accuracy
+    holds the held-out accuracy of both.
+    """
+    name = "nb_with_title"
+    out_dir = out_dir or fresh_folder(spark, "train_on_cleaned_text")
+    corpus = load_split_corpus(spark, base_dir, materialize=True)
+    raw = fit_variants(corpus, [name]).models[name]
+    cleaned = fit_variants(corpus, [name], FeatureParams(clean=True)).models[name]
+    save_model(cleaned, f"{out_dir}/{variant(name).folder}")
+    test = corpus.filter(~F.col("is_train"))
+    with_raw = score(raw, test, keep=test.columns).drop("p_positive").withColumnRenamed("prediction", "raw_prediction")
+    both = score(cleaned, with_raw, keep=("id", "target", "raw_prediction"))
+    of_raw = both.select("target", F.col("raw_prediction").alias("prediction"))
+    _evaluate(both, "cleaned").unionByName(_evaluate(of_raw, "raw")).write.parquet(f"{out_dir}/accuracy")
+    return both.select("id", "target", "prediction", "p_positive", "raw_prediction")
+
+
 MONTHS = "january february march april may june july august september october november december".split()
 
 
@@ -442,6 +463,16 @@ n_train AS (SELECT count(*) AS n FROM split WHERE is_train)"""
 TEMPORAL_BACKTEST_SQL = _NB_TEXT.replace(SPLIT_CTE, _DATED_SPLIT) + """SELECT v.id, s.published, v.target, v.prediction, v.p_positive
 FROM verdicts v JOIN split s ON s.id = v.id WHERE NOT v.is_train"""
 
+_CLEANED = ", ".join(f"{strip_punct_sql(strip_urls_sql(name))} AS {name}" for name in ("title", "text"))
+
+TRAIN_ON_CLEANED_TEXT_SQL = (
+    "WITH cleaned AS ("
+    + _NB_TITLE.replace(SPLIT_CTE, SPLIT_CTE.replace("SELECT *,", f"SELECT * REPLACE ({_CLEANED}),"))
+    + f"""SELECT * FROM verdicts WHERE NOT is_train),
+raw AS ({NB_WITH_TITLE_SQL})
+SELECT c.id, c.target, c.prediction, c.p_positive, r.prediction AS raw_prediction FROM cleaned c JOIN raw r ON r.id = c.id"""
+)
+
 CALIBRATION_BY_DECILE_SQL = _NB_TEXT + """SELECT least(floor(p_positive * 10), 9)::INTEGER AS decile, count(*) AS articles,
   avg(p_positive) AS mean_p_positive, count(*) FILTER (WHERE target = 1) AS fake,
   count(*) FILTER (WHERE target = 1) / count(*) AS fake_share

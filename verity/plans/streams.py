@@ -5,6 +5,9 @@ processes everything that has arrived (``availableNow``), appends to a file
 sink with a checkpoint, and returns the sink's contents.  Run again with the
 same folders, a job resumes from its checkpoint: new files are processed once
 and nothing already written is repeated.
+
+Copies are told by their id, and every id is remembered, unless ``dedup_delay``
+(such as ``"2 days"``) says how late a copy can arrive: older ids are then forgotten.
 """
 
 from __future__ import annotations
@@ -76,11 +79,11 @@ FILTERED_SCHEMA = "status_id bigint, account_id bigint, lang string, text string
 RECORD_SCHEMA = "status_id bigint, topic string, key string, value string"
 
 
-def stream_keyword_filter(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def stream_keyword_filter(spark: SparkSession, base_dir: str, root: str | None = None, dedup_delay: str | None = None) -> DataFrame:
     """English statuses naming the keyword, read from the feed as a stream."""
     folders = _folders(spark, "stream_keyword_filter", root)
     statuses = stream_table(spark, base_dir, "status_stream")
-    return _run(feed.filtered_statuses(statuses), folders, FILTERED_SCHEMA)
+    return _run(feed.filtered_statuses(statuses, dedup_delay=dedup_delay), folders, FILTERED_SCHEMA)
 
 
 def stream_keyword_forward(
@@ -89,6 +92,7 @@ def stream_keyword_forward(
     root: str | None = None,
     sink_format: str = "parquet",
     sink_options: dict | None = None,
+    dedup_delay: str | None = None,
 ) -> DataFrame:
     """Kept statuses forwarded as topic records (null key, text as value).
 
@@ -100,7 +104,7 @@ def stream_keyword_forward(
     """
     folders = _folders(spark, "stream_keyword_forward", root)
     statuses = stream_table(spark, base_dir, "status_stream")
-    records = feed.forwarded_records(statuses)
+    records = feed.forwarded_records(statuses, dedup_delay=dedup_delay)
     if sink_format == "parquet":
         return _run(records, folders, RECORD_SCHEMA)
     query = start(feed.for_topic_sink(records, sink_format), None, folders.checkpoint, sink_format, sink_options)
@@ -108,43 +112,43 @@ def stream_keyword_forward(
     return None
 
 
-def stream_topic_records(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def stream_topic_records(spark: SparkSession, base_dir: str, root: str | None = None, dedup_delay: str | None = None) -> DataFrame:
     """Every delivered status with text as a topic record, no filter."""
     folders = _folders(spark, "stream_topic_records", root)
     statuses = stream_table(spark, base_dir, "status_stream")
-    return _run(feed.all_records(statuses), folders, RECORD_SCHEMA)
+    return _run(feed.all_records(statuses, dedup_delay=dedup_delay), folders, RECORD_SCHEMA)
 
 
-def stream_score_statuses(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def stream_score_statuses(spark: SparkSession, base_dir: str, root: str | None = None, dedup_delay: str | None = None) -> DataFrame:
     """Kept statuses scored on arrival by text-only naive Bayes."""
     folders = _folders(spark, "stream_score_statuses", root)
     model = _fit_and_save(spark, base_dir, ["nb_simple"], folders.models)["nb_simple"]
     statuses = stream_table(spark, base_dir, "status_stream")
     return _run(
-        feed.scored_statuses(statuses, model),
+        feed.scored_statuses(statuses, model, dedup_delay),
         folders,
         "status_id bigint, account_id bigint, prediction double, p_positive double",
     )
 
 
-def stream_score(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def stream_score(spark: SparkSession, base_dir: str, root: str | None = None, dedup_delay: str | None = None) -> DataFrame:
     """Every arriving request scored by the saved text-only naive Bayes model."""
     folders = _folders(spark, "stream_score", root)
     model = _fit_and_save(spark, base_dir, ["nb_simple"], folders.models)["nb_simple"]
     reqs = stream_table(spark, base_dir, "score_requests")
     return _run(
-        requests.scored_requests(reqs, model).select("request_id", "prediction", "p_positive"),
+        requests.scored_requests(reqs, model, dedup_delay).select("request_id", "prediction", "p_positive"),
         folders,
         "request_id bigint, prediction double, p_positive double",
     )
 
 
-def stream_score_requests(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def stream_score_requests(spark: SparkSession, base_dir: str, root: str | None = None, dedup_delay: str | None = None) -> DataFrame:
     """Arriving requests validated, routed and scored; rejects carry a reason."""
     folders = _folders(spark, "stream_score_requests", root)
     models = _fit_and_save(spark, base_dir, ROUTED_VARIANTS, folders.models)
     reqs = stream_table(spark, base_dir, "score_requests")
-    requests.start_routed(reqs, models, folders.sink, folders.checkpoint).awaitTermination()
+    requests.start_routed(reqs, models, folders.sink, folders.checkpoint, dedup_delay).awaitTermination()
     schema = "request_id bigint, variant string, reject_reason string, prediction double, p_positive double"
     if not is_directory(spark, folders.sink):
         return spark.createDataFrame([], schema)  # nothing has arrived yet

@@ -22,13 +22,17 @@ def kept_statuses(
     return deduplicated(keyword_filter(statuses, languages, keywords), "status_id", delay=dedup_delay)
 
 
-def filtered_statuses(statuses: DataFrame, languages=LANGUAGES, keywords=KEYWORDS) -> DataFrame:
-    return kept_statuses(statuses, languages, keywords).select("status_id", "account_id", "lang", "text", "created_at")
+def filtered_statuses(
+    statuses: DataFrame, languages=LANGUAGES, keywords=KEYWORDS, dedup_delay: str | None = None
+) -> DataFrame:
+    return kept_statuses(statuses, languages, keywords, dedup_delay).select("status_id", "account_id", "lang", "text", "created_at")
 
 
-def forwarded_records(statuses: DataFrame, topic: str = TOPIC, languages=LANGUAGES, keywords=KEYWORDS) -> DataFrame:
+def forwarded_records(
+    statuses: DataFrame, topic: str = TOPIC, languages=LANGUAGES, keywords=KEYWORDS, dedup_delay: str | None = None
+) -> DataFrame:
     """Topic records of the kept statuses: (status_id, topic, key, value)."""
-    return topic_records(kept_statuses(statuses, languages, keywords), topic)
+    return topic_records(kept_statuses(statuses, languages, keywords, dedup_delay), topic)
 
 
 def all_records(statuses: DataFrame, topic: str = TOPIC, dedup_delay: str | None = None) -> DataFrame:
@@ -41,9 +45,9 @@ def for_topic_sink(records: DataFrame, fmt: str) -> DataFrame:
     return records.select("topic", "key", "value") if fmt == "kafka" else records
 
 
-def scored_statuses(statuses: DataFrame, model: PipelineModel) -> DataFrame:
+def scored_statuses(statuses: DataFrame, model: PipelineModel, dedup_delay: str | None = None) -> DataFrame:
     """Kept statuses scored by a text model loaded before the stream starts."""
-    kept = kept_statuses(statuses)
+    kept = kept_statuses(statuses, dedup_delay=dedup_delay)
     return score(model, kept, keep=("status_id", "account_id")).select(
         "status_id", "account_id", F.col("prediction"), F.col("p_positive")
     )
