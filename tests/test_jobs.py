@@ -123,7 +123,8 @@ def test_model_comparison_and_training(spark, sf001, duck, scratch):
         if name in expected:
             assert r["correct"] == expected[name][0]
     reloaded = load_model(os.path.join(out_dir, "NaiveBayesSTT"))
-    assert reloaded.transform(load_split_corpus(spark, sf001)).count() > 0
+    scored = reloaded.transform(load_split_corpus(spark, sf001).filter(~F.col("is_train")))
+    assert scored.filter("prediction = target").count() == trained["nb_with_subject"]["correct"]
 
 
 def test_forest_job_laws(spark, sf001):

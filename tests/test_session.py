@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from verity.session import checkpoint_root, fresh_folder, prefer_rocksdb_state, STATE_STORE_CONF
+from verity.session import ROCKSDB_STATE_STORE, STATE_STORE_CONF, checkpoint_root, fresh_folder, prefer_rocksdb_state
 
 
 def test_fresh_folders_are_new_and_under_the_checkpoint_root(spark):
@@ -12,9 +12,14 @@ def test_fresh_folders_are_new_and_under_the_checkpoint_root(spark):
 
 
 def test_state_store_choice_is_kept_when_set(spark):
-    before = spark.conf.get(STATE_STORE_CONF)
-    prefer_rocksdb_state(spark)
-    chosen = spark.conf.get(STATE_STORE_CONF)
-    assert chosen.endswith("RocksDBStateStoreProvider") or chosen == before
-    prefer_rocksdb_state(spark)
-    assert spark.conf.get(STATE_STORE_CONF) == chosen
+    before = spark.conf.get(STATE_STORE_CONF, "")
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    try:
+        spark.conf.set(STATE_STORE_CONF, in_memory)
+        prefer_rocksdb_state(spark)
+        assert spark.conf.get(STATE_STORE_CONF) == in_memory
+        spark.conf.unset(STATE_STORE_CONF)
+        prefer_rocksdb_state(spark)
+        assert spark.conf.get(STATE_STORE_CONF) == ROCKSDB_STATE_STORE
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before) if before else spark.conf.unset(STATE_STORE_CONF)

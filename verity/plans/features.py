@@ -7,11 +7,12 @@ every corpus row by the same stock stages a saved model carries.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verity.functions.text import terms
+from verity.operators.corpus import train_flag
 from verity.operators.features import (
     TEXT_FIELDS,
     FeatureParams,
@@ -22,7 +23,9 @@ from verity.operators.features import (
     fit_features,
 )
 from verity.operators.vocabulary import rank_terms, require_terms, term_document_stats
-from verity.plans.articles import load_split_corpus
+from verity.plans.articles import load_measures, load_split_corpus
+from verity.plans.sql_common import SUBJECT_CTES, vector_sql, vocab_ctes, with_corpus
+from verity.session import fresh_folder
 
 VOCABULARY_SCHEMA = T.StructType(
     [
@@ -32,7 +35,6 @@ VOCABULARY_SCHEMA = T.StructType(
         T.StructField("df", T.LongType()),
     ]
 )
-from verity.plans.sql_common import SUBJECT_CTES, vector_sql, vocab_ctes, with_corpus
 
 
 def fit_vocabulary(train: DataFrame, field: str, vocab_size: int, min_df: int) -> list[tuple]:
@@ -86,10 +88,21 @@ def idf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def subject_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Subjects of training articles numbered by frequency, most frequent first."""
-    _, fitted = fitted_features(spark, base_dir)
-    rows = [(s, float(i), n) for i, (s, n) in enumerate(zip(fitted.subjects, fitted.subject_articles))]
-    return spark.createDataFrame(rows, "subject string, subject_idx double, articles bigint")
+    """Subjects of training articles numbered by frequency, most frequent first.
+
+    The sorted subjects are numbered within each partition, after those of the
+    partitions before it, so no task or driver holds them all.
+    """
+    articles = load_measures(spark, base_dir, subject=F.col("subject")).filter(train_flag() & F.col("subject").isNotNull())
+    order = (F.desc("articles"), F.asc("subject"))
+    counts = articles.groupBy("subject").agg(F.count("*").alias("articles")).orderBy(*order)
+    folder = fresh_folder(spark, "subject_index")
+    counts.withColumn("part", F.spark_partition_id()).write.parquet(folder)
+    counts = spark.read.schema("subject string, articles bigint, part int").parquet(folder)
+    sizes = counts.groupBy("part").agg(F.count("*").alias("n"))  # one row per partition
+    before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1
+    return counts.join(F.broadcast(before), "part").select("subject", place.cast("double").alias("subject_idx"), "articles")
 
 
 def featurized(corpus: DataFrame, fitted: FittedFeatures, with_subject: bool = True) -> DataFrame:

@@ -34,7 +34,6 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-IN_MEMORY_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -46,5 +45,5 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
     in-memory store would hold in executor memory.  A query restarted from a
     checkpoint keeps the store it was started with.
     """
-    if spark.conf.get(STATE_STORE_CONF, IN_MEMORY_STATE_STORE) == IN_MEMORY_STATE_STORE:
+    if not spark.conf.get(STATE_STORE_CONF, ""):
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
