@@ -157,3 +157,15 @@ def test_measures_are_taken_before_the_shuffle(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         deduplicated = plan[plan.index("Aggregate [id") :].splitlines()[0]
         assert "text" not in deduplicated
+
+
+def test_subjects_are_numbered_across_partitions(spark, sf001):
+    from verity.plans.features import subject_index
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = subject_index(spark, sf001).orderBy("subject_idx").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r.subject_idx for r in rows] == list(range(len(rows))) and len(rows) > 1
+    assert rows == sorted(rows, key=lambda r: (-r.articles, r.subject))
