@@ -66,6 +66,7 @@ JOBS = {
     "subject_drift": (requests.subject_drift, requests.SUBJECT_DRIFT_SQL),
     "account_repost_share": (feed.account_repost_share, feed.ACCOUNT_REPOST_SHARE_SQL),
     "feed_flag_rate_by_hour": (feed.feed_flag_rate_by_hour, feed.FEED_FLAG_RATE_BY_HOUR_SQL),
+    "repost_cascades": (feed.repost_cascades, feed.REPOST_CASCADES_SQL),
     "keyword_match_counts": (feed.keyword_match_counts, feed.KEYWORD_MATCH_COUNTS_SQL),
     "top_matched_accounts": (feed.top_matched_accounts, feed.TOP_MATCHED_ACCOUNTS_SQL),
     "top_flagged_accounts": (feed.top_flagged_accounts, feed.TOP_FLAGGED_ACCOUNTS_SQL),

@@ -38,13 +38,21 @@ def labelled_corpus(real: DataFrame, fake: DataFrame) -> DataFrame:
     return union.dropDuplicates(["id"])
 
 
+def _split_hash(id_col: Column | str, seed: str) -> Column:
+    c = F.col(id_col) if isinstance(id_col, str) else id_col
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), c.cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
 def train_flag(id_col: Column | str = "id", seed: str = SPLIT_SEED, percent: int = TRAIN_PERCENT) -> Column:
     """True for training rows: a hash of the id alone, so it never depends on
     partitioning, row order or other rows."""
-    c = F.col(id_col) if isinstance(id_col, str) else id_col
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), c.cast("string")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100
-    return bucket < F.lit(percent)
+    return _split_hash(id_col, seed) % 100 < F.lit(percent)
+
+
+def fold(id_col: Column | str = "id", folds: int = 3, seed: str = SPLIT_SEED) -> Column:
+    """Fold of a row for cross-validation, from 0; independent of ``train_flag``."""
+    return (F.floor(_split_hash(id_col, seed) / 100) % folds).cast("int")
 
 
 def with_split(corpus: DataFrame, seed: str = SPLIT_SEED, percent: int = TRAIN_PERCENT) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verity.functions.time import utc_hour
+from verity.operators.cascades import repost_roots
 from verity.operators.feed import dedup_statuses, in_languages, keyword_filter, names_keyword
 from verity.operators.models import fit_variants, score
 from verity.plans.articles import load_split_corpus
@@ -109,6 +110,34 @@ def feed_flag_rate_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     ).withColumn("flagged_share", F.col("flagged") / F.col("matched"))
 
 
+def repost_cascades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per keyword-matched English status that is no repost itself: its text-only
+    naive Bayes verdict, and how far it spread through reposts of any depth.
+
+    Reposts are counted per root before the join, so a status that started a
+    third of the feed is one row there.
+    """
+    corpus = load_split_corpus(spark, base_dir, materialize=True)
+    model = fit_variants(corpus, ["nb_simple"]).models["nb_simple"]
+    feed = read_table(spark, base_dir, "status_stream")
+    links = dedup_statuses(feed.select("status_id", "reposted_id", "account_id", "created_at"))
+    spread = repost_roots(links).groupBy("root").agg(
+        F.count(F.lit(1)).alias("reposts"),
+        F.count_distinct("account_id").alias("accounts"),
+        F.max("steps").cast("int").alias("depth"),
+        F.max("created_at").alias("last_repost_at"),
+    )
+    kept = _kept(spark, base_dir)
+    parents = links.select(F.col("status_id").alias("reposted_id"))
+    roots = kept.join(parents, "reposted_id", "left_anti")
+    scored = score(model, roots, keep=("status_id", "account_id"))
+    return scored.join(spread, F.col("status_id") == F.col("root"), "left").select(
+        *scored.columns,
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("reposts", "accounts", "depth")),
+        "last_repost_at",
+    )
+
+
 # Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
 
 _STATUSES = "statuses AS (SELECT DISTINCT * FROM status_stream)"
@@ -157,3 +186,16 @@ hours AS (SELECT s.prediction, to_timestamp(floor(epoch_us(k.created_at) / 36000
 SELECT hour, count(*) AS matched, count(*) FILTER (WHERE prediction = 1.0) AS flagged,
   count(*) FILTER (WHERE prediction = 1.0) / count(*) AS flagged_share
 FROM hours GROUP BY hour"""
+
+REPOST_CASCADES_SQL = f"""WITH RECURSIVE scored AS ({SCORED_STATUSES_SQL}),
+feed AS (SELECT DISTINCT status_id, reposted_id, account_id, created_at FROM status_stream),
+below AS (
+  SELECT status_id AS root, status_id, account_id, created_at, 0 AS steps FROM feed
+  WHERE reposted_id IS NULL OR reposted_id NOT IN (SELECT status_id FROM feed)
+  UNION ALL
+  SELECT b.root, f.status_id, f.account_id, f.created_at, b.steps + 1 FROM below b JOIN feed f ON f.reposted_id = b.status_id
+)
+SELECT s.status_id, s.account_id, s.prediction, s.p_positive, count(*) FILTER (WHERE steps > 0) AS reposts,
+  count(DISTINCT b.account_id) FILTER (WHERE steps > 0) AS accounts, max(steps) AS depth,
+  max(created_at) FILTER (WHERE steps > 0) AS last_repost_at
+FROM scored s JOIN below b ON b.root = s.status_id GROUP BY ALL"""
