@@ -174,8 +174,6 @@ def encoded(text: Column, model: PieceModel) -> Column:
                 [pa.ListArray.from_arrays(pa.array(ends), ids), pa.array([d for _, d in rows], pa.string())],
                 ["ids", "decoded"],
             )
-            del rows, ids
-            pa.default_memory_pool().release_unused()  # Arrow keeps freed batches, in each worker of an executor
 
     return encode(text)
 
