@@ -80,3 +80,27 @@ def test_fingerprints_of_equal_and_edited_texts(spark):
     assert all(got[i].fingerprint == got[i].edited_fingerprint and got[i].near_edited == 1 for i in [*range(1, 200, 2), 900])
     edited = [got[i].near_edited for i in range(0, 200, 2)]
     assert sum(edited) / len(edited) > 0.5 > 10 * sum(got[i].near_next for i in range(200)) / 200
+
+
+def test_fingerprints_of_a_text_that_is_copied_often(spark):
+    rnd = random.Random(7)
+    words = lambda n: [f"t{rnd.randint(0, 3000)}" for _ in range(n)]
+    hot, texts = words(200), [" ".join(words(200)) for _ in range(200)]
+    texts += [" ".join(hot)] * 50  # exact copies
+    for _ in range(50):  # near copies
+        copy = list(hot)
+        for at in rnd.sample(range(200), 6):
+            copy[at] = f"t{rnd.randint(0, 3000)}"
+        texts.append(" ".join(copy))
+    rows = [(i, t, t[: len(t) * 9 // 10], (i + 1) % 300) for i, t in enumerate(texts)]
+    versions = spark.createDataFrame(rows, "doc_id long, text string, edited string, next_id long")
+    got = {r.doc_id: r.near_edited for r in fingerprints.compare_versions(versions, versions.select("doc_id", "text")).collect()}
+    for group in (range(200), range(200, 250), range(250, 300)):
+        assert sum(got[i] for i in group) / len(group) > 0.5
+
+
+def test_terms_of_a_single_text_are_hashed_if_none_is_in_the_lexicon(spark):
+    rows = [(1, "one two three four five six seven eight", "one two three four five six seven nine", 1)]
+    versions = spark.createDataFrame(rows, "doc_id long, text string, edited string, next_id long")
+    got = fingerprints.compare_versions(versions, versions.select("doc_id", "text")).first()
+    assert 0.5 < got.near_edited < 1

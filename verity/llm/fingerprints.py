@@ -1,7 +1,9 @@
 """Fingerprints of texts from their mid-frequency terms (I-Match).
 
 Terms that are very common or very rare in the collection say little about a text,
-so only those within a band of inverse document frequency count.  The lexicon is
+so only those within a band of inverse document frequency count.  Copies and near
+copies of a text count as one document there; else the terms of a text that is
+copied often would all be too common.  The lexicon is
 split at random into many subsets; for each of a few of them, the text's terms in
 it are sorted and hashed.  Texts with the same terms have equal hashes, and an edit
 changes only the subsets that its terms are in.
@@ -22,6 +24,9 @@ TERMS = 2  # of a text, in a subset at its own level, at most on average
 LEAST_DOCUMENTS = 2  # a term in fewer is too rare
 MOST_SHARE = 0.1  # a term in a larger share of the documents is too common
 NOT_TERM = r"[^\p{L}\p{N}]+"
+BANDS, BAND = 8, 3  # MinHash values by which near copies meet: bands, and values in each
+NEAR = 2 / 3  # share of equal MinHash values from which texts are near copies
+_bounds = [k * 2**64 // (BANDS * BAND) - 2**63 for k in range(BANDS * BAND)]  # of ranges of hashes, each with one MinHash value
 
 
 def terms(text: Column) -> Column:
@@ -30,12 +35,63 @@ def terms(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
+def _set_key(found: Column) -> Column:
+    """One hash for all texts with the same terms."""
+    return F.xxhash64(F.sort_array(found))
+
+
+def repeated_texts(documents: DataFrame) -> tuple[DataFrame, int]:
+    """How often sets of terms repeat, as (set_key, copies), and how many texts are left
+    if copies and near copies count once.
+
+    ``copies`` is 0 for a near copy of a text that is counted.  Sets that count once
+    as they are have no row.
+    """
+    spark = documents.sparkSession
+    folder = fresh_folder(spark, "repeated-texts")
+
+    def least(ordered: Column, k: int) -> Column:
+        after = F.get(ordered, F.array_position(ordered, F.lit(_bounds[k])).cast("int"))
+        return (F.nullif(after, F.lit(_bounds[k + 1])) if k + 1 < len(_bounds) else after).bitwiseAND(F.lit(2**31 - 1)).cast("int")
+
+    def sketch(found: Column) -> Column:
+        # With the bounds sorted in, the least term of each range follows its bound.
+        ordered = F.array(F.sort_array(F.concat(found, F.array(*map(F.lit, _bounds)))))
+        signature = F.transform(ordered, lambda o: F.array(*[least(o, k) for k in range(len(_bounds))]))
+        return F.struct(_set_key(found).alias("set_key"), F.get(signature, F.lit(0)).alias("signature"))
+
+    sketches = documents.select(F.explode(F.transform(F.array(terms(F.col("text"))), sketch)).alias("s")).select("s.*")
+    sets = sketches.groupBy("set_key", "signature").agg(F.count("*").alias("copies"))
+    sets.write.parquet(f"{folder}/sets")
+    sets = spark.read.schema(sets.schema).parquet(f"{folder}/sets")
+
+    buckets = F.array(*[F.xxhash64(F.lit(b), F.slice("signature", b * BAND + 1, BAND)) for b in range(BANDS)])
+    empty = [F.xxhash64(F.lit(b), F.array(*[F.lit(None).cast("int")] * BAND)) for b in range(BANDS)]
+    members = sets.select("set_key", "signature", F.explode(F.array_except(buckets, F.array(*empty))).alias("bucket"))
+    # Each text is compared with the first of its bucket only, so large buckets cost no more than small ones.
+    firsts = members.groupBy("bucket").agg(F.min(F.struct("set_key", "signature")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    pairs = F.arrays_zip(F.col("signature").alias("a"), F.col("first.signature").alias("b"))
+    equal = F.size(F.filter(pairs, lambda p: p.a == p.b))
+    either = F.size(F.filter(pairs, lambda p: p.a.isNotNull() | p.b.isNotNull()))
+    near = members.join(firsts, "bucket").where((F.col("first.set_key") < F.col("set_key")) & (equal >= NEAR * either))
+    near = near.select("set_key").distinct().withColumn("near", F.lit(True))
+    repeated = sets.select("set_key", "copies").join(near, "set_key", "left")
+    repeated = repeated.select("set_key", F.when(F.col("near"), 0).otherwise(F.col("copies")).alias("copies")).where("copies <> 1")
+    repeated.write.parquet(f"{folder}/repeated")
+    repeated = spark.read.schema(repeated.schema).parquet(f"{folder}/repeated")
+    return repeated, sets.count() - repeated.where("copies = 0").count()
+
+
 def lexicon(documents: DataFrame, least: int = LEAST_DOCUMENTS, most: float = MOST_SHARE) -> DataFrame:
-    """Terms whose inverse document frequency lies within the band, counted over all
-    documents: in ``least`` of them or more, and in a share of ``most`` or less."""
-    counted = documents.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    bound = max(float(least), documents.count() * most)
-    return counted.where(F.col("n").between(least, bound)).select("term")
+    """Terms whose inverse document frequency lies within the band: in ``least`` texts or
+    more, and in a share of ``most`` or less, where copies and near copies count once."""
+    repeated, total = repeated_texts(documents)
+    found = documents.select(terms(F.col("text")).alias("terms")).withColumn("set_key", _set_key(F.col("terms")))
+    counted = found.join(repeated, "set_key", "left").where("copies is null or copies > 0")
+    # Each of n copies counts as 1/n; the sums are whole numbers but for rounding.
+    weight = 1 / F.coalesce("copies", F.lit(1))
+    frequency = counted.select(F.explode("terms").alias("term"), weight.alias("weight")).groupBy("term").agg(F.round(F.sum("weight")).alias("n"))
+    return frequency.where(F.col("n").between(least, max(float(least), total * most))).select("term")
 
 
 def sampled(text: Column) -> Column:
@@ -63,10 +119,11 @@ def fingerprint(sample: Column, known: Column) -> Column:
     """``level`` and ``hashes`` of a sampled text, from those of its terms that are ``known``.
 
     There are SUBSETS hashes at the text's level and as many at the next, finer one;
-    null where the text has no term.  A text without any known term has level -1
-    and hashes of the whole text.
+    null where the text has no term.  If none of its terms is known, all of them
+    are hashed.  A text without terms has level -1 and hashes of the whole text.
     """
-    own = F.array_sort(F.array_intersect(sample.terms, known))
+    of_lexicon = F.array_intersect(sample.terms, known)
+    own = F.array_sort(F.when(F.size(of_lexicon) > 0, of_lexicon).otherwise(sample.terms))
 
     def hashed(finer: int) -> Column:
         of = lambda k: F.filter(own, lambda t: F.pmod(t, _subsets(sample.level + finer)) == k)
