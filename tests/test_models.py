@@ -166,3 +166,8 @@ def test_text_model_needs_no_title_vocabulary(spark):
     assert score(model, df).count() == 4
     with pytest.raises(ValueError, match="title"):
         fit_variants(df, ["nb_with_title"])
+
+
+def test_subjects_are_only_read_for_models_that_use_them(spark, six):
+    assert fit_variants(six, ["nb_simple"]).fitted.subjects == []
+    assert fit_variants(six, ["nb_simple", "nb_with_subject"]).fitted.subjects == ["politics", "world", "gossip"]

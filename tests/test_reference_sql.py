@@ -75,6 +75,9 @@ JOBS = {
     "stream_topic_records": (streams.stream_topic_records, streams.STREAM_TOPIC_RECORDS_SQL),
     "stream_score": (streams.stream_score, streams.STREAM_SCORE_SQL),
     "stream_score_statuses": (streams.stream_score_statuses, streams.STREAM_SCORE_STATUSES_SQL),
+    "stream_flag_rate_by_hour": (streams.stream_flag_rate_by_hour, streams.STREAM_FLAG_RATE_BY_HOUR_SQL),
+    "stream_account_alerts": (streams.stream_account_alerts, streams.STREAM_ACCOUNT_ALERTS_SQL),
+    "stream_repost_verdicts": (streams.stream_repost_verdicts, streams.STREAM_REPOST_VERDICTS_SQL),
 }
 
 

@@ -92,15 +92,20 @@ def _array_or_empty(value):
     return F.when(value.isNotNull(), F.array(value)).otherwise(F.array().cast("array<string>"))
 
 
-def fit_features(train: DataFrame, params: FeatureParams = FeatureParams(), fields=TEXT_FIELDS) -> FittedFeatures:
-    """Fit vocabularies, IDF weights, the subject index and class counts.
+def fit_features(
+    train: DataFrame, params: FeatureParams = FeatureParams(), fields=TEXT_FIELDS, with_subject: bool = True
+) -> FittedFeatures:
+    """Fit vocabularies, IDF weights, class counts and, ``with_subject``, the subject index.
 
     ``train`` holds the training rows with raw ``title``, ``text``, ``subject``
     and ``target`` columns.  One aggregation computes all statistics; it is
-    kept for the few small reads that follow and released afterwards.
+    kept for the few small reads that follow and released afterwards.  Distinct
+    subjects are only counted and read where a model uses them: free text can
+    have any number of them.
     """
     token_columns = {name: F.expr(params.terms_sql(name)) for name in fields}
-    token_columns["subject"] = _array_or_empty(F.col("subject"))
+    if with_subject:
+        token_columns["subject"] = _array_or_empty(F.col("subject"))
     token_columns["label"] = F.array(F.col("target").cast("string"))
     stats = term_document_stats(train, "id", token_columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -144,7 +144,7 @@ def fit_variants(
     fields = tuple(f for f in TEXT_FIELDS if any(f in v.fields for v in chosen))
     with_subject = any(v.with_subject for v in chosen)
     train = corpus.filter(F.col("is_train"))
-    fitted = fit_features(train, params, fields=fields)
+    fitted = fit_features(train, params, fields, with_subject)
     fitted.require_both_classes()
     features = feature_table(train, fitted, with_subject).persist(StorageLevel.MEMORY_AND_DISK)
     try:

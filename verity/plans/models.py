@@ -223,7 +223,7 @@ def vocabulary_sweep(spark: SparkSession, base_dir: str, sizes=(3, 10, 100, 1000
 
     corpus = load_split_corpus(spark, base_dir, materialize=True)
     params = FeatureParams(text_vocab_size=max(sizes))
-    fitted = fit_features(corpus.filter(F.col("is_train")), params, fields=("text",))
+    fitted = fit_features(corpus.filter(F.col("is_train")), params, ("text",), with_subject=False)
     fitted.require_both_classes()
     featurizer = PipelineModel(stages=feature_stages(fitted, ("text",)) + [make_assembler(("text",), False)])
     table = featurizer.transform(corpus).select("id", "target", "is_train", F.col("features").alias("all_features"))

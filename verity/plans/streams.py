@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from verity.concurrency import map_concurrently
+from verity.operators.feed import keyword_filter
 from verity.operators.models import fit_variants, variant
 from verity.operators.requests import ROUTED_VARIANTS
 from verity.plans.articles import load_split_corpus
@@ -25,8 +26,8 @@ from verity.plans.requests import SCORED_REQUESTS_SQL
 from verity.session import fresh_folder, prefer_rocksdb_state
 from verity.sources.models import load_model, model_exists, save_model
 from verity.sources.tables import is_directory, stream_table
-from verity.streaming import feed, requests
-from verity.streaming.sinks import start
+from verity.streaming import feed, flags, requests
+from verity.streaming.sinks import deduplicated, start, start_per_batch
 
 
 @dataclass(frozen=True)
@@ -155,6 +156,58 @@ def stream_score_requests(spark: SparkSession, base_dir: str, root: str | None =
     return spark.read.schema(schema).parquet(folders.sink).select(*[c.split()[0] for c in schema.split(", ")])
 
 
+def _batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Rows written per micro-batch, with their ``batch_id``."""
+    schema += ", batch_id bigint"
+    if not is_directory(spark, folder):
+        return spark.createDataFrame([], schema)  # nothing has arrived yet
+    return spark.read.schema(schema).parquet(folder)
+
+
+def stream_flag_rate_by_hour(spark: SparkSession, base_dir: str, root: str | None = None, dedup_delay: str | None = None) -> DataFrame:
+    """The share of kept statuses flagged as fake per hour, as it stands so far.
+
+    Each micro-batch writes the hours it changes, so an hour shows before it is
+    over and is corrected when late statuses arrive.
+    """
+    folders = _folders(spark, "stream_flag_rate_by_hour", root)
+    model = _fit_and_save(spark, base_dir, ["nb_simple"], folders.models)["nb_simple"]
+    hours = flags.hourly_flags(stream_table(spark, base_dir, "status_stream"), model, dedup_delay)
+    start_per_batch(hours, folders.sink, folders.checkpoint, output_mode="update").awaitTermination()
+    schema = "hour timestamp, matched bigint, flagged bigint, late bigint, late_flagged bigint"
+    return flags.current_hours(_batches(spark, folders.sink, schema))
+
+
+def stream_account_alerts(
+    spark: SparkSession, base_dir: str, root: str | None = None, min_flagged: int = 3, window_seconds: int = 3600
+) -> DataFrame:
+    """Alerts on accounts that post ``min_flagged`` flagged statuses within the window.
+
+    Kept statuses that arrive too late to count go to the table ``late`` below ``root``.
+    """
+    folders = _folders(spark, "stream_account_alerts", root)
+    model = _fit_and_save(spark, base_dir, ["nb_simple"], folders.models)["nb_simple"]
+    statuses = stream_table(spark, base_dir, "status_stream")
+    late = deduplicated(keyword_filter(statuses).where(flags.too_late()), "status_id")
+    late = start(late, f"{folders.root}/late", f"{folders.root}/late-checkpoint")
+    alerts = flags.account_alerts(statuses, model, min_flagged, window_seconds)
+    start_per_batch(alerts, folders.sink, folders.checkpoint).awaitTermination()
+    late.awaitTermination()
+    return flags.current_alerts(_batches(spark, folders.sink, flags.ALERT_SCHEMA))
+
+
+def stream_repost_verdicts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Reposts of kept statuses with the verdict of the status they repeat."""
+    folders = _folders(spark, "stream_repost_verdicts", root)
+    model = _fit_and_save(spark, base_dir, ["nb_simple"], folders.models)["nb_simple"]
+    originals, reposts = (stream_table(spark, base_dir, "status_stream") for _ in range(2))
+    schema = (
+        "status_id bigint, account_id bigint, original_id bigint, original_account_id bigint,"
+        " prediction double, p_positive double, delay_seconds bigint"
+    )
+    return _run(flags.repost_verdicts(originals, reposts, model), folders, schema)
+
+
 # Reference SQL (DuckDB): the final sink contents equal these batch results.
 
 STREAM_KEYWORD_FILTER_SQL = KEPT_STATUSES_SQL
@@ -168,3 +221,35 @@ FROM status_stream WHERE text IS NOT NULL"""
 STREAM_SCORE_SQL = SCORED_REQUESTS_SQL
 
 STREAM_SCORE_STATUSES_SQL = SCORED_STATUSES_SQL
+
+_FLAGGED_FEED = f"""scored AS ({SCORED_STATUSES_SQL}),
+feed AS (SELECT DISTINCT * FROM status_stream),
+judged AS (SELECT f.*, s.prediction, s.p_positive FROM scored s JOIN feed f ON f.status_id = s.status_id)"""
+
+STREAM_FLAG_RATE_BY_HOUR_SQL = f"""WITH {_FLAGGED_FEED},
+hours AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, created_at) AS hour, prediction = 1.0 AS flag,
+    received_at >= time_bucket(INTERVAL 1 HOUR, created_at) + INTERVAL 1 HOUR AS is_late FROM judged
+)
+SELECT hour, count(*) AS matched, count(*) FILTER (WHERE flag) AS flagged, count(*) FILTER (WHERE flag) / count(*) AS flagged_share,
+  count(*) FILTER (WHERE is_late) AS late, avg(flag::INTEGER) FILTER (WHERE NOT is_late) AS first_share
+FROM hours GROUP BY hour"""
+
+STREAM_ACCOUNT_ALERTS_SQL = f"""WITH {_FLAGGED_FEED},
+flags AS (SELECT account_id, created_at AS posted FROM judged WHERE prediction = 1.0 AND received_at - created_at <= INTERVAL 72 HOUR),
+found AS (
+  SELECT *, (SELECT count(*) FROM flags g WHERE g.account_id = f.account_id AND g.posted <= f.posted AND g.posted > f.posted - INTERVAL 1 HOUR) AS n FROM flags f
+),
+triggers AS (
+  SELECT *, coalesce(posted - lag(posted) OVER (PARTITION BY account_id ORDER BY posted) > INTERVAL 1 HOUR, false)::INTEGER AS is_new FROM found WHERE n >= 3
+),
+numbered AS (SELECT *, sum(is_new) OVER (PARTITION BY account_id ORDER BY posted) AS alert FROM triggers)
+SELECT account_id, min(posted) AS started_at, max(posted) AS ended_at, count(*) AS triggers, max(n) AS peak
+FROM numbered GROUP BY account_id, alert"""
+
+STREAM_REPOST_VERDICTS_SQL = f"""WITH {_FLAGGED_FEED}
+SELECT r.status_id, r.account_id, o.status_id AS original_id, o.account_id AS original_account_id, o.prediction, o.p_positive,
+  (epoch_us(r.created_at) - epoch_us(o.created_at)) // 1000000 AS delay_seconds
+FROM feed r JOIN judged o ON o.status_id = r.reposted_id AND r.status_id <> o.status_id
+WHERE r.created_at BETWEEN o.created_at AND o.created_at + INTERVAL 7 DAY
+  AND r.received_at - r.created_at <= INTERVAL 72 HOUR AND o.received_at - o.created_at <= INTERVAL 72 HOUR"""

@@ -57,8 +57,9 @@ def start_per_batch(
     df: DataFrame,
     sink_path: str,
     checkpoint: str,
-    build: Callable[[DataFrame], DataFrame],
+    build: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     available_now: bool = True,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``build`` on each micro-batch and write its rows under ``sink_path``.
 
@@ -80,6 +81,6 @@ def start_per_batch(
         finally:
             batch.unpersist()
 
-    writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = df.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
