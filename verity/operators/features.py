@@ -10,6 +10,7 @@ raw strings to a prediction and scoring never fits anything.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -103,32 +104,49 @@ def fit_features(
     subjects are only counted and read where a model uses them: free text can
     have any number of them.
     """
+    stats = article_statistics(train, params, fields, with_subject).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = features_from(stats, params, fields)
+    finally:
+        stats.unpersist()
+    for name in fields:
+        require_terms(fitted.vocabularies[name].terms, name, params.min_df)
+    return fitted
+
+
+def article_statistics(
+    articles: DataFrame, params: FeatureParams, fields=TEXT_FIELDS, with_subject: bool = False, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """All that features are fitted from: ``cf`` and ``df`` per ``field`` and ``term``,
+    where labels and subjects count as fields with one term each.
+
+    Statistics of different articles add up to those of all.
+    """
     token_columns = {name: F.expr(params.terms_sql(name)) for name in fields}
     if with_subject:
         token_columns["subject"] = _array_or_empty(F.col("subject"))
     token_columns["label"] = F.array(F.col("target").cast("string"))
-    stats = term_document_stats(train, "id", token_columns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # One action reads everything fitted: the top terms of each field, all
-        # subjects and both label counts (each part bounded in size).
-        parts = [stats.filter(F.col("field").isin("label", "subject")).select("field", "term", "cf", "df")]
-        for name in fields:
-            parts.append(
-                top_terms(stats.filter(F.col("field") == name), params.vocab_size(name), params.min_df)
-                .select("field", "term", "cf", "df")
-            )
-        rows = reduce(DataFrame.unionByName, parts).collect()
-    finally:
-        stats.unpersist()
+    return term_document_stats(articles, "id", token_columns, group_cols)
+
+
+def features_from(stats: DataFrame, params: FeatureParams = FeatureParams(), fields=TEXT_FIELDS) -> FittedFeatures:
+    """Features as the statistics give them; a vocabulary may be empty."""
+    # One action reads everything fitted: the top terms of each field, all
+    # subjects and both label counts (each part bounded in size).
+    parts = [stats.filter(F.col("field").isin("label", "subject")).select("field", "term", "cf", "df")]
+    for name in fields:
+        parts.append(
+            top_terms(stats.filter(F.col("field") == name), params.vocab_size(name), params.min_df)
+            .select("field", "term", "cf", "df")
+        )
     by_field: dict[str, list] = {}
-    for r in rows:
+    for r in reduce(DataFrame.unionByName, parts).collect():
         by_field.setdefault(r["field"], []).append(r)
     class_rows = {int(r["term"]): int(r["df"]) for r in by_field.get("label", [])}
     n_train = sum(class_rows.values())
     vocabularies = {}
     for name in fields:
         ranked = sorted(by_field.get(name, []), key=lambda r: (-r["cf"], r["term"].encode("utf-8")))
-        require_terms(ranked, name, params.min_df)
         vocabularies[name] = Vocabulary(
             terms=[r["term"] for r in ranked],
             cf=[int(r["cf"]) for r in ranked],
