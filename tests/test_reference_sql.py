@@ -63,6 +63,7 @@ JOBS = {
     "explain_request_verdicts": (requests.explain_request_verdicts, requests.EXPLAIN_REQUEST_VERDICTS_SQL),
     "train_on_cleaned_text": (models.train_on_cleaned_text, models.TRAIN_ON_CLEANED_TEXT_SQL),
     "temporal_backtest": (models.temporal_backtest, models.TEMPORAL_BACKTEST_SQL),
+    "request_background": (requests.request_background, requests.REQUEST_BACKGROUND_SQL),
     "subject_drift": (requests.subject_drift, requests.SUBJECT_DRIFT_SQL),
     "account_repost_share": (feed.account_repost_share, feed.ACCOUNT_REPOST_SHARE_SQL),
     "feed_flag_rate_by_hour": (feed.feed_flag_rate_by_hour, feed.FEED_FLAG_RATE_BY_HOUR_SQL),

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from verity.functions.time import utc_hour
+from verity.functions.text import terms
+from verity.functions.time import utc_day, utc_hour
+from verity.operators.bursts import term_bursts
 from verity.operators.cascades import repost_roots
 from verity.operators.feed import dedup_statuses, in_languages, keyword_filter, names_keyword
 from verity.operators.models import fit_variants, score
@@ -138,6 +140,19 @@ def repost_cascades(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def feed_term_bursts(spark: SparkSession, base_dir: str, rise: float = 2.0) -> DataFrame:
+    """Runs of days on which a term of English statuses was suddenly frequent."""
+    english = dedup_statuses(read_table(spark, base_dir, "status_stream").where(in_languages()))
+    found = english.select(utc_day("created_at").alias("date"), F.array_distinct(terms("text")).alias("terms"))
+    # One row per day, so the driver can number them.
+    days = sorted(tuple(r) for r in found.groupBy("date").count().collect())
+    numbered = spark.createDataFrame([(date, i) for i, (date, _) in enumerate(days)], "date date, day int")
+    counts = found.select("date", F.explode("terms").alias("term")).groupBy("term", "date").agg(F.count("*").alias("found"))
+    bursts = term_bursts(counts.join(numbered, "date"), [n for _, n in days], rise)
+    first, last = (numbered.select(F.col("day").alias(end), F.col("date").alias(f"{end}_day")) for end in ("first", "last"))
+    return bursts.join(first, "first").join(last, "last").select("term", "first_day", "last_day", "statuses", "weight")
+
+
 # Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
 
 _STATUSES = "statuses AS (SELECT DISTINCT * FROM status_stream)"

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verity.concurrency import map_concurrently
-from verity.functions.text import is_blank
+from verity.functions.text import WHITESPACE_CHARS, is_blank
 from verity.functions.time import utc_day
 from verity.operators import requests as req
 from verity.operators.corpus import train_flag
 from verity.operators.models import VARIANTS, fit_variants, score
 from verity.operators.models import variant as model_variant
-from verity.plans.articles import load_measures, load_split_corpus
-from verity.plans.sql_common import form_blank_sql, naive_bayes_prefix, score_docs_ctes, with_corpus
+from verity.plans.articles import load_corpus, load_measures, load_split_corpus
+from verity.plans.models import published
+from verity.plans.sql_common import WHITESPACE_SQL, form_blank_sql, naive_bayes_prefix, score_docs_ctes, with_corpus
 from verity.session import fresh_folder
 from verity.sources.models import load_model, save_model
 from verity.sources.tables import read_table
@@ -272,6 +275,48 @@ def subject_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     ).withColumn("unseen_share", F.col("unseen_subject") / F.col("requests"))
 
 
+def request_background(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each request with a subject beside the latest article on it from before that day.
+
+    Articles are first reduced to one per subject and day, and requests to their
+    subjects and days, so a popular subject is a few rows where the two meet.
+    """
+
+    def topic(subject: str) -> Column:
+        return F.translate(F.btrim(subject, F.lit(WHITESPACE_CHARS)), ascii_uppercase, ascii_lowercase)
+
+    asked = _requests(spark, base_dir).select("request_id", topic("subject").alias("topic"), utc_day("submitted_at").alias("day"))
+    asked = asked.where(~F.col("topic").isin("", req.NO_SUBJECT))
+    article = F.struct(F.col("id").alias("article_id"), published(F.col("date")).alias("published"), "title", "target")
+    articles = load_corpus(spark, base_dir).select(topic("subject").alias("topic"), article.alias("article"))
+    newest = articles.where("article.published is not null and topic is not null").groupBy("topic", F.col("article.published").alias("day"))
+    newest = newest.agg(F.max_by("article", "article.article_id").alias("article"))
+    # On each day, requests come before the day's own articles.
+    both = asked.select("topic", "day").distinct().unionByName(newest, allowMissingColumns=True)
+    so_far = Window.partitionBy("topic").orderBy("day", F.col("article").isNotNull())
+    last = both.select("topic", "day", "article", F.last("article", ignorenulls=True).over(so_far).alias("known")).where("article is null")
+    found = asked.join(last.drop("article"), ["topic", "day"])
+    return found.select("request_id", "known.*", F.date_diff("day", "known.published").alias("age_days"))
+
+
+def reviewed_request_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per routed variant, how often its verdict agreed with what editors found later."""
+    reviews = read_table(spark, base_dir, "request_reviews")
+    finding = F.lower(F.btrim("finding", F.lit(WHITESPACE_CHARS)))
+    decided = reviews.withColumn("finding", finding).where(F.col("finding").isin("fake", "real"))
+    # The last review decides; copies of a review change nothing.
+    is_fake = F.max_by(F.col("finding") == "fake", F.struct("reviewed_at", "review_id")).alias("is_fake")
+    decided = decided.groupBy("request_id").agg(is_fake)
+    served = routed_request_scoring(spark, base_dir).where("variant is not null").join(decided, "request_id")
+    flagged = F.col("prediction") == 1.0
+    return served.groupBy("variant").agg(
+        F.count("*").alias("reviewed"),
+        F.count_if("is_fake").alias("fake"),
+        F.count_if(flagged).alias("flagged"),
+        F.count_if(flagged == F.col("is_fake")).alias("correct"),
+    ).withColumn("accuracy", F.col("correct") / F.col("reviewed"))
+
+
 # Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
 
 _REQUESTS = "requests AS (SELECT DISTINCT * FROM score_requests)"
@@ -368,3 +413,17 @@ SUBJECT_DRIFT_SQL = with_corpus(
   count(*) FILTER (WHERE subject NOT IN (SELECT subject FROM known)) / count(*) AS unseen_share
 FROM checked WHERE reject_reason IS NULL AND NOT regexp_full_match(lower(subject), '[\\x00-\\x20]*none[\\x00-\\x20]*')
 GROUP BY (DATE '1970-01-01' + CAST(floor(epoch_us(submitted_at) / 86400000000) AS INTEGER))"""
+
+REQUEST_BACKGROUND_SQL = (
+    with_corpus(
+        """dated AS (
+  SELECT *, try_strptime(trim(date), ['%B %d, %Y', '%b %d, %Y', '%d-%b-%y', '%d-%B-%y'])::DATE AS published FROM corpus
+)""",
+        f"asked AS (SELECT DISTINCT request_id, submitted_at, lower(trim(subject, {WHITESPACE_SQL})) AS topic FROM score_requests)",
+    )
+    + f"""SELECT a.request_id, arg_max(d.id, (d.published, d.id)) AS article_id, max(d.published) AS published,
+  arg_max({{'title': d.title}}, (d.published, d.id)).title AS title, arg_max(d.target, (d.published, d.id)) AS target,
+  (a.submitted_at::DATE - max(d.published))::INTEGER AS age_days
+FROM asked a LEFT JOIN dated d ON lower(trim(d.subject, {WHITESPACE_SQL})) = a.topic AND d.published < a.submitted_at::DATE
+WHERE a.topic NOT IN ('', 'none') GROUP BY a.request_id, a.submitted_at"""
+)

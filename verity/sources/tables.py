@@ -42,6 +42,16 @@ STATUS_SCHEMA = T.StructType(
     ]
 )
 
+# What editors found when they looked at some of the scored requests.
+REVIEW_SCHEMA = T.StructType(
+    [
+        T.StructField("review_id", T.LongType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("reviewed_at", T.TimestampType()),
+        T.StructField("finding", T.StringType()),
+    ]
+)
+
 # The fixed file of context articles, with the source file's header names.
 SAMPLE_SCHEMA = T.StructType(
     [
@@ -58,6 +68,7 @@ SCHEMAS = {
     "fake_news": ARTICLE_SCHEMA,
     "score_requests": REQUEST_SCHEMA,
     "status_stream": STATUS_SCHEMA,
+    "request_reviews": REVIEW_SCHEMA,
     "sample_articles": SAMPLE_SCHEMA,
 }
 
