@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from verity.llm import fingerprints, mixing, near_duplicates, repeats
-from verity.llm.components import connected_components
+from verity.operators.graphs import connected_components
 
 
 def test_components_of_a_chain_and_a_star(spark):
@@ -71,12 +71,20 @@ def test_mix_reaches_targets(spark):
         assert abs(sum(r.size * r.copies for r in got if r.source == source) - target) <= 30
 
 
+def _compared(spark, rows) -> dict:
+    """Fingerprints of (doc_id, text, edited, next_id) by id, where the texts are all documents there are."""
+    table = spark.createDataFrame(rows, "doc_id long, text string, edited string, next_id long")
+    common = fingerprints.common_terms(table)
+    versions = table.withColumn("fingerprint", fingerprints.fingerprint(F.col("text"), common)).drop("text")
+    following = versions.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    return {r.doc_id: r for r in fingerprints.compare_versions(versions.join(following, "next_id", "left"), common).collect()}
+
+
 def test_fingerprints_of_equal_and_edited_texts(spark):
     rnd = random.Random(6)
     texts = [" ".join(f"t{rnd.randint(0, 3000)}" for _ in range(200)) for _ in range(200)]
     rows = [(i, t, t if i % 2 else t[: len(t) * 9 // 10], (i + 1) % 200) for i, t in enumerate(texts)] + [(900, None, "", 0)]
-    versions = spark.createDataFrame(rows, "doc_id long, text string, edited string, next_id long")
-    got = {r.doc_id: r for r in fingerprints.compare_versions(versions, versions.select("doc_id", "text")).collect()}
+    got = _compared(spark, rows)
     assert all(got[i].fingerprint == got[i].edited_fingerprint and got[i].near_edited == 1 for i in [*range(1, 200, 2), 900])
     edited = [got[i].near_edited for i in range(0, 200, 2)]
     assert sum(edited) / len(edited) > 0.5 > 10 * sum(got[i].near_next for i in range(200)) / 200
@@ -92,15 +100,28 @@ def test_fingerprints_of_a_text_that_is_copied_often(spark):
         for at in rnd.sample(range(200), 6):
             copy[at] = f"t{rnd.randint(0, 3000)}"
         texts.append(" ".join(copy))
-    rows = [(i, t, t[: len(t) * 9 // 10], (i + 1) % 300) for i, t in enumerate(texts)]
-    versions = spark.createDataFrame(rows, "doc_id long, text string, edited string, next_id long")
-    got = {r.doc_id: r.near_edited for r in fingerprints.compare_versions(versions, versions.select("doc_id", "text")).collect()}
+    got = _compared(spark, [(i, t, t[: len(t) * 9 // 10], (i + 1) % 300) for i, t in enumerate(texts)])
     for group in (range(200), range(200, 250), range(250, 300)):
-        assert sum(got[i] for i in group) / len(group) > 0.5
+        assert sum(got[i].near_edited for i in group) / len(group) > 0.5
+
+
+def test_terms_of_a_single_text_count(spark):
+    got = _compared(spark, [(1, "one two three four five six seven eight", "one two three four five six seven nine", 1)])
+    assert 0.5 < got[1].near_edited < 1
+
+
+def test_every_term_that_is_not_common_counts_in_texts_of_any_length(spark):
+    words = [f"w{i}" for i in range(1500)]
+    rows = [(i, " ".join(words), " ".join(["everywhere", *words[:i], "other", *words[i + 1 :]]), i) for i in range(0, 1500, 100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, edited string, next_id long")
+    everywhere = table.select(F.xxhash64(F.lit("everywhere"))).first()[0]
+    prints = table.select(*(fingerprints.fingerprint(F.col(c), [everywhere]).alias(c) for c in ("text", "edited")))
+    got = prints.select((F.col("text") == F.col("edited")).alias("same"), fingerprints.likeness(F.col("text"), F.col("edited")).alias("near")).collect()
+    assert all(not r.same and 0.98 < r.near < 1 for r in got)
 
 
-def test_terms_of_a_single_text_are_hashed_if_none_is_in_the_lexicon(spark):
-    rows = [(1, "one two three four five six seven eight", "one two three four five six seven nine", 1)]
-    versions = spark.createDataFrame(rows, "doc_id long, text string, edited string, next_id long")
-    got = fingerprints.compare_versions(versions, versions.select("doc_id", "text")).first()
-    assert 0.5 < got.near_edited < 1
+def test_common_terms_are_those_of_many_documents(spark):
+    texts = [f"The a{i} b{i // 2} c{i % 5} d{i % 20}" for i in range(100)] + ["", None]
+    common = fingerprints.common_terms(spark.createDataFrame([(t,) for t in texts], "text string"))
+    wanted = spark.createDataFrame([("the",), *((f"c{i}",) for i in range(5))], "w string").select(F.xxhash64("w")).collect()
+    assert common == sorted(r[0] for r in wanted)

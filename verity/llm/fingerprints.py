@@ -1,197 +1,144 @@
-"""Fingerprints of texts from their mid-frequency terms (I-Match).
-
-Terms that are very common or very rare in the collection say little about a text,
-so only those within a band of inverse document frequency count.  Copies and near
-copies of a text count as one document there; else the terms of a text that is
-copied often would all be too common.  The lexicon is
-split at random into many subsets; for each of a few of them, the text's terms in
-it are sorted and hashed.  Texts with the same terms have equal hashes, and an edit
-changes only the subsets that its terms are in.
-
-How fine the lexicon is split depends on the number of terms in the text, so that a
-subset holds about two of them for short and long texts alike.
+"""Fingerprints of texts from their less common terms (I-Match).
+
+Terms in a large share of the documents say little about a text, so only those with a
+high enough inverse document frequency count.  They are split at random into
+lexicon subsets; the text's terms in each subset are sorted and hashed.  Texts with the
+same terms have equal hashes, and an edit changes only the subsets that its terms are
+in.  How finely the lexicon is split depends on the number of terms in the text, so
+that about two of them share a subset in short and long texts alike, and each counts.
+
+The band is open above: terms of a single document count too.  So the terms outside
+the band are few whatever the size of the collection, and no text has to look its
+terms up in a table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verity.session import fresh_folder
-
-SUBSETS = 16  # hashed per level of fineness
-TERMS = 2  # of a text, in a subset at its own level, at most on average
-LEAST_DOCUMENTS = 2  # a term in fewer is too rare
 MOST_SHARE = 0.1  # a term in a larger share of the documents is too common
+TERMS = 2  # of a text, in a subset, at most on average
+LEVEL = 4  # subsets of short texts, as a power of two
 NOT_TERM = r"[^\p{L}\p{N}]+"
-BANDS, BAND = 8, 3  # MinHash values by which near copies meet: bands, and values in each
-NEAR = 2 / 3  # share of equal MinHash values from which texts are near copies
-_bounds = [k * 2**64 // (BANDS * BAND) - 2**63 for k in range(BANDS * BAND)]  # of ranges of hashes, each with one MinHash value
+GROUP_SHARE = 0.01  # groups of copies with a larger share of the documents count once
+GROUP_TERMS = 16  # that copies have in common
+HASH_MASK = 2**15 - 1  # bits kept of a hash
+FINGERPRINT = "struct<level:int,hashes:array<smallint>,finer:array<smallint>>"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def terms(text: Column) -> Column:
-    """Hashes of the distinct lower-case terms of a text; null counts as empty."""
+    """Hashes of the distinct lower-case terms of a text, sorted; null counts as empty."""
     words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_TERM))
-    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
+    return F.sort_array(F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w)))
 
 
-def _set_key(found: Column) -> Column:
-    """One hash for all texts with the same terms."""
-    return F.xxhash64(F.sort_array(found))
+def _short(value: Column) -> Column:
+    return value.bitwiseAND(F.lit(HASH_MASK)).cast("smallint")
 
 
-def repeated_texts(documents: DataFrame) -> tuple[DataFrame, int]:
-    """How often sets of terms repeat, as (set_key, copies), and how many texts are left
-    if copies and near copies count once.
+def _level(found: Column, per_subset: int, least: int = 0) -> Column:
+    """Power of two into which to split the lexicon for about ``per_subset`` terms in each."""
+    return F.greatest(F.ceil(F.log2(F.greatest(F.size(found), F.lit(1)) / per_subset)).cast("int"), F.lit(least))
 
-    ``copies`` is 0 for a near copy of a text that is counted.  Sets that count once
-    as they are have no row.
-    """
-    spark = documents.sparkSession
-    folder = fresh_folder(spark, "repeated-texts")
-
-    def least(ordered: Column, k: int) -> Column:
-        after = F.get(ordered, F.array_position(ordered, F.lit(_bounds[k])).cast("int"))
-        return (F.nullif(after, F.lit(_bounds[k + 1])) if k + 1 < len(_bounds) else after).bitwiseAND(F.lit(2**31 - 1)).cast("int")
-
-    def sketch(found: Column) -> Column:
-        # With the bounds sorted in, the least term of each range follows its bound.
-        ordered = F.array(F.sort_array(F.concat(found, F.array(*map(F.lit, _bounds)))))
-        signature = F.transform(ordered, lambda o: F.array(*[least(o, k) for k in range(len(_bounds))]))
-        return F.struct(_set_key(found).alias("set_key"), F.get(signature, F.lit(0)).alias("signature"))
-
-    sketches = documents.select(F.explode(F.transform(F.array(terms(F.col("text"))), sketch)).alias("s")).select("s.*")
-    sets = sketches.groupBy("set_key", "signature").agg(F.count("*").alias("copies"))
-    sets.write.parquet(f"{folder}/sets")
-    sets = spark.read.schema(sets.schema).parquet(f"{folder}/sets")
-
-    buckets = F.array(*[F.xxhash64(F.lit(b), F.slice("signature", b * BAND + 1, BAND)) for b in range(BANDS)])
-    empty = [F.xxhash64(F.lit(b), F.array(*[F.lit(None).cast("int")] * BAND)) for b in range(BANDS)]
-    members = sets.select("set_key", "signature", F.explode(F.array_except(buckets, F.array(*empty))).alias("bucket"))
-    # Each text is compared with the first of its bucket only, so large buckets cost no more than small ones.
-    firsts = members.groupBy("bucket").agg(F.min(F.struct("set_key", "signature")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = F.arrays_zip(F.col("signature").alias("a"), F.col("first.signature").alias("b"))
-    equal = F.size(F.filter(pairs, lambda p: p.a == p.b))
-    either = F.size(F.filter(pairs, lambda p: p.a.isNotNull() | p.b.isNotNull()))
-    near = members.join(firsts, "bucket").where((F.col("first.set_key") < F.col("set_key")) & (equal >= NEAR * either))
-    near = near.select("set_key").distinct().withColumn("near", F.lit(True))
-    repeated = sets.select("set_key", "copies").join(near, "set_key", "left")
-    repeated = repeated.select("set_key", F.when(F.col("near"), 0).otherwise(F.col("copies")).alias("copies")).where("copies <> 1")
-    repeated.write.parquet(f"{folder}/repeated")
-    repeated = spark.read.schema(repeated.schema).parquet(f"{folder}/repeated")
-    return repeated, sets.count() - repeated.where("copies = 0").count()
-
-
-def lexicon(documents: DataFrame, least: int = LEAST_DOCUMENTS, most: float = MOST_SHARE) -> DataFrame:
-    """Terms whose inverse document frequency lies within the band: in ``least`` texts or
-    more, and in a share of ``most`` or less, where copies and near copies count once."""
-    repeated, total = repeated_texts(documents)
-    found = documents.select(terms(F.col("text")).alias("terms")).withColumn("set_key", _set_key(F.col("terms")))
-    counted = found.join(repeated, "set_key", "left").where("copies is null or copies > 0")
-    # Each of n copies counts as 1/n; the sums are whole numbers but for rounding.
-    weight = 1 / F.coalesce("copies", F.lit(1))
-    frequency = counted.select(F.explode("terms").alias("term"), weight.alias("weight")).groupBy("term").agg(F.round(F.sum("weight")).alias("n"))
-    return frequency.where(F.col("n").between(least, max(float(least), total * most))).select("term")
-
-
-def sampled(text: Column) -> Column:
-    """What a fingerprint needs of a text: its ``level``, its ``terms`` in the hashed
-    subsets of that level, and hashes of the ``whole`` text."""
-    text = F.coalesce(text, F.lit(""))
-
-    def sample(found: Column) -> Column:
-        level = F.greatest(F.ceil(F.log2(F.greatest(F.size(found), F.lit(1)) / (SUBSETS * TERMS))), F.lit(0)).cast("int")
-        return F.struct(
-            level.alias("level"),
-            F.filter(found, lambda t: F.pmod(t, _subsets(level)) < SUBSETS).alias("terms"),
-            F.array(F.hash(text), F.hash(F.reverse(text))).alias("whole"),
-        )
 
-    return F.get(F.transform(F.array(terms(text)), sample), F.lit(0))  # so that the terms are found once
+def _hashes(found: Column, level: Column) -> Column:
+    """One hash for each of the 2**level subsets that sorted terms fall into; a
+    subset is named by the first bits of its terms, so it is a run of them."""
 
+    def subset(place: Column) -> Column:
+        return F.call_function("shiftrightunsigned", F.get(found, place), 64 - level)
 
-def _subsets(level: Column) -> Column:
-    """Number of subsets that the lexicon is split into at a level."""
-    return (F.lit(SUBSETS) * F.pow(F.lit(2), level)).cast("long")
+    def of_runs(starts: Column) -> Column:
+        end = lambda i: F.coalesce(F.get(starts, i + 1), F.size(found))
+        return F.transform(starts, lambda start, i: F.hash(F.slice(found, start + 1, end(i) - start)))
 
+    places = F.slice(F.sequence(F.lit(0), F.size(found)), F.lit(1), F.size(found))
+    return _once(F.filter(places, lambda i: (i == 0) | ((level > 0) & (subset(i) != subset(i - 1)))), of_runs)
 
-def fingerprint(sample: Column, known: Column) -> Column:
-    """``level`` and ``hashes`` of a sampled text, from those of its terms that are ``known``.
 
-    There are SUBSETS hashes at the text's level and as many at the next, finer one;
-    null where the text has no term.  If none of its terms is known, all of them
-    are hashed.  A text without terms has level -1 and hashes of the whole text.
-    """
-    of_lexicon = F.array_intersect(sample.terms, known)
-    own = F.array_sort(F.when(F.size(of_lexicon) > 0, of_lexicon).otherwise(sample.terms))
+def common_terms(documents: DataFrame, most: float = MOST_SHARE) -> list[int]:
+    """Terms in a larger share than ``most`` of the documents, at most 1/``most`` times as many
+    as a document has on average.
 
-    def hashed(finer: int) -> Column:
-        of = lambda k: F.filter(own, lambda t: F.pmod(t, _subsets(sample.level + finer)) == k)
-        return F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: F.nullif(F.hash(of(k)), F.hash(F.array().cast("array<bigint>"))))
+    Copies and near copies of a text count once together if they are more than a
+    hundredth of all documents: else one text, copied often, would make all its terms
+    common.  Such groups are told by many documents with the same terms in a subset.
+    """
+    total = documents.count()
+    found = documents.select(terms(F.col("text")).alias("terms"))
+    keys = _once(_level(F.col("terms"), GROUP_TERMS), lambda level: _hashes(F.col("terms"), level))
+    sizes = found.select(F.explode(F.array_distinct(keys)).alias("key")).groupBy("key").count()
+    large = {r["key"]: r["count"] for r in sizes.where(F.col("count") > max(GROUP_SHARE * total, 1)).collect()}
+    if large:
+        size = F.create_map(*(F.lit(x) for pair in large.items() for x in pair))
+        copies = F.array_max(F.transform(keys, lambda k: F.try_element_at(size, k)))
+        found = found.withColumn("weight", 1 / F.coalesce(copies, F.lit(1)))
+        total = found.agg(F.sum("weight")).first()[0]
+    else:
+        found = found.withColumn("weight", F.lit(1.0))
+    frequency = found.select(F.explode("terms").alias("term"), "weight").groupBy("term").agg(F.sum("weight").alias("n"))
+    # With few documents, one of them is a large share.
+    return sorted(r.term for r in frequency.where(F.col("n") > max(most * total, 1.5)).select("term").collect())
+
+
+def fingerprint(text: Column, common: Sequence[int]) -> Column:
+    """The ``level`` to which the lexicon is split for a text, and ``hashes`` of its terms there
+    and one level ``finer``.  A text without terms that count has level -1 and a hash of its own."""
+
+    def of_terms(own: Column) -> Column:
+        return _once(_level(own, TERMS, LEVEL), lambda level: at_level(own, level))
+
+    def at_level(own: Column, level: Column) -> Column:
+        whole = F.array(_short(F.hash(F.coalesce(text, F.lit("")))), _short(F.hash(F.reverse(F.coalesce(text, F.lit(""))))))
+        some = F.size(own) > 0
+        return F.struct(
+            F.when(some, level).otherwise(-1).alias("level"),
+            F.when(some, F.transform(_hashes(own, level), _short)).otherwise(whole).alias("hashes"),
+            F.when(some, F.transform(_hashes(own, level + 1), _short)).otherwise(whole).alias("finer"),
+        ).cast(FINGERPRINT)
 
-    nothing = F.size(own) == 0
-    return F.struct(
-        F.when(nothing, -1).otherwise(sample.level).alias("level"),
-        F.when(nothing, sample.whole).otherwise(F.concat(hashed(0), hashed(1))).alias("hashes"),
-    )
+    return _once(F.filter(terms(text), lambda t: ~t.isin(*common)) if common else terms(text), of_terms)
 
 
-def likeness(level: str, hashes: str, other_level: str, other_hashes: str) -> Column:
-    """Share of equal hashes, 0 to 1, among the subsets in which either text has a term.
+def likeness(a: Column, b: Column) -> Column:
+    """Share of equal hashes in two fingerprints, 0 to 1, at the finer of their levels.
 
-    Texts are compared at the finer of their levels.  Levels further apart mean
-    that one text has at least twice the terms of the other: 0.
+    Levels further apart mean that one text has at least twice the terms of the other: 0.
     """
-    level, hashes, other_level, other_hashes = map(F.col, (level, hashes, other_level, other_hashes))
-    at = lambda own, other: F.when(own < other, SUBSETS + 1).otherwise(1)
-    a = F.slice(hashes, at(level, other_level), F.lit(SUBSETS))
-    b = F.slice(other_hashes, at(other_level, level), F.lit(SUBSETS))
-    pairs = F.filter(F.arrays_zip(a.alias("a"), b.alias("b")), lambda p: p.a.isNotNull() | p.b.isNotNull())
-    equal = F.size(F.filter(pairs, lambda p: p.a == p.b)) / F.greatest(F.size(pairs), F.lit(1))
-    comparable = (F.abs(level - other_level) <= 1) & ((level < 0) == (other_level < 0))
-    return F.when((level == other_level) & (hashes == other_hashes), 1.0).when(comparable, equal).otherwise(0.0)
+    ours = F.when(a.level < b.level, a.finer).otherwise(a.hashes)
+    theirs = F.when(b.level < a.level, b.finer).otherwise(b.hashes)
+    comparable = (F.abs(a.level - b.level) <= 1) & ((a.level < 0) == (b.level < 0))
+    equal = 2 * F.size(F.array_intersect(ours, theirs)) / (F.size(F.array_distinct(ours)) + F.size(F.array_distinct(theirs)))
+    return F.when(comparable, equal).otherwise(0.0)
 
 
-def written(level: str, hashes: str) -> Column:
-    """A fingerprint as text: the level, then the hashes in hexadecimal."""
-    each = F.transform(hashes, lambda h: F.coalesce(F.lower(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), F.lit("-")))
-    return F.concat_ws(":", F.col(level).cast("string"), F.array_join(each, ","))
+def written(found: Column) -> Column:
+    """A fingerprint as text: the level, then the hashes at both levels in hexadecimal."""
+    digits = lambda hashes: F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 4, "0")), "")
+    return F.concat_ws(":", found.level.cast("string"), digits(found.hashes), digits(found.finer))
 
 
-def compare_versions(versions: DataFrame, documents: DataFrame) -> DataFrame:
+def compare_versions(versions: DataFrame, common: Sequence[int]) -> DataFrame:
     """Fingerprints of texts and of edited versions of them, and how alike they are.
 
-    ``versions`` has one row per ``doc_id`` with ``text``, ``edited`` and ``next_id``, the
-    document to compare with as an unrelated one.  The lexicon comes from the texts
-    of ``documents``.  Only sampled terms are stored, looked up and joined.
+    ``versions`` has the text's ``fingerprint``, the ``edited`` text, and ``next_fingerprint`` of
+    an unrelated text; its other columns stay.
     """
-    spark = documents.sparkSession
-    folder = fresh_folder(spark, "fingerprints")
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-    others = [c for c in versions.columns if c not in ("text", "edited")]
-    samples = stored(versions.select(*others, sampled(F.col("text")).alias("own"), sampled(F.col("edited")).alias("other")), "samples")
-    looked_up = samples.select("doc_id", F.explode(F.array_union("own.terms", "other.terms")).alias("term"))
-    known = looked_up.join(lexicon(documents), "term").groupBy("doc_id").agg(F.collect_set("term").alias("known"))
-    none = F.array().cast("array<bigint>")
-    prints = stored(
-        samples.join(known, "doc_id", "left")
-        .withColumn("known", F.coalesce("known", none))
-        .select(*others, fingerprint(F.col("own"), F.col("known")).alias("own"), fingerprint(F.col("other"), F.col("known")).alias("edited")),
-        "prints",
-    )
-    following = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
-
-    def like(name: str) -> Column:
-        return F.coalesce(likeness("own.level", "own.hashes", f"{name}.level", f"{name}.hashes"), F.lit(0.0)).alias(f"near_{name}")
-
-    return prints.join(following, "next_id", "left").select(
-        *[c for c in others if c != "next_id"],
-        written("own.level", "own.hashes").alias("fingerprint"),
-        written("edited.level", "edited.hashes").alias("edited_fingerprint"),
-        like("edited"),
-        like("next"),
+    both = versions.withColumn("edited_fingerprint", fingerprint(F.col("edited"), common))
+    own, edited, following = F.col("fingerprint"), F.col("edited_fingerprint"), F.col("next_fingerprint")
+    others = [c for c in versions.columns if c not in ("fingerprint", "edited", "next_fingerprint")]
+    return both.select(
+        *others,
+        written(own).alias("fingerprint"),
+        written(edited).alias("edited_fingerprint"),
+        likeness(own, edited).alias("near_edited"),
+        likeness(own, following).alias("near_next"),
     )

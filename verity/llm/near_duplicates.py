@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verity.llm.components import connected_components
+from verity.operators.graphs import connected_components
 from verity.llm.shingles import shingles
 from verity.session import fresh_folder
 
