@@ -20,8 +20,10 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from verity.session import fresh_folder
 
@@ -85,6 +87,17 @@ def _bytes(value: pa.Scalar) -> np.ndarray:
     return np.frombuffer(buffer, np.uint8) if buffer is not None else np.empty(0, np.uint8)
 
 
+@F.arrow_udf(T.BinaryType())
+def packed(texts: pa.Array) -> pa.Array:
+    """Texts as they travel between tasks: compressed."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(_bytes(text)) for text in texts], pa.binary())
+
+
+def _unpacked(text: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(text.as_buffer()), np.uint8)
+
+
 def _batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
 
@@ -123,12 +136,67 @@ def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _batch(anchor=held[:, 0], tag=held[:, 1], first=held[:, 2].astype(np.int32))
 
 
+def _distinct(rows: pa.Table, before: np.ndarray | None = None) -> tuple[pa.Table, np.ndarray]:
+    """Sorted rows without those that equal the one before, and the last row.
+
+    Equal rows of documents repeat their windows; they are one document.
+    """
+    keys = np.stack([rows[c].to_numpy().astype(np.int64) for c in ("anchor", "doc_id", "tag", "first")], axis=1)
+    new = np.r_[before is None or (keys[0] != before).any(), (keys[1:] != keys[:-1]).any(axis=1)]
+    return rows.filter(pa.array(new)), keys[-1]
+
+
+def _windows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and hash of each window in the rows' bytes."""
+    parts = rows["bytes"].to_pylist()
+    sizes = np.array([len(p) for p in parts])
+    hashes = rolling_hashes(np.frombuffer(b"".join(parts), np.uint8), LENGTH)
+    row = np.repeat(np.arange(len(parts)), sizes - LENGTH + 1)
+    offset = np.arange(len(row)) - np.repeat(np.cumsum(sizes - LENGTH + 1) - (sizes - LENGTH + 1), sizes - LENGTH + 1)
+    return row, rows["first"].to_numpy()[row] + offset, hashes[np.repeat(np.cumsum(sizes) - sizes, sizes - LENGTH + 1) + offset]
+
+
+def _seen_before(hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash equals one before it."""
+    order = np.argsort(hashes, kind="stable")
+    repeated = np.zeros(len(hashes), bool)
+    repeated[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    return repeated
+
+
+def _runs(tag: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts and the bytes that runs of window starts cover in them: from, and up to."""
+    order = np.lexsort((start, tag))
+    tag, start = tag[order], start[order]
+    begins = np.flatnonzero(np.r_[True, (tag[1:] != tag[:-1]) | (start[1:] > start[:-1] + 1)][: len(tag)])
+    ends = np.r_[begins[1:] - 1, len(tag) - 1][: len(begins)]
+    return tag[begins], start[begins], start[ends] + LENGTH
+
+
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of all windows that name a repeated anchor."""
+    """The bytes of all windows that name a repeated anchor.
+
+    What a task can tell by itself, it does: of windows that are equal within some
+    rows, only the first has to meet those of other tasks.  The others come out as
+    spans, with ``until`` instead of ``bytes``.  So a passage that many texts share
+    leaves each task a few times, not once a text.
+    """
+
+    def compare(out: dict[str, list]) -> Iterator[pa.RecordBatch]:
+        rows, _ = _distinct(pa.table(out).sort_by([(c, "ascending") for c in ("anchor", "doc_id", "tag", "first")]))
+        row, start, hashes = _windows(rows)
+        repeated = _seen_before(hashes)
+        undecided = rows.take(pa.array(np.unique(row[~repeated])))
+        yield from undecided.append_column("until", pa.nulls(len(undecided), pa.int64())).combine_chunks().to_batches()
+        tag, first, until = _runs(rows["tag"].to_numpy()[row[repeated]], start[repeated])
+        yield _batch(anchor=tag, doc_id=tag, tag=tag, first=first, bytes=pa.nulls(len(tag), pa.binary()), until=until)
+
+    names = ("anchor", "doc_id", "tag", "first", "bytes")
+    out: dict[str, list] = {name: [] for name in names}
+    size = 0
     for batch in batches:
-        out: dict[str, list] = {"anchor": [], "doc_id": [], "tag": [], "first": [], "bytes": []}
         for doc_id, tag, text, firsts in zip(batch["doc_id"], batch["tag"], batch["text"], batch["firsts"]):
-            raw = _bytes(text)
+            raw = _unpacked(text)
             hashes, first, last = anchors(raw)
             chosen = np.flatnonzero(np.isin(first, firsts.values.to_numpy()))
             out["anchor"] += hashes[chosen].tolist()
@@ -136,12 +204,16 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out["bytes"] += [raw[a : b + LENGTH].tobytes() for a, b in zip(first[chosen], last[chosen])]
             out["doc_id"] += [doc_id.as_py()] * len(chosen)
             out["tag"] += [tag.as_py()] * len(chosen)
-        yield _batch(**out)
+            size += len(chosen) * LENGTH
+            if size > GATHERED:
+                yield from compare(out)
+                out, size = {name: [] for name in names}, 0
+    if size:
+        yield from compare(out)
 
 
 def find_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of window starts whose bytes occurred earlier, from rows sorted by
-    anchor, document and place."""
+    """Runs of bytes that occurred earlier, from rows sorted by anchor, document and place."""
     held: list[pa.RecordBatch] = []
     seen, open_anchor, last_row = np.empty(0, np.uint64), None, None
 
@@ -151,36 +223,24 @@ def find_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def compare(rows: pa.Table) -> pa.RecordBatch:
         """Compare the windows of ``rows``, and with ``seen`` those of the anchor left open."""
         nonlocal seen, open_anchor, last_row
-        # Equal rows of documents repeat their windows; they are one document.
-        keys = np.stack([rows[c].to_numpy().astype(np.int64) for c in ("anchor", "doc_id", "tag", "first")], axis=1)
-        new = np.r_[last_row is None or (keys[0] != last_row).any(), (keys[1:] != keys[:-1]).any(axis=1)]
-        last_row = keys[-1]
-        if not new.any():
-            return spans(keys[:0, 2], keys[:0, 3], keys[:0, 3])
-        rows = rows.filter(pa.array(new))
+        rows, last_row = _distinct(rows, last_row)
         anchor, tag = rows["anchor"].to_numpy(), rows["tag"].to_numpy()
-        parts = rows["bytes"].to_pylist()
-        sizes = np.array([len(p) for p in parts])
-        hashes = rolling_hashes(np.frombuffer(b"".join(parts), np.uint8), LENGTH)
-        row = np.repeat(np.arange(len(parts)), sizes - LENGTH + 1)
-        offset = np.arange(len(row)) - np.repeat(np.cumsum(sizes - LENGTH + 1) - (sizes - LENGTH + 1), sizes - LENGTH + 1)
-        hashes = hashes[np.repeat(np.cumsum(sizes) - sizes, sizes - LENGTH + 1) + offset]
-        start = rows["first"].to_numpy()[row] + offset
+        if not len(rows):
+            return spans(tag, anchor, anchor)
+        row, start, hashes = _windows(rows)
         # Rows of an anchor are in order, so the first of equal hashes is the earliest.
-        order = np.argsort(hashes, kind="stable")
-        repeated = np.zeros(len(row), bool)
-        repeated[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+        repeated = _seen_before(hashes)
         again = anchor[row] == open_anchor
         repeated[again] |= np.isin(hashes[again], seen)
         own = anchor[row] == anchor[-1]
         seen = np.union1d(hashes[own], seen if open_anchor == anchor[-1] else hashes[:0])
         open_anchor = anchor[-1]
-        row, start = row[repeated], start[repeated]
-        begins = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)][: len(row)])
-        ends = np.r_[begins[1:] - 1, len(row) - 1][: len(begins)]
-        return spans(tag[row[begins]], start[begins], start[ends] + LENGTH)
+        return spans(*_runs(tag[row[repeated]], start[repeated]))
 
     for batch in batches:
+        decided = batch.filter(batch["bytes"].is_null())
+        yield spans(*(decided[c].to_numpy() for c in ("tag", "first", "until")))
+        batch = batch.filter(batch["bytes"].is_valid())
         if len(batch):
             held.append(batch)
         if sum(b["bytes"].nbytes for b in held) > GATHERED:
@@ -194,7 +254,7 @@ def remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         removed, runs, kept = [], [], []
         for text, copy, starts, ends in zip(batch["text"], batch["is_copy"], batch["starts"], batch["ends"]):
-            raw = _bytes(text)
+            raw = _unpacked(text)
             gone = np.full(len(raw), copy.as_py() and len(raw) >= LENGTH)
             if starts.is_valid and not copy.as_py():
                 edges = np.zeros(len(raw) + 1, np.int32)
@@ -230,8 +290,9 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     # One row per text: no more places than it has.
     suspects = repeated.groupBy("tag").agg(F.collect_set("first").alias("firsts"))
     originals = texts.groupBy("tag").agg(F.min("doc_id").alias("doc_id"))
-    windows = long_texts.join(suspects.join(originals, "tag"), ["doc_id", "tag"]).mapInArrow(
-        cut_out, "anchor long, doc_id long, tag long, first long, bytes binary"
+    sent = long_texts.withColumn("text", packed("text"))
+    windows = sent.join(suspects.join(originals, "tag"), ["doc_id", "tag"]).mapInArrow(
+        cut_out, "anchor long, doc_id long, tag long, first long, bytes binary, until long"
     )
     in_order = windows.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "tag", "first")
     spans = in_order.mapInArrow(find_earlier, "tag long, start int, end int")
@@ -240,6 +301,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     plan.write.parquet(f"{folder}/spans")
     return (
         texts.withColumn("n_bytes", F.length("text").cast("long"))
+        .withColumn("text", packed("text"))
         .join(spark.read.schema(plan.schema).parquet(f"{folder}/spans"), "tag")
         .select("doc_id", "n_bytes", "text", (F.col("doc_id") != F.col("original")).alias("is_copy"), "starts", "ends")
         .mapInArrow(remove_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
