@@ -1,7 +1,7 @@
 """Finding credentials in texts, with a random forest that removes false positives.
 
-A candidate is a long run of key-like characters with a digit.  Most are not
-secrets (card numbers, host names, file names), so a forest decides from the
+A candidate is a long run of key-like characters.  Most are not
+secrets (long words, card numbers, host names, file names), so a forest decides from the
 candidate's length, how its characters alternate, how much of it is made of
 dictionary words, the path of its document and the words around it.
 """
@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 CANDIDATE = r"[A-Za-z0-9+/=_.\-]{16,}"
 SPACES = r"[ \t\n\x0B\f\r]+"
-# Names to which credentials are assigned; they label findings when nobody has.
+# Parts of a word like {"api_key":"..."}: key-like runs, which may end in = signs, and separators.
+PART = r"[A-Za-z0-9+/_.\-]+(?:=++(?![\x22'\\]*[A-Za-z0-9+/_.\-]))?|[=:]+"
+# Names to which credentials are assigned, and headers that hold them; they label findings when nobody has.
 SECRET_NAME = r"(?i)^\W*(?:[\w\-]*(?:token|secret|passw(?:or)?d|api_?key|access_?key|private_?key))\W*$"
+SECRET_HEADER = r"(?i)authorization\W+(?:bearer|basic|token)\W*$"
 SAMPLE = 20_000  # labelled findings the forest is fitted on
 DICTIONARY = 300  # words
 MASK = "<secret>"
@@ -34,27 +37,28 @@ def findings(documents: DataFrame, path: str = "source") -> DataFrame:
     Null and empty texts have none.  Repeated rows repeat their findings.
     """
     words = F.split("text", SPACES)
-    # Only texts with a digit are split.
-    split = documents.where(F.col("text").rlike("[0-9]")).select(
+    # Only texts with a long enough run are split.
+    split = documents.where(F.col("text").rlike(CANDIDATE)).select(
         "doc_id", F.xxhash64("doc_id", "text").alias("text_key"), F.col(path).cast("string").alias("path"), words.alias("words")
     )
-    holds = lambda i: (F.length(F.get("words", i)) >= 16) & F.get("words", i).rlike(CANDIDATE) & F.get("words", i).rlike("[0-9]")
-    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), holds)
-    placed = split.withColumn("word_no", F.explode(at))
+    holds = lambda i: (F.length(F.get("words", i)) >= 16) & F.get("words", i).rlike(CANDIDATE)
+    placed = split.withColumn("word_no", F.explode(F.filter(F.sequence(F.lit(0), F.size("words") - 1), holds)))
     near = lambda step: F.coalesce(F.get("words", F.col("word_no") + step), F.lit(""))
-    return (
-        placed.withColumn("candidate", F.explode(F.regexp_extract_all(near(0), F.lit(CANDIDATE), F.lit(0))))
-        .where(F.col("candidate").rlike("[0-9]"))
-        .select("doc_id", "text_key", "word_no", "candidate", "path", F.array(near(-2), near(-1)).alias("before"), near(1).alias("after"))
+    parts = F.regexp_extract_all(near(0), F.lit(PART), F.lit(0))
+    # What stands around a candidate may be in the same word.
+    around = placed.select("*", F.concat(F.array(near(-2), near(-1)), parts, F.array(near(1))).alias("around"))
+    inner = around.select("*", F.posexplode(F.slice("around", F.lit(3), F.size("around") - 3)).alias("at", "candidate"))
+    return inner.where((F.length("candidate") >= 16) & F.col("candidate").rlike("[A-Za-z0-9]")).select(
+        "doc_id", "text_key", "word_no", "candidate", "path", F.slice("around", F.col("at") + 1, F.lit(2)).alias("before"), F.get("around", F.col("at") + 3).alias("after")
     )
 
 
 def labelled_by_name(found: DataFrame) -> DataFrame:
     """Findings with ``label`` 1 if they are assigned to the name of a credential
-    (``token = ...``), else 0: a start where no findings were reviewed by hand."""
-    assigned = (F.get("before", F.lit(1)).isin("=", ":", ":=") & F.get("before", F.lit(0)).rlike(SECRET_NAME)) | F.get(
-        "before", F.lit(1)
-    ).rlike(SECRET_NAME)
+    (``token = ...``, ``"password":"..."``) or stand in a header for one, else 0: a start
+    where no findings were reviewed by hand."""
+    last, name = F.get("before", F.lit(1)), F.get("before", F.lit(0))
+    assigned = (last.isin("=", ":", ":=") & name.rlike(SECRET_NAME)) | last.rlike(SECRET_NAME) | F.concat_ws(" ", "before").rlike(SECRET_HEADER)
     return found.withColumn("label", F.coalesce(assigned, F.lit(False)).cast("double"))
 
 
@@ -148,18 +152,20 @@ def scan(documents: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
 
 
 def masked(documents: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """Documents with every secret in ``text`` replaced by a mask; all rows stay.
+    """Documents with every secret in ``text`` replaced by a mask; all rows and columns stay.
 
-    Only texts with a digit can hold a candidate, so only these are joined to
+    Longer secrets are replaced first, as a shorter one may be a part of them.  Only
+    texts with a long enough run can hold a candidate, so only these are joined to
     the findings.
     """
-    secrets = scan(documents, labelled).where("is_secret").groupBy("text_key").agg(F.array_sort(F.collect_set("candidate")).alias("secrets"))
-    may_hold = F.coalesce(F.col("text").rlike("[0-9]"), F.lit(False))
-    key = F.xxhash64("doc_id", "text")
-    clean = F.aggregate("secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
-    joined = documents.where(may_hold).join(secrets, key == F.col("text_key"), "left")
-    replaced = joined.withColumn("text", F.when(F.col("secrets").isNull(), F.col("text")).otherwise(clean))
-    return documents.where(~may_hold).unionByName(replaced.select(*documents.columns))
+    longest_first = F.array_sort(F.collect_set(F.struct((-F.length("candidate")).alias("order"), "candidate")))
+    secrets = scan(documents, labelled).where("is_secret").groupBy("text_key").agg(longest_first.alias("secrets"))
+    may_hold = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
+    rows = documents.where(may_hold).select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("text_key"))
+    clean = F.aggregate("secrets.candidate", F.col("row.text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
+    text = F.when(F.col("secrets").isNull(), F.col("row.text")).otherwise(clean)
+    replaced = rows.join(secrets, "text_key", "left").select(F.col("row").withField("text", text).alias("row"))
+    return documents.where(~may_hold).unionByName(replaced.select("row.*"))
 
 
 def secret_findings(spark, base_dir: str) -> DataFrame:
