@@ -156,7 +156,7 @@ def without_common_lines(documents: DataFrame) -> DataFrame:
 
     shards = max(-(-shared.count() // SHARD), 1)
     shard = F.pmod("line", F.lit(shards)).alias("shard")
-    tasks = -(-spark.sparkContext.defaultParallelism // shards)
+    tasks = -(-max(4 * spark.sparkContext.defaultParallelism, lines.count() // PROBES) // shards)
     copies = shared.groupBy(shard).agg((F.floor(F.sum("documents") / PROBES) + tasks).alias("copies"))
     part = (F.col("shard") + F.col("copy") * shards).alias("part")
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy")

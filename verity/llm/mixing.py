@@ -126,15 +126,14 @@ def mixed(
         .select("key", F.coalesce("last", "below").alias("cut"))
     )
     plan = targets.join(cuts, "key", "left").select(
-        F.col("key").alias("mixed_key"), "source_size", "target", "whole", F.coalesce("cut", F.lit(-1.0)).alias("cut")
+        "key", "source_size", "target", "whole", F.coalesce("cut", F.lit(-1.0)).alias("cut")
     )
-    chosen = (F.col("size") > 0) & (F.col("mixing_rank") <= F.col("cut"))
+    chosen = (F.col("size") > 0) & (F.col("rank") <= F.col("cut"))
+    others = [c for c in documents.columns if c not in ("size", "source_size", "target", "copies")]
     return (
-        sized.drop("source_size", "target", "copies")
-        .withColumn("mixing_rank", place)
-        .join(table(plan, "plan"), key == F.col("mixed_key"))
-        .withColumn("copies", F.col("whole") + chosen.cast("long"))
-        .drop("mixed_key", "whole", "cut", "mixing_rank")
+        sized.select(F.struct(*others).alias("row"), "size", key.alias("key"), place.alias("rank"))
+        .join(table(plan, "plan"), "key")
+        .select("row.*", "size", "source_size", "target", (F.col("whole") + chosen.cast("long")).alias("copies"))
     )
 
 
