@@ -67,6 +67,21 @@ def test_quality_measures_and_verdicts(spark, sf001):
     assert quality.judge_documents(docs, labels).where("kept").count() == 0
 
 
+def test_lines_of_one_document_get_both_labels(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    field = quality.fit_line_field(documents, labels)
+    texts = documents.join(labels, "doc_id").orderBy("doc_id").select("quality", "text").collect()
+    good, bad = ([line.encode() for t in texts if t.quality == q for line in (t.text or "").split("\n") if line.strip()][:400] for q in (1, 0))
+    right = []
+    for at in range(0, min(len(good), len(bad)) - 20, 20):
+        mixed = good[at : at + 10] + bad[at : at + 20] + good[at + 10 : at + 20]
+        found = field.decode(quality.line_features(mixed))
+        right.append(np.mean(np.array(found) == [1] * 10 + [0] * 20 + [1] * 10))
+        assert len(right) > 3 or set(found) == {0, 1}
+    assert np.mean(right) > 0.8
+
+
 def test_held_out_languages(spark, sf001):
     found = language.predicted_languages(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98

@@ -23,7 +23,8 @@ MAX_REPEATED = 0.2  # share of words in repeated windows
 WINDOW = 5
 CONTENT_SHARE = 0.5
 SAMPLE_DOCUMENTS = 1000  # labelled documents the field is fitted on
-SAMPLE_LINES = 32  # lines of each that are used for fitting
+RUN = 32  # lines in a sequence to fit on
+SURE = 2.0  # log odds from which a line's own label counts, whatever its document's
 
 # Categories of each line feature; see line_features.
 LEVELS = 8
@@ -76,26 +77,27 @@ class LineField:
     def scores(self, features: np.ndarray) -> np.ndarray:
         return self.emit[np.arange(FEATURES), features].sum(axis=1)
 
-    def fit(self, sequences: list[tuple[np.ndarray, int]], rounds: int = 60, rate: float = 1.0) -> LineField:
+    def fit(self, sequences: list[tuple[np.ndarray, np.ndarray]], rounds: int = 60, rate: float = 1.0) -> LineField:
         """Maximum likelihood by gradient ascent with forward-backward expectations.
 
-        Each sequence comes with the label of its lines.  Without both labels
+        Each sequence comes with the labels of its lines.  Without both labels
         there is nothing to tell apart and all weights stay zero.
         """
         sequences = [s for s in sequences if len(s[0])]
-        if len({label for _, label in sequences}) < 2:
+        content = sum(int(labels.sum()) for _, labels in sequences)
+        if not 0 < content < sum(len(labels) for _, labels in sequences):
             return self
         longest = max(len(f) for f, _ in sequences)
         x = np.zeros((len(sequences), longest, FEATURES), np.int8)
         there = np.zeros((len(sequences), longest), bool)
-        for i, (f, _) in enumerate(sequences):
-            x[i, : len(f)], there[i, : len(f)] = f, True
-        y = np.array([label for _, label in sequences])
-        # Both labels weigh the same, however many documents carry each.
-        weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
+        y = np.zeros((len(sequences), longest), np.int8)
+        for i, (f, labels) in enumerate(sequences):
+            x[i, : len(f)], there[i, : len(f)], y[i, : len(f)] = f, True, labels
+        # Both labels weigh the same, however many lines carry each.
+        share = (y * there).sum(axis=1) / there.sum(axis=1)
+        weight = share * 0.5 / share.sum() + (1 - share) * 0.5 / (1 - share).sum()
         weight /= there.sum(axis=1).mean()
-        truth = np.zeros((*there.shape, 2))
-        truth[np.arange(len(y)), :, y] = 1
+        truth = np.eye(2)[y] * there[..., None]
         pairs = there[:, 1:] & there[:, :-1]
         for _ in range(rounds):
             e = self.emit[np.arange(FEATURES), x].sum(axis=2) * there[..., None]
@@ -118,6 +120,22 @@ class LineField:
             self.step += rate * (observed - expected)
         return self
 
+    def learn(self, documents: list[tuple[np.ndarray, int]]) -> LineField:
+        """Fit on documents that are labelled as a whole.
+
+        A first field looks at each line by itself.  Where it is sure, the line takes the
+        label it gives, else that of the document.  So the chain learns how often
+        content and boilerplate really follow each other.
+        """
+        every = [(f[i : i + 1], np.array([label])) for f, label in documents for i in range(len(f))]
+        alone = LineField().fit(every)
+        sequences = []
+        for f, label in documents:
+            odds = alone.scores(f) @ [-1, 1]
+            labels = np.where(np.abs(odds) > SURE, odds > 0, label == 1).astype(np.int8)
+            sequences += [(f[i : i + RUN], labels[i : i + RUN]) for i in range(0, len(f), RUN)]
+        return self.fit(sequences)
+
     def decode(self, features: np.ndarray) -> list[int]:
         """Most likely labels (Viterbi); a tie means content."""
         (a, b), (c, d) = self.step.tolist()
@@ -187,9 +205,8 @@ def measured(text: Column, field: LineField) -> Column:
 def fit_line_field(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LineField:
     """Fit the field on at most ``sample`` documents with a ``quality`` of 0 or 1.
 
-    All lines of a document take its label.  The sample is the same on every
-    run: the ids with the smallest hashes.  Only line features reach the driver,
-    of at most SAMPLE_LINES lines a document.
+    The sample is the same on every run: the ids with the smallest hashes.  Only the
+    features of its lines reach the driver, nine bytes each.
     """
     chosen = (
         labels.where("quality in (0, 1) and doc_id is not null")
@@ -201,7 +218,7 @@ def fit_line_field(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
 
     @F.arrow_udf("binary")
     def features(batch: pa.Array) -> pa.Array:
-        kept = ([x for x in (t.as_py() or "").encode().split(b"\n") if x.strip(WHITE)][:SAMPLE_LINES] for t in batch)
+        kept = ([x for x in (t.as_py() or "").encode().split(b"\n") if x.strip(WHITE)] for t in batch)
         return pa.array([line_features(lines).tobytes() for lines in kept], pa.binary())
 
     rows = (
@@ -212,7 +229,7 @@ def fit_line_field(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
         .orderBy("doc_id")
         .collect()
     )
-    return LineField().fit([(np.frombuffer(r.features, np.int8).reshape(-1, FEATURES), r.quality) for r in rows])
+    return LineField().learn([(np.frombuffer(r.features, np.int8).reshape(-1, FEATURES), r.quality) for r in rows])
 
 
 def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
