@@ -100,6 +100,36 @@ def test_main_text_leaves_out_everything_else(spark, wrapped):
     assert got == [(i, f"Head & line\nOne two three\nFour{i}") for i in range(4)] + [(9, ""), (9, "")]
 
 
+LAYOUTS = {
+    "wrapper": ('<div class="site has-sidebar"><div class="sidebar">links</div><article>{}</article></div>', "h p{} q"),
+    "open comments": ('<article class="post comments-open">{}</article><div class="comments"><article class="comment">nice</article></div>', "h p{} q"),
+    "page-wide form": ('<form action="/"><div class="menu">go</div><div class="text">{}</div></form>', "h p{} q"),
+    "share price": ('<article>{}<section class="share-price">up 3 %</section><div class="share-buttons">tweet</div></article>', "h p{} q up 3 %"),
+    "intro and body": ('<div class="top-nav">x</div><div class="post"><div class="intro">first</div><div class="text">{}</div></div>', "first h p{} q"),
+    "equal sections": ('<div class="post"><section>one</section><section>{}</section></div><div class="author-widget">me</div>', "one h p{} q"),
+}
+
+
+@pytest.mark.parametrize("n_pages", [1, 5])
+def test_main_text_of_common_layouts(spark, n_pages):
+    article = "<h1>h</h1><p>p{}</p><p>q"
+    rows = [
+        (i, f"https://{name.replace(' ', '-')}.example/{i}", f"<body>{page.format(article.format(i))}<footer>f</footer></body>", name, "x")
+        for name, (page, _) in LAYOUTS.items()
+        for i in range(n_pages)
+    ]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string, host string, blocks string")
+    got = {(r.host, r.page_id): " ".join(r.main_text.split("\n")) for r in main_text.extract(pages).collect()}
+    assert got == {(name, i): text.format(i) for name, (_, text) in LAYOUTS.items() for i in range(n_pages)}
+
+
+def test_the_template_leaves_out_what_stands_beside_the_main_part(spark):
+    page = '<body><div class="shell"><div class="story"><p>{}</p></div><div class="tagline">Our motto</div></div></body>'
+    rows = [(i, "https://a.example/x", page.format(f"A long enough story number {i}. " * 60)) for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    assert all("motto" not in r.main_text and "story" in r.main_text for r in main_text.extract(pages).collect())
+
+
 def test_secrets_are_masked_and_other_rows_stay(spark, sf001):
     # Made-up credentials.
     hexes = [f"{random.Random(i).getrandbits(160):040x}" for i in range(30)]
