@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import diff, duckdb_with_tables, rows_of_duckdb, rows_of_spark
-from verity.plans import corpus, feed, features, models, requests, streams, text
+from verity.plans import corpus, feed, features, models, phrases, requests, selection, streams, text
 
 JOBS = {
     "labelled_corpus": (corpus.labelled_corpus, corpus.LABELLED_CORPUS_SQL),
@@ -62,6 +62,8 @@ JOBS = {
     "viral_request_texts": (requests.viral_request_texts, requests.VIRAL_REQUEST_TEXTS_SQL),
     "explain_request_verdicts": (requests.explain_request_verdicts, requests.EXPLAIN_REQUEST_VERDICTS_SQL),
     "train_on_cleaned_text": (models.train_on_cleaned_text, models.TRAIN_ON_CLEANED_TEXT_SQL),
+    "train_with_phrases": (phrases.train_with_phrases, phrases.TRAIN_WITH_PHRASES_SQL),
+    "choose_flag_threshold": (selection.choose_flag_threshold, selection.CHOOSE_FLAG_THRESHOLD_SQL),
     "temporal_backtest": (models.temporal_backtest, models.TEMPORAL_BACKTEST_SQL),
     "request_background": (requests.request_background, requests.REQUEST_BACKGROUND_SQL),
     "subject_drift": (requests.subject_drift, requests.SUBJECT_DRIFT_SQL),

@@ -11,7 +11,7 @@ from verity.operators.corpus import fold
 from verity.operators.features import FeatureParams
 from verity.operators.models import fit_variants, score
 from verity.plans.articles import load_split_corpus
-from verity.plans.selection import select_nb_model
+from verity.plans.selection import choose_flag_threshold, lowest_threshold, select_nb_model
 from verity.sources.models import load_model, model_exists
 
 
@@ -54,3 +54,28 @@ def test_roots_of_chains_circles_and_stars(spark):
     table = spark.createDataFrame(list(parent.items()), "status_id long, reposted_id long")
     assert {r.status_id: (r.root, r.steps) for r in repost_roots(table).collect()} == want
     assert repost_roots(table.limit(0)).count() == 0
+
+
+def test_threshold_is_the_lowest_with_few_false_alarms(spark):
+    rnd = random.Random(4)
+    for share in (0.0, 0.05, 0.3, 1.0):
+        rows = [(rnd.randint(0, 1), round(rnd.random(), 1)) for _ in range(60)]
+        real = [p for target, p in rows if target == 0]
+        fine = [p for _, p in rows if sum(x >= p for x in real) / len(real) <= share]
+        table = spark.createDataFrame(rows, "target int, p double")
+        assert lowest_threshold(table, share) == min(fine, default=None)
+
+
+def test_no_threshold_where_a_real_article_scores_highest(spark):
+    table = spark.createDataFrame([(0, 0.9), (1, 0.9), (1, 0.2)], "target int, p double")
+    assert lowest_threshold(table, 0.05) is None
+
+
+def test_saved_threshold_and_shares_match_the_flags(spark, sf001, scratch):
+    rows = choose_flag_threshold(spark, sf001, 0.3, out_dir=f"{scratch}/out").collect()
+    threshold = spark.read.parquet(f"{scratch}/out/threshold").first().threshold
+    assert all(r.flagged == (threshold is not None and round(r.p_positive, 6) >= threshold) for r in rows)
+    for r in spark.read.parquet(f"{scratch}/out/shares").collect():
+        flags = [x.flagged for x in rows if x.target == r.target]
+        assert r.articles == len(flags) and abs(r.flagged - sum(flags) / len(flags)) < 1e-12
+    assert model_exists(spark, f"{scratch}/out/NaiveBayes")

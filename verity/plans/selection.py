@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verity.concurrency import map_concurrently
@@ -15,6 +16,7 @@ from verity.operators.corpus import fold
 from verity.operators.features import FeatureParams, fit_features
 from verity.operators.models import classifier, feature_table, fit_variants, score, variant
 from verity.plans.articles import load_split_corpus
+from verity.plans.sql_common import CORPUS_CTE, NAIVE_BAYES_CTES, SPLIT_CTE, feature_ctes, naive_bayes_prefix
 from verity.session import fresh_folder
 from verity.sources.models import save_model
 
@@ -88,3 +90,75 @@ def select_nb_model(
     ]
     schema = "variant string, vocab_size int, correct bigint, cv_accuracy double, chosen boolean, test_accuracy double"
     return spark.createDataFrame(rows, schema)
+
+
+def lowest_threshold(scores: DataFrame, max_false_alarms: float) -> float | None:
+    """The lowest ``p`` that at most a share of ``max_false_alarms`` of the real articles
+    (``target`` 0) reach or exceed; None if there is none.
+
+    ``p`` is rounded to 6 decimals, so at most 1,000,001 values are put in order,
+    however many articles there are.
+    """
+    values = scores.groupBy("p").agg(F.count_if(F.col("target") == 0).alias("real"))
+    reached = F.sum("real").over(Window.orderBy(F.desc("p")))
+    everyone = F.sum("real").over(Window.partitionBy())
+    alarms = values.select("p", reached.alias("reached"), everyone.alias("everyone"))
+    return alarms.where(F.col("reached") / F.col("everyone") <= max_false_alarms).agg(F.min("p")).first()[0]
+
+
+def choose_flag_threshold(
+    spark: SparkSession, base_dir: str, max_false_alarms: float = 0.05, folds: int = 3, out_dir: str | None = None
+) -> DataFrame:
+    """Held-out articles flagged once text-only naive Bayes is sure enough.
+
+    The threshold comes from training articles alone, each scored by a model fitted
+    on the other folds; without a possible threshold nothing is flagged.  ``out_dir``
+    (a new folder under the checkpoint root when not given) gets the saved model, the
+    table ``threshold`` and the table ``shares``: how many real and fake held-out
+    articles there are and which share of them is flagged.
+    """
+    out_dir = out_dir or fresh_folder(spark, "choose_flag_threshold")
+    corpus = load_split_corpus(spark, base_dir, materialize=True)
+    train = corpus.where("is_train").withColumn("fold", fold("id", folds))
+    rounded = F.round("p_positive", 6)
+
+    def fold_scores(number: int) -> DataFrame:
+        others = train.withColumn("is_train", F.col("fold") != number)
+        model = fit_variants(others, ["nb_simple"]).models["nb_simple"]
+        return score(model, others.where("not is_train")).select("target", rounded.alias("p"))
+
+    by_fold = map_concurrently(fold_scores, range(folds))
+    threshold = lowest_threshold(reduce(DataFrame.unionByName, by_fold.values()), max_false_alarms)
+
+    model = fit_variants(corpus, ["nb_simple"]).models["nb_simple"]
+    save_model(model, f"{out_dir}/{variant('nb_simple').folder}")
+    chosen = spark.createDataFrame([(threshold, max_false_alarms)], "threshold double, max_false_alarms double")
+    chosen.coalesce(1).write.parquet(f"{out_dir}/threshold")
+    flagged = F.coalesce(rounded >= F.lit(threshold).cast("double"), F.lit(False))
+    verdicts = score(model, corpus.where("not is_train")).select("id", "target", "p_positive", flagged.alias("flagged"))
+    shares = verdicts.groupBy("target").agg(F.count("*").alias("articles"), F.avg(F.col("flagged").cast("int")).alias("flagged"))
+    shares.coalesce(1).write.parquet(f"{out_dir}/shares")
+    return verdicts
+
+
+def _fold_scores_sql(number: int) -> str:
+    """Training articles of one fold, scored by naive Bayes of the others."""
+    features, _ = feature_ctes(("text",), False, {"text": 3})
+    folds = f"""split AS (
+  SELECT * REPLACE (('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT // 100 % 3 <> {number} AS is_train)
+  FROM parts WHERE is_train
+),
+n_train AS (SELECT count(*) AS n FROM split WHERE is_train)"""
+    parts = SPLIT_CTE.split(",\nn_train")[0].replace("split AS", "parts AS")
+    ctes = ",\n".join([CORPUS_CTE, parts, folds, *features, *NAIVE_BAYES_CTES])
+    return f"(WITH {ctes} SELECT target, round(p_positive, 6) AS p FROM verdicts WHERE NOT is_train)"
+
+
+CHOOSE_FLAG_THRESHOLD_SQL = f"""WITH scores AS ({" UNION ALL ".join(_fold_scores_sql(k) for k in range(3))}),
+threshold AS (
+  SELECT min(p) AS p FROM (
+    SELECT p, sum(count(*) FILTER (WHERE target = 0)) OVER (ORDER BY p DESC) AS reached FROM scores GROUP BY p
+  ) WHERE reached / (SELECT count(*) FROM scores WHERE target = 0) <= 0.05
+),
+final AS ({naive_bayes_prefix(("text",), False)} SELECT * FROM verdicts WHERE NOT is_train)
+SELECT f.id, f.target, f.p_positive, coalesce(round(f.p_positive, 6) >= t.p, false) AS flagged FROM final f, threshold t"""
