@@ -218,7 +218,10 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, toleranc
     sketch.write.parquet(f"{folder}/sketches")
     sketches = spark.read.schema(sketch.schema).parquet(f"{folder}/sketches")
 
-    classes = sketches.groupBy("digest").agg(F.min("doc_id").alias("text_id"))
+    # Written first: Spark splits the copies of a frequent text over several tasks only
+    # where neither side of a join is aggregated in the same stage.
+    sketches.groupBy("digest").agg(F.min("doc_id").alias("text_id")).write.parquet(f"{folder}/classes")
+    classes = spark.read.schema("digest binary, text_id long").parquet(f"{folder}/classes")
     texts_of = sketches.select("doc_id", "digest").join(classes, "digest")
     one_each = classes.withColumnRenamed("text_id", "doc_id")
     kept = sketches.join(one_each, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
