@@ -273,15 +273,15 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, toleranc
     ties = texts_of.where("doc_id <> text_id").select(F.col("doc_id").alias("a"), F.col("text_id").alias("b"))
     several = texts_of.groupBy("doc_id").agg(F.count_distinct("text_id").alias("n")).where("n > 1").select(F.col("doc_id").alias("a"))
     reached = connected_components(links.select("a", "b").unionByName(ties.join(several, "a", "left_semi")))
-    return (
-        texts_of.join(counts, "text_id", "left")
-        .join(reached.withColumnRenamed("node", "text_id"), "text_id", "left")
-        .select(
-            "doc_id",
-            "text_id",
-            F.coalesce("component", "text_id").alias("class_id"),
-            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        )
+    # Written first for the same reason as the classes.
+    about = counts.join(reached.withColumnRenamed("node", "text_id"), "text_id", "full")
+    about.write.parquet(f"{folder}/linked")
+    known = spark.read.schema(about.schema).parquet(f"{folder}/linked")
+    return texts_of.join(known, "text_id", "left").select(
+        "doc_id",
+        "text_id",
+        F.coalesce("component", "text_id").alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
     )
 
 
