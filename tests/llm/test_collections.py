@@ -38,13 +38,8 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch):
     assert got[901].class_id == 900 and got[903].class_id == 902 and got[902].class_id == 902
 
 
-def test_repeats_against_a_search_of_every_string(spark):
-    rnd = random.Random(3)
-    base = ["".join(rnd.choices("abcé \n", k=600)) for _ in range(4)]
-    docs = [(0, None), (1, ""), (2, "a" * 99), (3, "a" * 350), (4, "ab" * 300), (5, "ab" * 300)]
-    for i in range(6, 150):
-        starts = [rnd.randint(0, 500) for _ in range(rnd.randint(1, 4))]
-        docs.append((i, "".join(rnd.choice(base)[a : a + rnd.choice([60, 99, 100, 101, 170, 250])] + rnd.choice(["", "x"]) for a in starts)))
+def _searched(docs: list[tuple[int, str | None]]) -> dict:
+    """What is left of each text, and the bytes and runs removed, by a search of every string."""
     seen: set[bytes] = set()
     want = {}
     for i, text in docs:
@@ -54,9 +49,34 @@ def test_repeats_against_a_search_of_every_string(spark):
             if raw[p : p + 100] in seen:
                 gone[p : p + 100] = b"\1" * 100
             seen.add(raw[p : p + 100])
-        want[i] = bytes(x for x, g in zip(raw, gone) if not g), sum(gone)
+        want[i] = bytes(x for x, g in zip(raw, gone) if not g), sum(gone), len(gone.replace(b"\0", b" ").split())
+    return want
+
+
+def _without_repeats(spark, docs: list[tuple[int, str | None]]) -> dict:
     table = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
-    assert {r.doc_id: (bytes(r.kept), r.n_removed) for r in repeats.without_repeats(table).collect()} == want
+    return {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in repeats.without_repeats(table).collect()}
+
+
+def test_repeats_against_a_search_of_every_string(spark):
+    rnd = random.Random(3)
+    base = ["".join(rnd.choices("abcé \n", k=600)) for _ in range(4)]
+    docs = [(0, None), (1, ""), (2, "a" * 99), (3, "a" * 350), (4, "ab" * 300), (5, "ab" * 300)]
+    for i in range(6, 150):
+        starts = [rnd.randint(0, 500) for _ in range(rnd.randint(1, 4))]
+        docs.append((i, "".join(rnd.choice(base)[a : a + rnd.choice([60, 99, 100, 101, 170, 250])] + rnd.choice(["", "x"]) for a in starts)))
+    assert _without_repeats(spark, docs) == _searched(docs)
+
+
+def test_repeats_around_a_frequent_phrase(spark):
+    rnd = random.Random(8)
+    letters = lambda n: "".join(rnd.choices("abcdefgh ", k=n))
+    phrase, before, after = letters(70), [letters(60) for _ in range(30)], [letters(60) for _ in range(30)]
+    docs = [(i, rnd.choice([letters(60), *before]) + phrase + rnd.choice([letters(60), *after])) for i in range(600)]
+    docs += [(i, letters(60) + phrase + letters(60)) for i in range(600, 900)]
+    want = _searched(docs)
+    assert 0 < sum(removed > 0 for _, removed, _ in want.values()) < 600
+    assert _without_repeats(spark, docs) == want
 
 
 def test_mix_reaches_targets(spark):

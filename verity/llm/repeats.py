@@ -10,7 +10,10 @@ compared where an anchor occurs more than once:
 3. the bytes around the others meet by anchor, in order of documents, and each
    window there that came earlier is found by its hash.
 
-Tasks stream over sorted rows, so a passage that all documents share is no problem.
+No task gets all places of a frequent anchor.  Tasks settle among their own rows what
+they can, so a passage that all documents share leaves each a few times.  A phrase in
+ever new surroundings can't be settled that way: the windows around it meet by their
+own hash instead of their anchor.
 """
 
 from __future__ import annotations
@@ -20,8 +23,9 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +36,8 @@ ANCHOR = 32  # bytes of an anchor
 SPAN = LENGTH - ANCHOR + 1  # anchors in a window
 PIECE = 1 << 20  # bytes of a text that are looked at together
 GATHERED = 1 << 20  # bytes of windows that a task compares together
+FREQUENT = 16  # places among those from which the windows of an anchor meet by their own hash
+_LEAST = -(2**63)
 _BASE, _MIX = 0xD1342543DE82EF95, np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,25 +109,36 @@ def _batch(**columns) -> pa.RecordBatch:
 
 
 def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of anchors: the text's ``tag`` and the ``first`` window start.
+
+    Two places of an anchor tell all others that it is repeated.  So the third and later
+    ones in a batch are ``settled``, and have the tag as their anchor to go elsewhere.
+    """
     for batch in batches:
         found = [anchors(_bytes(text))[:2] for text in batch["text"]]
         times = [len(hashes) for hashes, _ in found]
-        if sum(times):
-            yield _batch(
-                anchor=np.concatenate([x[0] for x in found]),
-                tag=np.repeat(batch["tag"].to_numpy(), times),
-                first=np.concatenate([x[1] for x in found]).astype(np.int32),
-            )
+        if not sum(times):
+            continue
+        anchor, first = (np.concatenate(column) for column in zip(*found))
+        tag = np.repeat(batch["tag"].to_numpy(), times)
+        order = np.lexsort((first, tag, anchor))
+        anchor, tag, first = anchor[order], tag[order], first[order]
+        new = np.r_[True, (anchor[1:] != anchor[:-1]) | (tag[1:] != tag[:-1]) | (first[1:] != first[:-1])]
+        anchor, tag, first = anchor[new], tag[new], first[new]
+        settled = np.r_[False, False, anchor[2:] == anchor[:-2]][: len(anchor)]
+        yield _batch(anchor=np.where(settled, tag, anchor), tag=tag, first=first.astype(np.int32), settled=settled)
 
 
 def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by all columns, those whose anchor occurs at several places.
+    """Of rows sorted by anchor and place, the places whose anchor occurs at several.
 
     Equal rows come from copies of one text and are one place.
     """
     names = ("anchor", "tag", "first")
     held, repeated = np.empty((0, 3), np.int64), False  # the last row, and whether it shares its anchor with one before
     for batch in batches:
+        yield batch.filter(batch["settled"]).select(["tag", "first"])
+        batch = batch.filter(pc.invert(batch["settled"]))
         rows = np.concatenate([held, np.stack([batch[c].to_numpy().astype(np.int64) for c in names], axis=1)])
         if not len(rows):
             continue
@@ -130,10 +147,10 @@ def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         kept = np.r_[repeated, same] | np.r_[same, False]
         done = rows[:-1][kept[:-1]]
         if len(done):
-            yield _batch(anchor=done[:, 0], tag=done[:, 1], first=done[:, 2].astype(np.int32))
+            yield _batch(tag=done[:, 1], first=done[:, 2].astype(np.int32))
         held, repeated = rows[-1:], bool(kept[-1])
     if repeated:
-        yield _batch(anchor=held[:, 0], tag=held[:, 1], first=held[:, 2].astype(np.int32))
+        yield _batch(tag=held[:, 1], first=held[:, 2].astype(np.int32))
 
 
 def _distinct(rows: pa.Table, before: np.ndarray | None = None) -> tuple[pa.Table, np.ndarray]:
@@ -180,16 +197,31 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, only the first has to meet those of other tasks.  The others come out as
     spans, with ``until`` instead of ``bytes``.  So a passage that many texts share
     leaves each task a few times, not once a text.
+
+    Rows of an anchor that is still frequent then are ``spread``: they have the tag as
+    their anchor to go elsewhere.  One row without bytes tells the anchor's other rows,
+    before which it sorts.
     """
 
+    def without_bytes(anchor: np.ndarray, tag: np.ndarray, first: np.ndarray, until: np.ndarray | pa.Array, spread: bool) -> pa.RecordBatch:
+        none = pa.nulls(len(tag), pa.binary())
+        return _batch(anchor=anchor, doc_id=tag, tag=tag, first=first, bytes=none, until=until, spread=np.full(len(tag), spread))
+
     def compare(out: dict[str, list]) -> Iterator[pa.RecordBatch]:
         rows, _ = _distinct(pa.table(out).sort_by([(c, "ascending") for c in ("anchor", "doc_id", "tag", "first")]))
         row, start, hashes = _windows(rows)
         repeated = _seen_before(hashes)
         undecided = rows.take(pa.array(np.unique(row[~repeated])))
-        yield from undecided.append_column("until", pa.nulls(len(undecided), pa.int64())).combine_chunks().to_batches()
+        anchor, tag = undecided["anchor"].to_numpy(), undecided["tag"].to_numpy()
+        found, places, times = np.unique(anchor, return_inverse=True, return_counts=True)
+        frequent, spread = found[times >= FREQUENT], times[places] >= FREQUENT
+        undecided = undecided.set_column(0, "anchor", pa.array(np.where(spread, tag, anchor)))
+        undecided = undecided.append_column("until", pa.nulls(len(undecided), pa.int64())).append_column("spread", pa.array(spread))
+        yield from undecided.combine_chunks().to_batches()
+        least = np.full(len(frequent), _LEAST)
+        yield without_bytes(frequent, least, np.full(len(frequent), -1), pa.nulls(len(frequent), pa.int64()), spread=True)
         tag, first, until = _runs(rows["tag"].to_numpy()[row[repeated]], start[repeated])
-        yield _batch(anchor=tag, doc_id=tag, tag=tag, first=first, bytes=pa.nulls(len(tag), pa.binary()), until=until)
+        yield without_bytes(tag, tag, first, until, spread=False)
 
     names = ("anchor", "doc_id", "tag", "first", "bytes")
     out: dict[str, list] = {name: [] for name in names}
@@ -213,41 +245,60 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def find_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of bytes that occurred earlier, from rows sorted by anchor, document and place."""
+    """Runs of bytes that occurred earlier, from rows sorted by anchor, document and place.
+
+    Windows of frequent anchors come out one by one, with their ``hash`` and ``doc_id``,
+    whether they occurred earlier or not.
+    """
     held: list[pa.RecordBatch] = []
-    seen, open_anchor, last_row = np.empty(0, np.uint64), None, None
+    seen, open_anchor, open_frequent, last_row = np.empty(0, np.uint64), None, False, None
 
     def spans(tag: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-        return _batch(tag=tag, start=start.astype(np.int32), end=end.astype(np.int32))
+        none = pa.nulls(len(tag), pa.int64())
+        return _batch(hash=none, doc_id=none, tag=tag, start=start.astype(np.int32), end=end.astype(np.int32))
+
+    def single(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(rows), GATHERED // LENGTH):
+            part = rows.slice(at, GATHERED // LENGTH)
+            row, start, hashes = _windows(part)
+            doc_id, tag = part["doc_id"].to_numpy()[row], part["tag"].to_numpy()[row]
+            yield _batch(hash=hashes.view(np.int64), doc_id=doc_id, tag=tag, start=start.astype(np.int32), end=(start + LENGTH).astype(np.int32))
 
-    def compare(rows: pa.Table) -> pa.RecordBatch:
+    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         """Compare the windows of ``rows``, and with ``seen`` those of the anchor left open."""
-        nonlocal seen, open_anchor, last_row
-        rows, last_row = _distinct(rows, last_row)
-        anchor, tag = rows["anchor"].to_numpy(), rows["tag"].to_numpy()
-        if not len(rows):
-            return spans(tag, anchor, anchor)
-        row, start, hashes = _windows(rows)
-        # Rows of an anchor are in order, so the first of equal hashes is the earliest.
-        repeated = _seen_before(hashes)
-        again = anchor[row] == open_anchor
-        repeated[again] |= np.isin(hashes[again], seen)
-        own = anchor[row] == anchor[-1]
-        seen = np.union1d(hashes[own], seen if open_anchor == anchor[-1] else hashes[:0])
-        open_anchor = anchor[-1]
-        return spans(*_runs(tag[row[repeated]], start[repeated]))
+        nonlocal seen, open_anchor, open_frequent, last_row
+        anchor = rows["anchor"].to_numpy()
+        frequent = np.isin(anchor, anchor[rows["bytes"].is_null().to_numpy()]) | ((anchor == open_anchor) & open_frequent)
+        open_frequent, last_anchor = bool(frequent[-1]), anchor[-1]
+        yield from single(rows.filter(pa.array(frequent)).filter(pc.field("bytes").is_valid()))
+        rows = rows.filter(pa.array(~frequent))
+        if len(rows):
+            rows, last_row = _distinct(rows, last_row)
+        if len(rows):
+            anchor, tag = rows["anchor"].to_numpy(), rows["tag"].to_numpy()
+            row, start, hashes = _windows(rows)
+            # Rows of an anchor are in order, so the first of equal hashes is the earliest.
+            repeated = _seen_before(hashes)
+            again = anchor[row] == open_anchor
+            repeated[again] |= np.isin(hashes[again], seen)
+            own = anchor[row] == last_anchor
+            seen = np.union1d(hashes[own], seen if open_anchor == last_anchor else hashes[:0])
+            yield spans(*_runs(tag[row[repeated]], start[repeated]))
+        open_anchor = last_anchor
 
     for batch in batches:
-        decided = batch.filter(batch["bytes"].is_null())
+        decided = batch.filter(batch["until"].is_valid())
         yield spans(*(decided[c].to_numpy() for c in ("tag", "first", "until")))
-        batch = batch.filter(batch["bytes"].is_valid())
+        has_bytes = batch["bytes"].is_valid()
+        yield from single(pa.Table.from_batches([batch.filter(pc.and_(batch["spread"], has_bytes))]))
+        batch = batch.filter(pc.and_(batch["until"].is_null(), pc.invert(pc.and_(batch["spread"], has_bytes))))
         if len(batch):
             held.append(batch)
         if sum(b["bytes"].nbytes for b in held) > GATHERED:
-            yield compare(pa.Table.from_batches(held))
+            yield from compare(pa.Table.from_batches(held))
             held = []
     if held:
-        yield compare(pa.Table.from_batches(held))
+        yield from compare(pa.Table.from_batches(held))
 
 
 def remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,20 +333,26 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     folder = fresh_folder(spark, "repeats")
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), F.xxhash64(text).alias("tag"), text.cast("binary").alias("text")
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LEAST)).alias("doc_id"), F.xxhash64(text).alias("tag"), text.cast("binary").alias("text")
     )
     long_texts = texts.where(F.length("text") >= LENGTH)
-    listed = long_texts.select("tag", "text").mapInArrow(list_anchors, "anchor long, tag long, first int")
-    repeated = listed.repartition("anchor").sortWithinPartitions("anchor", "tag", "first").mapInArrow(keep_repeated, listed.schema)
+    listed = long_texts.select("tag", "text").mapInArrow(list_anchors, "anchor long, tag long, first int, settled boolean")
+    repeated = listed.repartition("anchor").sortWithinPartitions("anchor", "tag", "first").mapInArrow(keep_repeated, "tag long, first int")
     # One row per text: no more places than it has.
     suspects = repeated.groupBy("tag").agg(F.collect_set("first").alias("firsts"))
     originals = texts.groupBy("tag").agg(F.min("doc_id").alias("doc_id"))
     sent = long_texts.withColumn("text", packed("text"))
     windows = sent.join(suspects.join(originals, "tag"), ["doc_id", "tag"]).mapInArrow(
-        cut_out, "anchor long, doc_id long, tag long, first long, bytes binary, until long"
+        cut_out, "anchor long, doc_id long, tag long, first long, bytes binary, until long, spread boolean"
     )
     in_order = windows.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "tag", "first")
-    spans = in_order.mapInArrow(find_earlier, "tag long, start int, end int")
+    found = in_order.mapInArrow(find_earlier, "hash long, doc_id long, tag long, start int, end int")
+    found.write.parquet(f"{folder}/found")
+    found = spark.read.schema(found.schema).parquet(f"{folder}/found")
+    place = F.struct("doc_id", "tag", "start")
+    earliest = F.first(place).over(Window.partitionBy("hash").orderBy("doc_id", "tag", "start"))
+    later = found.where("hash is not null").withColumn("later", place != earliest).where("later")
+    spans = found.where("hash is null").select("tag", "start", "end").unionByName(later.select("tag", "start", "end"))
     per_text = spans.groupBy("tag").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     plan = originals.withColumnRenamed("doc_id", "original").join(per_text, "tag", "left")
     plan.write.parquet(f"{folder}/spans")
@@ -305,7 +362,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         .join(spark.read.schema(plan.schema).parquet(f"{folder}/spans"), "tag")
         .select("doc_id", "n_bytes", "text", (F.col("doc_id") != F.col("original")).alias("is_copy"), "starts", "ends")
         .mapInArrow(remove_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-        .withColumn("doc_id", F.nullif("doc_id", F.lit(-(2**63))))
+        .withColumn("doc_id", F.nullif("doc_id", F.lit(_LEAST)))
     )
 
 
