@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from verity.operators.bursts import bursting_days
-from verity.plans import feed, network, requests
+from verity.plans import feed, network, requests, streams
 from verity.sources.tables import STATUS_SCHEMA
 
 START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -51,6 +51,39 @@ def test_coordinated_accounts(spark, scratch):
     assert sorted(map(tuple, got.collect())) == want and len({g for _, g, _, _ in want}) > 1
 
 
+def test_alerted_accounts_with_their_groups(spark):
+    rnd = random.Random(16)
+    hours = lambda: START + dt.timedelta(hours=rnd.randint(0, 500))
+    alerts = [(rnd.randint(0, 40), start := hours(), start + dt.timedelta(hours=1), 2, rnd.randint(3, 9)) for _ in range(60)]
+    members = [(a, a // 8 * 8, 8, a // 8 + 2) for a in range(32)]
+    own = defaultdict(list)
+    for a in alerts:
+        own[a[0]].append(a)
+    want = set()
+    for account, rows in own.items():
+        group = (None,) * 5
+        if account < 32:
+            alerted = sum(a // 8 == account // 8 for a in own)
+            group = (account // 8 * 8, 8, account // 8 + 2, alerted, alerted / 8)
+        ends = min(r[1] for r in rows), max(r[2] for r in rows)
+        want.add((account, len(rows), max(r[4] for r in rows), *ends, *group))
+    got = network.with_groups(
+        spark.createDataFrame(alerts, "account_id long, started_at timestamp, ended_at timestamp, triggers long, peak long"),
+        spark.createDataFrame(members, "account_id long, group_id long, accounts long, texts long"),
+    )
+    utc = lambda t: t.astimezone(dt.timezone.utc)
+    assert {(*r[:3], utc(r.first_at), utc(r.last_at), *r[5:]) for r in got.collect()} == want
+    assert any(r[5] is None for r in want) and any(r[8] for r in want)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_every_alerted_account_is_given(spark, data_dir, name):
+    got = network.alerts_in_groups(spark, f"{data_dir}/{name}").collect()
+    alerted = {r.account_id for r in streams.stream_account_alerts(spark, f"{data_dir}/{name}").collect()}
+    groups = {r.account_id: r.group_id for r in network.coordinated_accounts(spark, f"{data_dir}/{name}").collect()}
+    assert {r.account_id: r.group_id for r in got} == {a: groups.get(a) for a in alerted} and len(got) == len(alerted) > 0
+
+
 def test_influence_solves_its_equations(spark, scratch):
     rnd = random.Random(13)
     rows = []

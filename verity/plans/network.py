@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from verity.functions.text import is_blank
 from verity.operators.graphs import connected_components, influence
+from verity.plans.streams import stream_account_alerts
 from verity.session import fresh_folder
 from verity.sources.tables import read_table
 
@@ -49,6 +50,36 @@ def coordinated_accounts(spark: SparkSession, base_dir: str, window_seconds: int
     )
 
 
+def with_groups(alerts: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per alerted account, with its coordinated group and how much of that is alerted too.
+
+    ``alerts`` are those of ``stream_account_alerts``, ``members`` those of
+    ``coordinated_accounts``.  Accounts outside all groups have no ``group_id``.
+    """
+    alerted = alerts.groupBy("account_id").agg(
+        F.count("*").alias("alerts"), F.max("peak").alias("peak"), F.min("started_at").alias("first_at"), F.max("ended_at").alias("last_at")
+    )
+    grouped = alerted.join(members, "account_id", "left").checkpoint()
+    of_group = grouped.where("group_id is not null").groupBy("group_id").agg(F.count("*").alias("alerted"))
+    return grouped.join(of_group, "group_id", "left").select(
+        "account_id",
+        "alerts",
+        "peak",
+        "first_at",
+        "last_at",
+        "group_id",
+        "accounts",
+        "texts",
+        "alerted",
+        (F.col("alerted") / F.col("accounts")).alias("alerted_share"),
+    )
+
+
+def alerts_in_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerted accounts with their coordinated group: the larger its alerted share, the sooner to look at it."""
+    return with_groups(stream_account_alerts(spark, base_dir), coordinated_accounts(spark, base_dir))
+
+
 def account_influence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Influence of every account in the repost network, with its reposts and who made them."""
     feed = read_table(spark, base_dir, "status_stream")
