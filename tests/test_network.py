@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from verity.operators.bursts import bursting_days
+from verity.operators.graphs import pass_on
 from verity.plans import feed, network, requests, streams
 from verity.sources.tables import STATUS_SCHEMA
 
@@ -107,6 +108,13 @@ def test_influence_solves_its_equations(spark, scratch):
         assert (got[account].reposts, got[account].reposters) == (weights[:, i].sum(), np.count_nonzero(weights[:, i]))
 
 
+def test_influence_is_passed_on_without_the_driver(spark):
+    shares = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.25), (2, 3, 0.5), (4, 1, 0.5)], "source long, node long, share double")
+    got = pass_on(shares, spark.createDataFrame([(1, 4.0), (2, 2.0), (3, 1.0)], "node long, part double"))
+    assert {tuple(r) for r in got.collect()} == {(2, 2.0), (3, 2.0)}
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def _cheapest(found, totals):
     """All ways to name bursting days, the cheapest one with the fewest of them."""
     p, n = sum(found) / sum(totals), len(totals)

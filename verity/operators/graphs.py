@@ -37,6 +37,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members.unionByName(alone.select("node", F.col("node").alias("component")))
 
 
+def pass_on(shares: DataFrame, received: DataFrame) -> DataFrame:
+    """``node`` and the ``part`` it gets when others hand on their ``share`` of what they ``received``.
+
+    Both sides are shuffled, however small: a broadcast would send everything received
+    through the driver, once in every round.
+    """
+    passing = received.withColumnRenamed("node", "source").hint("shuffle_hash")
+    return shares.join(passing, "source").groupBy("node").agg(F.sum(F.col("share") * F.col("part")).alias("part"))
+
+
 def influence(nodes: DataFrame, edges: DataFrame, passed_on: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """``node`` and its ``influence``: an equal part, and what others pass on to it.
 
@@ -61,8 +71,7 @@ def influence(nodes: DataFrame, edges: DataFrame, passed_on: float = 0.85, toler
         received.write.parquet(path)
         written = spark.read.schema(received.schema).parquet(path)
         most = written.agg(F.max("part")).first()[0] or 0.0
-        passing = written.withColumnRenamed("node", "source")
-        received = shares.join(passing, "source").groupBy("node").agg(F.sum(F.col("share") * F.col("part")).alias("part"))
+        received = pass_on(shares, written)
         rounds += 1
     parts = spark.read.schema(received.schema).parquet(f"{folder}/parts").groupBy("node").agg(F.sum("part").alias("part"))
     sums = nodes.join(parts, "node", "left").select("node", (1 + F.coalesce("part", F.lit(0.0))).alias("sum"))
