@@ -6,10 +6,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from verity.llm import chat_format, language, main_text, piece_encoding, quality, secrets
+from verity.session import BATCH_BYTES_CONF
 
 DOCS = "doc_id long, text string, source string, ids string, decoded string"
 
@@ -53,6 +55,17 @@ def test_pieces_equal_the_library(spark, sf001):
     assert piece_encoding.encode_documents(odd.limit(0), path).count() == 0
 
 
+def test_long_texts_reach_the_encoder_a_few_at_a_time(spark):
+    @F.arrow_udf("long")
+    def together(batch: pa.Array) -> pa.Array:
+        return pa.array([len(batch)] * len(batch), pa.int64())
+
+    spark.conf.unset(BATCH_BYTES_CONF)
+    docs = spark.range(40, numPartitions=1).select(F.repeat(F.concat("id", F.lit(" word")), 80_000).alias("text"))
+    piece_encoding.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert docs.select(together("text").alias("n")).agg(F.max("n")).first()[0] < 20
+
+
 def test_quality_measures_and_verdicts(spark, sf001):
     words = [w for t in ("a b c d e f", "a b c d e a b c d e", "x " * 12) for w in [t.split()]]
     for w in words:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from verity.operators.graphs import connected_components
 from verity.llm.shingles import shingles
-from verity.session import fresh_folder
+from verity.session import fresh_folder, prefer_small_batches
 
 THRESHOLD = 0.8
 TOLERANCE = 1e-6  # posterior probability below which a pair is dropped
@@ -212,6 +212,7 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, toleranc
     one class.  Rows without an id are left out.
     """
     spark = documents.sparkSession
+    prefer_small_batches(spark)
     folder = fresh_folder(spark, "near-duplicates")
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketch = texts.select("doc_id", sketched(F.col("text")).alias("sketch")).select("doc_id", "sketch.*")

@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verity.session import prefer_small_batches
+
 SPACE = "▁"  # how pieces write a space
 CACHED_WORDS = 200_000  # encoded words in each of two generations per Python worker (about 60 MB)
 CACHED_PAIRS = 400_000  # decisions on pairs of pieces kept (about 60 MB)
@@ -63,15 +65,16 @@ class PrefixTableEncoder:
         self.model = model
         self.ids = {piece: i for piece, i, _ in model.pieces}
         self.scores = {piece: score for piece, _, score in model.pieces}
-        self.surface = {i: piece.replace(SPACE, " ").encode() for piece, i, _ in model.pieces}
-        self.surface |= {i: bytes([b]) for b, i in enumerate(model.byte_ids)} | {model.end_id: b""}
+        surface = {i: piece.replace(SPACE, " ").encode() for piece, i, _ in model.pieces}
+        surface |= {i: bytes([b]) for b, i in enumerate(model.byte_ids)}
+        self.surface = np.array([surface.get(i, b"") for i in range(max(*surface, model.end_id) + 1)], object)
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, tuple[bytes, bytes]] = {}
-        self.older: dict[str, tuple[bytes, bytes]] = {}
+        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         # No piece crosses these boundaries, so each part encodes on its own.
         inside = {c for piece in self.ids for c in piece[1:]} | {piece[0] for piece in self.ids if len(piece) > 1}
         crossing = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
@@ -126,15 +129,14 @@ class PrefixTableEncoder:
             end -= len(piece)
         return backwards[::-1]
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: np.ndarray) -> bytes:
         """Text of ids, with the dummy prefix still in front."""
-        return b"".join(map(self.surface.__getitem__, ids))
+        return b"".join(self.surface[ids].tolist())
 
-    def _word(self, word: str) -> tuple[bytes, bytes]:
+    def _word(self, word: str) -> bytes:
         if (known := self.words.get(word)) is None:
             if (known := self.older.get(word)) is None:
-                ids = self.encode_word(word)
-                known = np.array(ids, np.int32).tobytes(), self.decode(ids)
+                known = np.array(self.encode_word(word), np.int32).tobytes()
             if len(word) < 100:
                 if len(self.words) >= CACHED_WORDS:
                     self.older, self.words = self.words, {}
@@ -144,8 +146,8 @@ class PrefixTableEncoder:
     def encode(self, text: str) -> tuple[bytes, str]:
         """Ids (as int32 bytes, end id last) and the text that these ids decode to."""
         parts = [self._word(w) for w in self.parts.findall(SPACE + text.replace(" ", SPACE))] if text else []
-        parts.append((np.int32(self.model.end_id).tobytes(), b""))
-        return b"".join(p[0] for p in parts), b"".join(p[1] for p in parts)[1:].decode("utf-8", "replace")
+        ids = b"".join([*parts, np.int32(self.model.end_id).tobytes()])
+        return ids, self.decode(np.frombuffer(ids, np.int32))[1:].decode("utf-8", "replace")
 
 
 _encoders: dict[str, PrefixTableEncoder] = {}  # one per model in each Python worker
@@ -184,6 +186,7 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
     Rows are independent: repeated rows, an empty table and null texts need no
     special care, and nothing is shuffled.
     """
+    prefer_small_batches(documents.sparkSession)
     both = documents.withColumn("ids", encoded(F.col("text"), load_model(model_path)))
     return both.withColumn("decoded", F.col("ids.decoded")).withColumn("ids", F.col("ids.ids"))
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verity.session import prefer_small_batches
+
 WHITE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 10
@@ -241,6 +243,7 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     judged on its own, so repeated rows agree.  Without usable labels only the
     base rules decide.  Columns of the three names are replaced.
     """
+    prefer_small_batches(documents.sparkSession)
     m = F.col("measures")
     failed = (m.n_words < MIN_WORDS) | (m.n_repeat_words > MAX_REPEATED * m.n_words)
     return (
