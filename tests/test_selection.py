@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from verity.operators.cascades import repost_roots
-from verity.operators.corpus import fold
-from verity.operators.features import FeatureParams
+from verity.operators.corpus import fold, with_split
+from verity.operators.features import FeatureParams, article_statistics
 from verity.operators.models import fit_variants, score
+from verity.plans import selection
 from verity.plans.articles import load_split_corpus
 from verity.plans.selection import choose_flag_threshold, lowest_threshold, select_nb_model
 from verity.sources.models import load_model, model_exists
@@ -37,6 +39,62 @@ def test_choice_equals_separate_fits(spark, sf001, scratch):
     assert abs(chosen.test_accuracy - right / held_out.count()) < 1e-12
 
 
+ARTICLES = 150
+
+
+@pytest.fixture(scope="module")
+def made_up(spark):
+    """Invented articles, some of them without title, text or subject, with their split."""
+    rnd = random.Random(5)
+
+    def words(often: str) -> str | None:
+        return rnd.choice([None, "", *[" ".join(rnd.choices(["rain", "vote", "bank", "moon", often], k=9)) for _ in range(8)]])
+
+    rows = []
+    for i in range(ARTICLES):
+        often = ("vote", "moon")[i % 2]
+        rows.append((i, words(often), words(often), rnd.choice([None, "", "world", "gossip"]), i % 2))
+    return with_split(spark.createDataFrame(rows, "id long, title string, text string, subject string, target int")).persist()
+
+
+def counting_reads(spark, articles):
+    """The articles, and a counter of how many rows have been read from them."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    return spark.createDataFrame(articles.rdd.map(read), articles.schema), reads
+
+
+def test_bayes_from_statistics_equals_bayes_from_articles(spark, made_up):
+    names, params = ("nb_simple", "nb_with_title", "nb_with_subject"), FeatureParams(4, 2)
+    train, test = made_up.where("is_train"), made_up.where("not is_train")
+    statistics = article_statistics(train, params, with_subject=True, parts={"fake": F.col("target") == 1})
+    unread = made_up.withColumn("text", F.raise_error(F.lit("an article was read")).cast("string"))
+    got, want = fit_variants(unread, names, params, statistics), fit_variants(made_up, names, params)
+    assert got.fitted == want.fitted
+    for name in names:
+        pairs = zip(*(score(m.models[name], test).orderBy("id").collect() for m in (got, want)))
+        assert all(a.prediction == b.prediction and abs(a.p_positive - b.p_positive) < 1e-12 for a, b in pairs)
+
+
+def test_choice_reads_articles_once_per_fold_and_twice_more(spark, made_up, scratch, monkeypatch):
+    articles, reads = counting_reads(spark, made_up)
+    monkeypatch.setattr(selection, "load_split_corpus", lambda *_, **__: articles)
+    rows = select_nb_model(spark, "", ("nb_with_subject",), (2, 4), model_dir=f"{scratch}/chosen").collect()
+    assert reads.value <= 5 * ARTICLES  # term counts, three folds scored, held-out articles scored
+    train = made_up.where("is_train").withColumn("fold", fold())
+    for r in rows:
+        right = 0
+        for number in range(3):
+            split, params = train.withColumn("is_train", F.col("fold") != number), FeatureParams(r.vocab_size, r.vocab_size)
+            model = fit_variants(split, [r.variant], params).models[r.variant]
+            right += score(model, split.where("not is_train")).where("prediction = target").count()
+        assert r.correct == right
+
+
 def test_roots_of_chains_circles_and_stars(spark):
     rnd = random.Random(8)
     parent = {i: i - 1 for i in range(1, 70)} | {0: None}  # a chain

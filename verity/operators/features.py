select_nb_model: count terms once for all folds

Symptom: Cross-validation read all articles for each fold's term counts, features and scores, and again for the final model: 12 passes over the text.
Evidence: 446,471 rows read, 53 CPU seconds and 57 MB shuffled for 30,000 articles; most stages split and count the same words again.
Fix: One aggregation counts terms per fold and label. Vocabularies, weights and naive Bayes of any set of folds follow from sums of these counts; only scoring still reads articles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1734 -> 608 s, shuffle 0.52 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 12.38 -> 2.57 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5563 -> 1980 s, shuffle 2.98 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 73.30 -> 15.30 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 1 GB of input CPU 1418 -> 694 s, shuffle 0.52 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 12.34 -> 2.57 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -25,7 +25,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verity.functions.stopwords import ENGLISH_STOP_WORDS
@@ -94,7 +94,11 @@ def _array_or_empty(value):
 
 
 def fit_features(
-    train: DataFrame, params: FeatureParams = FeatureParams(), fields=TEXT_FIELDS, with_subject: bool = True
+    train: DataFrame,
+    params: FeatureParams = FeatureParams(),
+    fields=TEXT_FIELDS,
+    with_subject: bool = True,
+    statistics: DataFrame | None = None,
 ) -> FittedFeatures:
     """Fit vocabularies, IDF weights, class counts and, ``with_subject``, the subject index.
 
@@ -103,22 +107,34 @@ def fit_features(
     kept for the few small reads that follow and released afterwards.  Distinct
     subjects are only counted and read where a model uses them: free text can
     have any number of them.
+
+    ``statistics`` are the ``article_statistics`` of ``train``, where the caller has
+    them already (persisted, as they are read several times); no article is read then.
     """
-    stats = article_statistics(train, params, fields, with_subject).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = features_from(stats, params, fields)
-    finally:
-        stats.unpersist()
+    if statistics is None:
+        stats = article_statistics(train, params, fields, with_subject).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fitted = features_from(stats, params, fields)
+        finally:
+            stats.unpersist()
+    else:
+        fitted = features_from(statistics if with_subject else statistics.filter("field <> 'subject'"), params, fields)
     for name in fields:
         require_terms(fitted.vocabularies[name].terms, name, params.min_df)
     return fitted
 
 
 def article_statistics(
-    articles: DataFrame, params: FeatureParams, fields=TEXT_FIELDS, with_subject: bool = False, group_cols: Sequence[str] = ()
+    articles: DataFrame,
+    params: FeatureParams,
+    fields=TEXT_FIELDS,
+    with_subject: bool = False,
+    group_cols: Sequence[str] = (),
+    parts: dict[str, Column] | None = None,
 ) -> DataFrame:
     """All that features are fitted from: ``cf`` and ``df`` per ``field`` and ``term``,
-    where labels and subjects count as fields with one term each.
+    where labels and subjects count as fields with one term each.  ``parts`` are those
+    of ``term_document_stats``.
 
     Statistics of different articles add up to those of all.
     """
@@ -126,7 +142,7 @@ def article_statistics(
     if with_subject:
         token_columns["subject"] = _array_or_empty(F.col("subject"))
     token_columns["label"] = F.array(F.col("target").cast("string"))
-    return term_document_stats(articles, "id", token_columns, group_cols)
+    return term_document_stats(articles, "id", token_columns, group_cols, parts)
 
 
 def features_from(stats: DataFrame, params: FeatureParams = FeatureParams(), fields=TEXT_FIELDS) -> FittedFeatures:

@@ -7,15 +7,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verity.concurrency import map_concurrently
+from verity.operators.corpus import FAKE, REAL
 from verity.operators.features import (
     TEXT_FIELDS,
     FeatureParams,
@@ -23,6 +26,7 @@ from verity.operators.features import (
     assembler,
     feature_stages,
     fit_features,
+    tfidf_stages,
 )
 
 
@@ -106,7 +110,39 @@ def feature_table(corpus: DataFrame, fitted: FittedFeatures, with_subject: bool
     return featurizer.transform(corpus).select(*keep, *vectors)
 
 
-def fit_on_features(v: Variant, fitted: FittedFeatures, train_features: DataFrame) -> PipelineModel:
+def label_means(statistics: DataFrame, fitted: FittedFeatures) -> DataFrame:
+    """The mean features of each label's articles, with their number in ``articles``.
+
+    Naive Bayes only uses the sums of features per label, so it learns the same from
+    these two rows, weighted by ``articles``, as from the ``feature_table`` of all
+    articles.  ``statistics`` are their ``article_statistics`` with ``cf_fake``, the
+    occurrences in fake articles.
+    """
+    used = [(F.col("field") == f) & F.col("term").isin(v.terms) for f, v in fitted.vocabularies.items()]
+    if fitted.subjects:
+        used.append(F.col("field") == "subject")
+    known = statistics.where(reduce(Column.__or__, used)).select("field", "term", "cf", "cf_fake").collect()
+    counts = {
+        REAL: {(r["field"], r["term"]): r["cf"] - r["cf_fake"] for r in known},
+        FAKE: {(r["field"], r["term"]): r["cf_fake"] for r in known},
+    }
+    rows = []
+    for label, of_label in counts.items():
+        n = fitted.class_rows[label]
+        terms = {f: [of_label[f, t] / n for t in v.terms] for f, v in fitted.vocabularies.items()}
+        subjects = [of_label["subject", s] for s in fitted.subjects]
+        # Articles without a subject have the index after the last one.
+        indices = sum(i * k for i, k in enumerate([*subjects, n - sum(subjects)]))
+        rows.append({"target": label, "articles": float(n), "subject_idx": indices / n, **terms})
+    # Spark plans a small Arrow table as local rows, which need no Python workers.
+    means = statistics.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
+    means = means.withColumns({f"{f}_ct_vectorized": array_to_vector(f) for f in fitted.vocabularies})
+    return PipelineModel(stages=[tfidf_stages(f, v)[-1] for f, v in fitted.vocabularies.items()]).transform(means)
+
+
+def fit_on_features(
+    v: Variant, fitted: FittedFeatures, train_features: DataFrame, weight: str | None = None
+) -> PipelineModel:
     """Fit one variant's classifier on a prepared feature table and wrap it in
     a pipeline that starts from raw ``title``, ``text`` and ``subject``."""
     fitted.require_both_classes()
@@ -115,7 +151,8 @@ def fit_on_features(v: Variant, fitted: FittedFeatures, train_features: DataFram
     if v.family == "rf":
         parts = max(1, math.ceil(fitted.train_rows / FOREST_ROWS_PER_PARTITION))
         rows = rows.repartition(parts, "id").sortWithinPartitions("id")
-    model = classifier(v, fitted).fit(rows)
+    estimator = classifier(v, fitted)
+    model = (estimator.setWeightCol(weight) if weight else estimator).fit(rows)
     stages = feature_stages(fitted, v.fields, v.with_subject) + [assemble, model]
     return PipelineModel(stages=stages)
 
@@ -130,12 +167,17 @@ def fit_variants(
     corpus: DataFrame,
     names: Iterable[str],
     params: FeatureParams = FeatureParams(),
+    statistics: DataFrame | None = None,
 ) -> TrainedModels:
     """Fit the named variants on the training rows of a split corpus.
 
     Features are fitted on training rows only.  The training feature table is
     computed once and persisted (memory, spilling to disk) for every
     classifier fit, then released.
+
+    ``statistics`` are the ``article_statistics`` of the training rows with ``cf_fake``,
+    where the caller has them already, persisted.  Naive Bayes follows from them
+    without reading any article.
     """
     chosen = [variant(n) for n in names]
     names = [v.name for v in chosen]
@@ -144,8 +186,11 @@ def fit_variants(
     fields = tuple(f for f in TEXT_FIELDS if any(f in v.fields for v in chosen))
     with_subject = any(v.with_subject for v in chosen)
     train = corpus.filter(F.col("is_train"))
-    fitted = fit_features(train, params, fields, with_subject)
+    fitted = fit_features(train, params, fields, with_subject, statistics)
     fitted.require_both_classes()
+    if statistics is not None and all(v.family == "nb" for v in chosen):
+        means = label_means(statistics, fitted)
+        return TrainedModels(fitted, map_concurrently(lambda n: fit_on_features(VARIANTS[n], fitted, means, "articles"), names))
     features = feature_table(train, fitted, with_subject).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         models = map_concurrently(lambda n: fit_on_features(VARIANTS[n], fitted, features), names)

@@ -21,25 +21,31 @@ def term_document_stats(
     id_col: str,
     token_columns: dict[str, Column],
     group_cols: Sequence[str] = (),
+    parts: dict[str, Column] | None = None,
 ) -> DataFrame:
     """(group_cols..., field, term, cf, df) for several token-array columns in one pass.
 
     cf is the total number of occurrences of the term in the field, df the
     number of documents (rows of ``docs``, one per ``id_col``) whose field
-    contains it.
+    contains it.  ``parts`` names conditions on documents: ``cf_<name>`` and
+    ``df_<name>`` count only those that meet one.  Unlike groups, parts may overlap
+    and add no rows.
     """
+    parts = parts or {}
+    carried = [*group_cols, *(f"_in_{name}" for name in parts)]
     fields = F.array(
         *[F.struct(F.lit(name).alias("field"), col.alias("tokens")) for name, col in token_columns.items()]
     )
-    per_field = docs.select(*[F.col(g) for g in group_cols], F.explode(fields).alias("_f")).select(
-        *group_cols, F.col("_f.field").alias("field"), F.sort_array("_f.tokens").alias("_sorted")
+    conditions = [condition.alias(f"_in_{name}") for name, condition in parts.items()]
+    per_field = docs.select(*[F.col(g) for g in group_cols], *conditions, F.explode(fields).alias("_f")).select(
+        *carried, F.col("_f.field").alias("field"), F.sort_array("_f.tokens").alias("_sorted")
     )
     # The outer form keeps Spark from adding a size() filter that would sort
     # each array a second time; the null rows of empty arrays are dropped.
     occurrences = per_field.select(
-        *group_cols, "field", "_sorted", F.posexplode_outer("_sorted").alias("_pos", "term")
+        *carried, "field", "_sorted", F.posexplode_outer("_sorted").alias("_pos", "term")
     ).filter(F.col("term").isNotNull()).select(
-        *group_cols,
+        *carried,
         "field",
         "term",
         ((F.col("_pos") == 0) | (F.get("_sorted", F.col("_pos") - 1) != F.col("term"))).cast("int").alias("_first"),
@@ -47,6 +53,8 @@ def term_document_stats(
     return occurrences.groupBy(*group_cols, "field", "term").agg(
         F.count(F.lit(1)).cast("bigint").alias("cf"),
         F.sum("_first").cast("bigint").alias("df"),
+        *[F.count_if(f"_in_{name}").alias(f"cf_{name}") for name in parts],
+        *[F.count_if(F.col(f"_in_{name}") & (F.col("_first") == 1)).alias(f"df_{name}") for name in parts],
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verity.concurrency import map_concurrently
-from verity.operators.corpus import fold
-from verity.operators.features import FeatureParams, fit_features
-from verity.operators.models import classifier, feature_table, fit_variants, score, variant
+from verity.operators.corpus import FAKE, fold
+from verity.operators.features import TEXT_FIELDS, FeatureParams, article_statistics, fit_features
+from verity.operators.models import classifier, feature_table, fit_variants, label_means, score, variant
 from verity.plans.articles import load_split_corpus
 from verity.plans.sql_common import CORPUS_CTE, NAIVE_BAYES_CTES, SPLIT_CTE, feature_ctes, naive_bayes_prefix
 from verity.session import fresh_folder
@@ -23,17 +23,35 @@ from verity.sources.models import save_model
 Candidate = tuple[str, int]  # variant, vocabulary size of each text field
 
 
-def _right_in_fold(train: DataFrame, number: int, candidates: Sequence[Candidate]) -> dict[Candidate, int]:
+def fold_statistics(train: DataFrame, folds: int, fields=TEXT_FIELDS, with_subject: bool = True) -> DataFrame:
+    """Term counts of each ``fold`` (``cf_0``, ``df_0``, ``cf_fake_0``, ...), from one pass over the articles."""
+    in_fold = {str(k): F.col("fold") == k for k in range(folds)}
+    fake = {f"fake_{k}": condition & (F.col("target") == FAKE) for k, condition in in_fold.items()}
+    counts = article_statistics(train, FeatureParams(), fields, with_subject, parts=in_fold | fake)
+    return counts.select("field", "term", *(f"{c}_{k}" for c in ("cf", "df", "cf_fake") for k in in_fold))
+
+
+def statistics_of(by_fold: DataFrame, folds: Iterable[int]) -> DataFrame:
+    """``article_statistics`` of the articles in some folds, with ``cf_fake``."""
+    folds = list(folds)
+    counts = [sum((F.col(f"{c}_{k}") for k in folds), F.lit(0)).cast("bigint").alias(c) for c in ("cf", "df", "cf_fake")]
+    return by_fold.select("field", "term", *counts).where("cf > 0")
+
+
+def _right_in_fold(
+    train: DataFrame, number: int, candidates: Sequence[Candidate], known: DataFrame
+) -> dict[Candidate, int]:
     """Rows of one fold that each candidate, fitted on the other folds, predicts right.
 
     Features are fitted once, for the largest vocabulary: a smaller one is its
-    beginning.  All candidates score the fold in one pass over it.
+    beginning.  They and all candidates follow from ``known``, the statistics of the
+    other folds.  All candidates score the fold in one pass over it.
     """
     largest = max(size for _, size in candidates)
     others = train.where(F.col("fold") != number)
-    fitted = fit_features(others, FeatureParams(text_vocab_size=largest, title_vocab_size=largest))
+    fitted = fit_features(others, FeatureParams(text_vocab_size=largest, title_vocab_size=largest), statistics=known)
     fitted.require_both_classes()
-    rows = feature_table(others, fitted).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = label_means(known, fitted)
 
     def fit(candidate: Candidate) -> PipelineModel:
         name, size = candidate
@@ -42,14 +60,11 @@ def _right_in_fold(train: DataFrame, number: int, candidates: Sequence[Candidate
         slices = [VectorSlicer(inputCol=f"{f}_tfidf", outputCol=f"{own}_{f}", indices=list(range(width[f]))) for f in v.fields]
         inputs = [s.getOutputCol() for s in slices] + (["subject_idx"] if v.with_subject else [])
         features = PipelineModel(stages=[*slices, VectorAssembler(inputCols=inputs, outputCol=f"{own}_features")])
-        bayes = classifier(v, fitted).setFeaturesCol(f"{own}_features").setPredictionCol(own)
+        bayes = classifier(v, fitted).setWeightCol("articles").setFeaturesCol(f"{own}_features").setPredictionCol(own)
         model = bayes.setRawPredictionCol("").setProbabilityCol("").fit(features.transform(rows))
         return PipelineModel(stages=[features, model])
 
-    try:
-        models = map_concurrently(fit, candidates)
-    finally:
-        rows.unpersist()
+    models = map_concurrently(fit, candidates)
     scored = feature_table(train.where(F.col("fold") == number), fitted)
     for name, size in candidates:
         scored = models[name, size].transform(scored).select(*scored.columns, f"{name}_{size}")
@@ -75,12 +90,19 @@ def select_nb_model(
     corpus = load_split_corpus(spark, base_dir, materialize=True)
     train = corpus.where("is_train").withColumn("fold", fold("id", folds))
     candidates = [(name, size) for name in variants for size in sizes]
-    by_fold = [_right_in_fold(train, number, candidates) for number in range(folds)]
-    right = {c: sum(found[c] for found in by_fold) for c in candidates}
-    best = min(candidates, key=lambda c: (-right[c], c[1], variants.index(c[0])))
-
-    name, size = best
-    trained = fit_variants(corpus, [name], FeatureParams(text_vocab_size=size, title_vocab_size=size))
+    statistics = fold_statistics(train, folds).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        by_fold = []
+        for number in range(folds):
+            known = statistics_of(statistics, (k for k in range(folds) if k != number))
+            by_fold.append(_right_in_fold(train, number, candidates, known))
+        right = {c: sum(found[c] for found in by_fold) for c in candidates}
+        best = min(candidates, key=lambda c: (-right[c], c[1], variants.index(c[0])))
+        name, size = best
+        params = FeatureParams(text_vocab_size=size, title_vocab_size=size)
+        trained = fit_variants(corpus, [name], params, statistics_of(statistics, range(folds)))
+    finally:
+        statistics.unpersist()
     model = trained.models[name]
     save_model(model, model_dir or f"{fresh_folder(spark, 'select_nb_model')}/{variant(name).folder}")
     held_out = score(model, corpus.where("not is_train"))
