@@ -95,6 +95,23 @@ def test_choice_reads_articles_once_per_fold_and_twice_more(spark, made_up, scra
         assert r.correct == right
 
 
+def test_threshold_reads_articles_once_per_fold_and_twice_more(spark, made_up, scratch, monkeypatch):
+    articles, reads = counting_reads(spark, made_up)
+    monkeypatch.setattr(selection, "load_split_corpus", lambda *_, **__: articles)
+    rows = choose_flag_threshold(spark, "", 0.4, out_dir=f"{scratch}/out").collect()
+    assert reads.value <= 5 * ARTICLES  # term counts, three folds scored, held-out articles scored
+    train = made_up.where("is_train").withColumn("fold", fold())
+    scores = []
+    for number in range(3):
+        split = train.withColumn("is_train", F.col("fold") != number)
+        scored = score(fit_variants(split, ["nb_simple"]).models["nb_simple"], split.where("not is_train"))
+        scores += [(r.target, round(r.p_positive, 6)) for r in scored.collect()]
+    threshold = lowest_threshold(spark.createDataFrame(scores, "target int, p double"), 0.4)
+    want = score(fit_variants(made_up, ["nb_simple"]).models["nb_simple"], made_up.where("not is_train")).collect()
+    assert threshold is not None and len({r.flagged for r in rows}) == 2
+    assert {r.id: r.flagged for r in rows} == {r.id: round(r.p_positive, 6) >= threshold for r in want}
+
+
 def test_roots_of_chains_circles_and_stars(spark):
     rnd = random.Random(8)
     parent = {i: i - 1 for i in range(1, 70)} | {0: None}  # a chain
