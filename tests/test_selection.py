@@ -11,7 +11,7 @@ from verity.operators.cascades import repost_roots
 from verity.operators.corpus import fold, with_split
 from verity.operators.features import FeatureParams, article_statistics
 from verity.operators.models import fit_variants, score
-from verity.plans import selection
+from verity.plans import models, selection
 from verity.plans.articles import load_split_corpus
 from verity.plans.selection import choose_flag_threshold, lowest_threshold, select_nb_model
 from verity.sources.models import load_model, model_exists
@@ -112,6 +112,22 @@ def test_threshold_reads_articles_once_per_fold_and_twice_more(spark, made_up, s
     assert {r.id: r.flagged for r in rows} == {r.id: round(r.p_positive, 6) >= threshold for r in want}
 
 
+def test_cleaned_training_reads_articles_three_times(spark, made_up, scratch, monkeypatch):
+    articles, reads = counting_reads(spark, made_up)
+    monkeypatch.setattr(models, "load_split_corpus", lambda *_, **__: articles)
+    rows = models.train_on_cleaned_text(spark, "", f"{scratch}/out").collect()
+    assert reads.value <= 3 * ARTICLES  # raw terms, cleaned terms, held-out articles scored
+    test = made_up.where("not is_train")
+    raw, cleaned = (
+        {r.id: r for r in score(fit_variants(made_up, ["nb_with_title"], p).models["nb_with_title"], test).collect()}
+        for p in (FeatureParams(), FeatureParams(clean=True))
+    )
+    assert {r.id: (r.prediction, r.raw_prediction) for r in rows} == {i: (cleaned[i].prediction, raw[i].prediction) for i in raw}
+    assert all(abs(r.p_positive - cleaned[r.id].p_positive) < 1e-12 for r in rows)
+    accuracy = {r.variant: r.correct for r in spark.read.parquet(f"{scratch}/out/accuracy").collect()}
+    assert accuracy["raw"] == sum(r.prediction == r.target for r in raw.values())
+
+
 def test_roots_of_chains_circles_and_stars(spark):
     rnd = random.Random(8)
     parent = {i: i - 1 for i in range(1, 70)} | {0: None}  # a chain
